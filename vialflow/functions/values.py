@@ -1,5 +1,6 @@
 """Tests and clean-ups of cell values."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -34,10 +35,14 @@ def comparable_name(name: Column | str) -> Column:
     return F.regexp_replace(F.trim(F.lower(name)), " {2,}", " ")
 
 
-def resolve_name(name: Column, known: Mapping[str, str]) -> Column:
-    """What a sheet title or header stands for, whatever its case and padding; else null."""
-    meanings = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
-    return F.try_element_at(meanings, F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")))
+def normalise_name(name: Column | str) -> Column:
+    """A sheet title or header in lower case, without the white space around it."""
+    return F.lower(F.regexp_replace(name, r"(?U)\A\s+|\s+\z", ""))
+
+
+def mapped(value: Column, meanings: Mapping[str, str]) -> Column:
+    """Look a value up in a small fixed mapping; null if it is not there."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(meanings)), "map<string,string>"), value)
 
 
 def as_record(columns: Iterable[str]) -> Column:

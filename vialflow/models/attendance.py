@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from vialflow import defaults
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
-from vialflow.runtime import checkpoint
+from vialflow.runtime import stage
 from vialflow.sources.tables import Source, Tables, open_tables
 
-_FEATURES = ["station_level", "weekday_level", "planned_doses"]
+_FEATURES = ["usual", "waited", "built_up", "planned"]
 _RECENT_SESSIONS = 8
-_RECENT_WEEKS = 3
+# The days since a station's previous session: assumed for its first, and the most that count.
+_FIRST_GAP = 7
+_LONGEST_GAP = 28
 # Just enough shrinkage to keep the fit defined when features coincide.
 _RIDGE = 1e-3
 
@@ -25,19 +27,19 @@ def attendance_forecast(
 ) -> DataFrame:
     """Learn from the sessions before ``train_before`` and predict the attendance of all later ones.
 
-    A forecast uses only what is known the evening before: the station's recent attendance,
-    overall and on that weekday, and the doses planned for the session. The regression is on
-    logarithms, so one model fits a village hall and an arena, and it aims at the typical
-    attendance rather than at a mean that a few crowds pull up.
+    A forecast uses only what is known the evening before: the station's usual attendance, how
+    long it has been closed, the demand that builds up in that time at its recent pace, and the
+    session's share of its batch. The regression is on logarithms, so one model fits a village
+    hall and an arena, and a few crowds do not pull it away from the typical attendance.
 
     Returns ``held_on, station, attendees, predicted``.
     """
-    sessions = checkpoint(_session_features(open_tables(spark, source)))
+    sessions = stage(_session_features(open_tables(spark, source)))
     examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(sessions)
     past = examples.where(F.col("held_on") < train_before).withColumn("label", F.log1p("attendees"))
     coming = examples.where(F.col("held_on") >= train_before)
     if past.isEmpty():
-        scored = coming.withColumn("prediction", F.col("weekday_level"))
+        scored = coming.withColumn("prediction", F.col("built_up"))
     else:
         scored = LinearRegression(solver="normal", regParam=_RIDGE).fit(past).transform(coming)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
@@ -45,25 +47,37 @@ def attendance_forecast(
 
 
 def _session_features(tables: Tables) -> DataFrame:
+    # A station has one session a day, so the recent ones all lie before the session's own day.
+    by_station = Window.partitionBy("station").orderBy("held_on")
+    recent = by_station.rowsBetween(-_RECENT_SESSIONS, -1)
+    since_previous = F.datediff("held_on", F.lag("held_on").over(by_station))
+    gap = F.least(F.coalesce(since_previous, F.lit(_FIRST_GAP)), F.lit(_LONGEST_GAP))
+
     sessions = facts.sessions(tables)
     plans = (
-        sessions.groupBy("batch_id")
-        .agg(F.count("*").alias("sessions"))
+        sessions.withColumn("gap", gap)
+        .groupBy("batch_id")
+        .agg(F.sum("gap").alias("days"))
         .join(tables["batches"].where(F.col("amount") > 0), "batch_id")
-        .select("batch_id", (F.col("amount") / F.col("sessions")).alias("planned"))
+        .select("batch_id", (F.col("amount") / F.col("days")).alias("planned_pace"))
     )
-    attended = sessions.join(facts.attendance(tables), facts.SESSION, "left").fillna(0)
-
-    # A station has one session a day, so these frames end strictly before the session's own.
-    by_station = Window.partitionBy("station").orderBy("held_on")
-    by_weekday = Window.partitionBy("station", F.weekday("held_on")).orderBy("held_on")
-    level, planned = F.avg(F.log1p("attendees")), F.log1p("planned")
-    recent = level.over(by_station.rowsBetween(-_RECENT_SESSIONS, -1))
-    same_weekday = level.over(by_weekday.rowsBetween(-_RECENT_WEEKS, -1))
+    history = (
+        sessions.join(facts.attendance(tables), facts.SESSION, "left")
+        .withColumns({"attendees": F.zeroifnull("attendees"), "gap": gap})
+        .withColumn("usual", F.avg(F.log1p("attendees")).over(recent))
+        .withColumn("pace", F.sum("attendees").over(recent) / F.sum("gap").over(recent))
+    )
+    # A new station has only its plan to go by, and a session without a batch only the past.
+    built_up, planned = (F.log1p(F.col(pace) * F.col("gap")) for pace in ("pace", "planned_pace"))
+    features = {
+        "usual": F.coalesce("usual", planned),
+        "waited": F.log("gap"),
+        "built_up": F.coalesce(built_up, planned),
+        "planned": F.coalesce(planned, built_up),
+    }
     return (
-        lookup(attended, plans, "batch_id", "left")
-        .withColumn("station_level", F.coalesce(recent, planned, F.lit(0.0)))
-        .withColumn("weekday_level", F.coalesce(same_weekday, "station_level"))
-        .withColumn("planned_doses", F.coalesce(planned, "station_level"))
+        lookup(history, plans, "batch_id", "left")
+        .withColumns(features)
         .select(*facts.SESSION, "attendees", *_FEATURES)
+        .fillna(0.0, _FEATURES)
     )

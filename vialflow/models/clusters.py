@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vialflow.operators.joins import lookup
 from vialflow.operators.safety.reports import symptom_profiles
-from vialflow.runtime import checkpoint
+from vialflow.runtime import stage
 from vialflow.sources.tables import Source, open_tables
 
 
@@ -21,8 +21,8 @@ def symptom_profile_clusters(
 
     Returns ``patient_id, symptom_count, cluster_id``.
     """
-    patients = checkpoint(symptom_profiles(open_tables(spark, source)))
-    profiles = checkpoint(patients.groupBy("symptoms").agg(F.count("*").alias("patients")))
+    patients = stage(symptom_profiles(open_tables(spark, source)))
+    profiles = stage(patients.groupBy("symptoms").agg(F.count("*").alias("patients")))
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vialflow import defaults
 from vialflow.operators.coverage.courses import first_two_doses
 from vialflow.operators.joins import lookup
-from vialflow.runtime import checkpoint
+from vialflow.runtime import stage
 from vialflow.sources.tables import Source, Tables, open_tables
 
 _CATEGORY_SLOTS = 128
@@ -33,7 +33,7 @@ def second_dose_dropout(
 
     Returns ``patient_id, dropped_out, risk``; ``dropped_out`` is what really happened.
     """
-    courses = checkpoint(_courses(open_tables(spark, source), started_before, return_within_days))
+    courses = stage(_courses(open_tables(spark, source), started_before, return_within_days))
     examples = _with_features(courses).withColumn("label", F.col("dropped_out").cast("double"))
     past = examples.where(F.col("date1") < train_before)
     coming = examples.where(F.col("date1") >= train_before)

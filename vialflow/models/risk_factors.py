@@ -11,7 +11,7 @@ from vialflow import defaults
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
 from vialflow.operators.safety.reactions import with_reaction
-from vialflow.runtime import checkpoint, literal_rows
+from vialflow.runtime import literal_rows, stage
 from vialflow.sources.tables import Source, open_tables
 
 _DAYS_PER_DECADE = 3652.5
@@ -41,7 +41,7 @@ def reaction_risk_factors(
     }
     # Equal observations are fitted once with a weight. That gives the same estimates, and the
     # iterations run over a table whose size no longer depends on the number of doses.
-    observations = checkpoint(
+    observations = stage(
         with_reaction(doses, facts.diagnosis_records(tables), within_days)
         .withColumns(terms)
         .groupBy(*terms, F.col("reacted").cast("double").alias("label"))

@@ -42,6 +42,28 @@ def patient_dose_status(
     )
 
 
+def patient_dose_status_corrected(
+    spark: SparkSession, source: Source, as_of: date = defaults.AS_OF
+) -> DataFrame:
+    """Every patient once, with their age band and their number of dose dates, capped at 2.
+
+    Returns ``patient_id, name, born_on, gender, age_group, dose_count``.
+    """
+    tables = open_tables(spark, source)
+    first, last = F.min("held_on"), F.max("held_on")
+    dates = (
+        facts.dose_records(tables)
+        .groupBy("patient_id")
+        .agg(first.alias("first_on"), F.when(last > first, last).alias("later_on"))
+    )
+    return (
+        _banded_patients(tables, as_of)
+        .join(dates, "patient_id", "left")
+        .withColumn("dose_count", count_present(["first_on", "later_on"]))
+        .drop("first_on", "later_on")
+    )
+
+
 def coverage_by_age(spark: SparkSession, source: Source, as_of: date = defaults.AS_OF) -> DataFrame:
     """The percentage of each age band's ``patient_dose_status`` rows with 0, 1 and 2 doses.
 
@@ -69,19 +91,8 @@ def coverage_by_age_corrected(
 
     Returns ``dose_count`` and one column per band, null where the band has no such patient.
     """
-    tables = open_tables(spark, source)
-    first, last = F.min("held_on"), F.max("held_on")
-    dates = (
-        facts.dose_records(tables)
-        .groupBy("patient_id")
-        .agg(first.alias("first_on"), F.when(last > first, last).alias("later_on"))
-    )
-    patients = (
-        _banded_patients(tables, as_of)
-        .join(dates, "patient_id", "left")
-        .withColumn("dose_count", count_present(["first_on", "later_on"]))
-    )
-    return one_column_per_band(band_percentages(patients))
+    statuses = patient_dose_status_corrected(spark, source, as_of)
+    return one_column_per_band(band_percentages(statuses))
 
 
 def coverage_by_month(

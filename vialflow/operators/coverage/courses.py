@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vialflow import defaults
 from vialflow.functions.dates import month_start
-from vialflow.functions.values import all_present, count_present
+from vialflow.functions.values import all_present, any_of, count_present
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
 from vialflow.operators.sequences import running_total, with_row_index
@@ -57,23 +57,47 @@ def dose_facts(spark: SparkSession, source: Source, output: str | None = None) -
     days_since_previous``.
     """
     tables = open_tables(spark, source)
-    day = ["patient_id", "held_on"]
-    course = Window.partitionBy("patient_id").orderBy("held_on")
-    numbered_days = (
-        facts.dose_records(tables)
-        .select(day)
-        .distinct()
-        .withColumn("dose_number", F.row_number().over(course))
-        .withColumn("days_since_previous", F.datediff("held_on", F.lag("held_on").over(course)))
-    )
-    traced = facts.with_batch(facts.doses(tables), tables, "left").select(
-        *day, "station", "batch_id", "type_id", "maker_id"
+    rows = (
+        _numbered_doses(tables)
+        .select(
+            "patient_id",
+            *facts.SESSION,
+            "batch_id",
+            "type_id",
+            "maker_id",
+            "dose_number",
+            "days_since_previous",
+        )
+        .withColumn("held_month", month_start("held_on"))
     )
-    rows = lookup(traced, numbered_days, day).withColumn("held_month", month_start("held_on"))
     output = output or scratch_folder(spark, "results")
     return replace_table(rows, output, "dose_facts", partition_by=["held_month"]).drop("held_month")
 
 
+def dosing_errors(spark: SparkSession, source: Source, min_gap_days: int = 14) -> DataFrame:
+    """The doses of registered patients that a clinician should look at.
+
+    ``same_day``: the patient has another dose that day. ``too_soon``: it follows their preceding
+    dose date by under ``min_gap_days``. ``beyond_course``: its number exceeds the doses that its
+    product requires.
+
+    Returns ``patient_id, held_on, station, type_id, dose_number`` and the three flags.
+    """
+    tables = open_tables(spark, source)
+    flags = {
+        "same_day": F.col("several_that_day"),
+        "too_soon": F.col("days_since_previous") < min_gap_days,
+        "beyond_course": F.col("dose_number") > F.col("required_doses"),
+    }
+    suspect = (
+        lookup(_numbered_doses(tables), tables["vaccine_types"], "type_id", "left")
+        .where(any_of(flags.values()))
+        .withColumns({name: flag.eqNullSafe(True) for name, flag in flags.items()})
+        .select("patient_id", *facts.SESSION, "type_id", "dose_number", *flags)
+    )
+    return facts.registered(suspect, tables)
+
+
 def dose_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """The wait between registered patients' first two doses, for each combination of products.
 
@@ -83,8 +107,9 @@ def dose_intervals(spark: SparkSession, source: Source) -> DataFrame:
     days = F.datediff("date2", "date1")
     # The exact median keeps one counter per distinct number of days, not one entry per patient.
     return (
-        facts.registered(first_two_doses(tables), tables)
+        first_two_doses(tables)
         .where(all_present(["type1", "type2"]))
+        .join(tables["patients"].select("patient_id"), "patient_id")
         .groupBy("type1", "type2")
         .agg(
             F.count("*").alias("patient_count"),
@@ -140,13 +165,15 @@ def fully_vaccinated(
     """
     tables = open_tables(spark, source)
     # Counting the sessions first keeps a dose from being paired with every station of its day.
+    # It leaves one row per calendar day and requirement, few enough to broadcast at any scale.
     sessions_per_day = (
         session_requirements(tables)
         .groupBy("held_on", "required_doses")
         .agg(F.count("*").alias("sessions"))
     )
     complete = (
-        lookup(facts.doses(tables), sessions_per_day, "held_on")
+        facts.doses(tables)
+        .join(F.broadcast(sessions_per_day), "held_on")
         .groupBy("patient_id", "required_doses")
         .agg(F.sum("sessions").alias("vaccination_status"))
         .where(F.col("vaccination_status") == F.col("required_doses"))
@@ -252,6 +279,20 @@ def dated_products(tables: Tables) -> DataFrame:
     return traced.select("patient_id", "held_on", "type_id").distinct()
 
 
+def _numbered_doses(tables: Tables) -> DataFrame:
+    """Every dose with its batch's columns and the place of its date in the patient's course."""
+    day = ["patient_id", "held_on"]
+    course = Window.partitionBy("patient_id").orderBy("held_on")
+    numbered_days = (
+        facts.dose_records(tables)
+        .groupBy(day)
+        .agg((F.min("station") < F.max("station")).alias("several_that_day"))
+        .withColumn("dose_number", F.row_number().over(course))
+        .withColumn("days_since_previous", F.datediff("held_on", F.lag("held_on").over(course)))
+    )
+    return lookup(facts.with_batch(facts.doses(tables), tables, "left"), numbered_days, day)
+
+
 def _with_patient_details(statuses: DataFrame, tables: Tables) -> DataFrame:
     joined = tables["patients"].join(statuses, "patient_id")
     return joined.select("patient_id", "name", "born_on", "gender", "vaccination_status")

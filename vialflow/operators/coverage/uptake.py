@@ -27,7 +27,7 @@ def first_dose_curve(spark: SparkSession, source: Source) -> DataFrame:
 def second_dose_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The number of ``dose_pairs`` with two known products, by the date of the later dose.
 
-    A patient with three doses counts three times; ``uptake_timeline_corrected`` counts people.
+    A patient with three doses counts three times; ``second_dose_curve_corrected`` counts people.
 
     Returns ``held_on, date_label, total``.
     """
@@ -40,6 +40,21 @@ def second_dose_curve(spark: SparkSession, source: Source) -> DataFrame:
     return _curve(pairs, rise=F.sum("pairs"))
 
 
+def second_dose_curve_corrected(spark: SparkSession, source: Source) -> DataFrame:
+    """The number of registered patients whose first two doses are of known products, by date.
+
+    Returns ``held_on, date_label, total``.
+    """
+    tables = open_tables(spark, source)
+    completions = (
+        first_two_doses(tables)
+        .where(all_present(["type1", "type2"]))
+        .join(tables["patients"].select("patient_id"), "patient_id")
+        .withColumnRenamed("date2", "held_on")
+    )
+    return _curve(completions, rise=F.count("*"))
+
+
 def uptake_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """``first_dose_curve`` and ``second_dose_curve`` on one date axis, ready to be charted.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vialflow.functions.dates import parse_typed_date
 from vialflow.functions.values import all_present
 from vialflow.operators.joins import lookup
-from vialflow.schema import DIAGNOSES, DOSES, RECEIVED_AT, SESSIONS, TRANSPORTS, Table
+from vialflow.schema import DIAGNOSES, DOSES, SESSIONS, TRANSPORTS, Table
 from vialflow.sources.tables import Tables
 
 SESSION = list(SESSIONS.key)
@@ -46,16 +46,6 @@ def dose_days(tables: Tables) -> DataFrame:
     return by_day.agg(F.min("station").alias("station"))
 
 
-def dose_delays(tables: Tables) -> DataFrame:
-    """Every dose with its ``delay``: the days until it was first received. Needs the raw log."""
-    return (
-        tables["doses"]
-        .where(all_present(DOSES.key))
-        .groupBy(*DOSES.key)
-        .agg(F.datediff(F.min(RECEIVED_AT), "held_on").alias("delay"))
-    )
-
-
 def attendance(tables: Tables) -> DataFrame:
     """The number of ``attendees`` for each day and station with doses."""
     return doses(tables).groupBy(SESSION).agg(F.count("*").alias("attendees"))

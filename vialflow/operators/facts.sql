@@ -53,6 +53,24 @@ batch_move AS (
     WHERE batch_id IS NOT NULL AND to_station IS NOT NULL AND from_station IS NOT NULL
       AND arrived_on IS NOT NULL AND departed_on IS NOT NULL
 ),
+-- The unexpired batches with doses left on the morning of 1 November 2021, and where they are.
+usable_batch AS (
+    SELECT * FROM (
+        SELECT batch_id, type_id, expires_on, coalesce(
+            (SELECT last(to_station ORDER BY departed_on, arrived_on, to_station) FROM batch_move m
+             WHERE m.batch_id = b.batch_id AND departed_on < DATE '2021-11-01'),
+            (SELECT first(from_station ORDER BY departed_on, from_station) FROM batch_move m
+             WHERE m.batch_id = b.batch_id),
+            station
+        ) AS station, amount - (
+            SELECT count(*) FROM traced_dose d
+            WHERE d.batch_id = b.batch_id AND held_on < DATE '2021-11-01'
+        ) AS doses_left
+        FROM batches b
+        WHERE expires_on >= DATE '2021-11-01' AND coalesce(made_on < DATE '2021-11-01', true)
+    )
+    WHERE doses_left > 0 AND station IS NOT NULL AND type_id IS NOT NULL
+),
 -- Every row of the diagnosis log; the date is null where it is unreadable.
 parsed_diagnosis AS (
     SELECT patient_id, symptom, CASE

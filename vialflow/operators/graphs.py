@@ -1,13 +1,13 @@
 """Iterative graph searches as joins and aggregations. Edges have the columns ``src`` and ``dst``.
 
-Every step ends in a reliable checkpoint, so plans stay short and a lost executor costs one step.
+Every step ends in a staged table, so plans stay short and a lost executor costs one step.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vialflow.operators.joins import lookup
-from vialflow.runtime import checkpoint, stage
+from vialflow.runtime import stage
 
 _ENDS = ("src", "dst")
 
@@ -19,11 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     joins the neighbour with the least hash, which shrinks the graph by a constant factor whatever
     its shape. Chains take logarithmically many steps, and a hub's neighbours are never gathered.
     """
-    edges = checkpoint(edges.select("src", "dst"))
+    edges = stage(edges.select("src", "dst"))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(checkpoint(_least_neighbours(edges, seed=len(merges))))
-        edges = checkpoint(_contract(edges, merges[-1]))
+        merges.append(stage(_least_neighbours(edges, seed=len(merges))))
+        edges = stage(_contract(edges, merges[-1]))
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -42,7 +42,7 @@ def shortest_paths(edges: DataFrame, origin: str) -> DataFrame:
 
     Returns ``node, distance, hops``, with the fewest hops among the shortest paths.
     """
-    edges = stage(edges.where(F.col("dst") != origin), "edges")
+    edges = stage(edges.where(F.col("dst") != origin))
     first_hop = F.struct(F.col("weight").cast("long").alias("distance"), F.lit(1).alias("hops"))
     one_more_hop = F.struct(
         (F.col("best.distance") + F.col("weight")).alias("distance"),
@@ -52,7 +52,7 @@ def shortest_paths(edges: DataFrame, origin: str) -> DataFrame:
     known = offers.limit(0).withColumnRenamed("offer", "best")
     while True:
         best, offer = F.min("best"), F.min("offer")
-        state = checkpoint(
+        state = stage(
             known.unionByName(offers, allowMissingColumns=True)
             .groupBy("dst")
             .agg(F.least(best, offer).alias("best"), (best.isNull() | (offer < best)).alias("new"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialflow.functions.values import all_present, any_of, as_record, sum_where
+from vialflow.functions.values import all_present, any_of, as_record
 from vialflow.operators import facts
 from vialflow.operators.joins import anti_join
 from vialflow.operators.quality import rules
@@ -14,21 +14,6 @@ from vialflow.schema import TABLES, Table
 from vialflow.sources.store import replace_table
 from vialflow.sources.tables import Source, open_tables
 
-# Links that no rule enforces: the child table, its columns, and the table whose key they name.
-UNDECLARED_LINKS = {
-    "batches.station": ("batches", ["station"], "stations"),
-    "shifts.station": ("shifts", ["station"], "stations"),
-    "sessions.station": ("sessions", ["station"], "stations"),
-    "doses.station": ("doses", ["station"], "stations"),
-    "transports.to_station": ("transports", ["to_station"], "stations"),
-    "transports.from_station": ("transports", ["from_station"], "stations"),
-    "transports.batch_id": ("transports", ["batch_id"], "batches"),
-    "doses.patient_id": ("doses", ["patient_id"], "patients"),
-    "diagnoses.patient_id": ("diagnoses", ["patient_id"], "patients"),
-    "diagnoses.symptom": ("diagnoses", ["symptom"], "symptoms"),
-    "doses.session": ("doses", ["held_on", "station"], "sessions"),
-}
-
 
 def check_not_null(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Count the missing values of every declared column. Empty or unreadable text is a value.
@@ -119,46 +104,6 @@ def check_text_lengths(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(_overlong_cells(tables[name], table) for name, table in TABLES.items())
 
 
-def check_undeclared_links(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure the links that no rule enforces, and so the rows that joins silently lose.
-
-    Returns ``link, rows_checked, orphan_rows, orphan_values``.
-    """
-    tables = open_tables(spark, source)
-
-    def measure(link: str, child: str, columns: list[str], parent: str) -> DataFrame:
-        values = tables[child].where(all_present(columns)).groupBy(columns).count()
-        known = rules.parent_keys(tables, parent, *columns).distinct()
-        orphan = F.col("found").isNull()
-        return values.join(known.withColumn("found", F.lit(True)), columns, "left").agg(
-            F.lit(link).alias("link"),
-            F.zeroifnull(F.sum("count")).alias("rows_checked"),
-            sum_where("count", orphan).alias("orphan_rows"),
-            F.count_if(orphan).alias("orphan_values"),
-        )
-
-    return union_all(measure(link, *ends) for link, ends in UNDECLARED_LINKS.items())
-
-
-def reporting_delay(spark: SparkSession, source: Source, late_after_days: int = 7) -> DataFrame:
-    """How late each station reports its doses, and so how far recent figures can be trusted.
-
-    A dose's delay runs to the day it was first received; sending it again changes nothing.
-
-    Returns ``station, dose_count, late_doses, mean_delay, max_delay``, with delays in days.
-    """
-    return (
-        facts.dose_delays(open_tables(spark, source))
-        .groupBy("station")
-        .agg(
-            F.count("*").alias("dose_count"),
-            F.count_if(F.col("delay") > late_after_days).alias("late_doses"),
-            F.avg("delay").alias("mean_delay"),
-            F.max("delay").alias("max_delay"),
-        )
-    )
-
-
 def _store_violations(frames: list[DataFrame], output: str | None, name: str) -> DataFrame:
     rows = union_all(frames)
     output = output or scratch_folder(rows.sparkSession, "checks")

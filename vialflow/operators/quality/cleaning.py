@@ -4,13 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.dates import parse_typed_date
-from vialflow.functions.values import resolve_name
+from vialflow.functions.values import any_of, mapped, normalise_name
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
-from vialflow.schema import Table
-from vialflow.sources.sheets import Sheets
+from vialflow.schema import TABLES, Table
 from vialflow.sources.tables import Source, open_tables
 
+_COLUMN_BY_HEADER = {
+    f"{table.name}.{header}": column
+    for table in TABLES.values()
+    for header, column in table.columns_by_header.items()
+}
+_CONVERTED_TYPES = {
+    f"{table.name}.{column}": kind
+    for table in TABLES.values()
+    for column, kind in table.columns.items()
+    if kind != "string"
+}
+
 
 def clean_diagnoses(spark: SparkSession, source: Source) -> DataFrame:
     """Parse the typed diagnosis dates and drop the reports that are unreadable or incomplete.
@@ -22,55 +33,74 @@ def clean_diagnoses(spark: SparkSession, source: Source) -> DataFrame:
     return facts.diagnosis_records(open_tables(spark, source))
 
 
-def conform(sheets: Sheets, table: Table) -> DataFrame:
-    """Fit the rows of sheets to a table, finding its columns by each sheet's own header.
+def sheet_layouts(headers: DataFrame) -> DataFrame:
+    """Work out once per sheet which declared column each of its ``cells`` heads.
+
+    Returns ``sheet_id, table_name, headers, columns``; an unknown header's column is null.
+    """
+
+    def column_for(header: Column) -> Column:
+        return mapped(F.concat_ws(".", "table_name", normalise_name(header)), _COLUMN_BY_HEADER)
+
+    columns = F.transform("cells", column_for).alias("columns")
+    return headers.select("sheet_id", "table_name", F.col("cells").alias("headers"), columns)
+
+
+def conform(rows: DataFrame, layouts: DataFrame, table: Table) -> DataFrame:
+    """Fit the rows of a table's sheets to its columns and types, each by its own sheet's layout.
 
     Empty text, absent columns and values that will not convert become null.
 
-    Returns the table's columns, ``sheet_id``, and ``failures``: the ``column_name`` and
-    ``raw_value`` of each value that would not convert.
+    Returns the table's columns and ``failed_casts``, the number of values that would not convert.
     """
-    found = F.transform("cells", lambda header: resolve_name(header, table.columns_by_header))
-    positions = sheets.headers.select(
+    positions = layouts.selectExpr(
         "sheet_id",
-        *((F.array_position(found, name) - 1).cast("int").alias(name) for name in table.columns),
+        *(f"int(array_position(columns, '{name}')) - 1 AS {name}" for name in table.columns),
     )
-    texts = lookup(sheets.rows, positions, "sheet_id").withColumns(
-        {name: F.nullif(F.get("cells", name), F.lit("")) for name in table.columns}
-    )
-    converted = {name: _convert(name, kind) for name, kind in table.columns.items()}
-    failures = [
-        F.when(
-            F.col(name).isNotNull() & value.isNull(),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")),
-        )
-        for name, value in converted.items()
-    ]
-    return texts.select(
-        *(value.alias(name) for name, value in converted.items()),
-        "sheet_id",
-        F.array_compact(F.array(*failures)).alias("failures"),
+    texts = lookup(rows, positions, "sheet_id").selectExpr(
+        *(f"nullif(get(cells, {name}), '') AS {name}" for name in table.columns)
     )
+    values = {
+        name: _convert(name, kind) for name, kind in table.columns.items() if kind != "string"
+    }
+    failures = [F.isnotnull(name) & value.isNull() for name, value in values.items()]
+    failed_casts = sum((failed.cast("int") for failed in failures), F.lit(0))
+    return texts.withColumns({**values, "failed_casts": failed_casts})
 
 
-def misfits(sheets: Sheets, table: Table, conformed: DataFrame) -> DataFrame:
-    """What ``conform`` left out: headers that it could not place and values it could not convert.
+def misfits(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """What ``conform`` leaves out of any number of tables' sheets.
 
-    Returns ``sheet_id, problem, column_name, raw_value``. The problem is ``unknown_column``,
-    ``repeated_column`` or ``failed_cast``.
+    Returns ``sheet_id, problem, column_name, raw_value``. The problem is ``unknown_sheet``,
+    ``unknown_column`` or ``repeated_column`` for a header, and ``failed_cast`` for a value.
     """
-    found = F.transform("cells", lambda header: resolve_name(header, table.columns_by_header))
-    name = F.get("found", "position")
-    repeated = F.array_position("found", name) <= F.col("position")
-    problem = F.when(name.isNull(), "unknown_column").when(repeated, "repeated_column")
-    headers = (
-        sheets.headers.withColumn("found", found)
-        .select("sheet_id", "found", F.posexplode("cells").alias("position", "raw_value"))
-        .select("sheet_id", problem.alias("problem"), name.alias("column_name"), "raw_value")
-        .dropna(subset=["problem", "raw_value"])
+    headers = layouts.select("*", F.posexplode("columns").alias("position", "column_name"))
+    header_problem = (
+        F.when(F.isnull("table_name"), "unknown_sheet")
+        .when(F.isnull("column_name"), "unknown_column")
+        .when(F.expr("array_position(columns, column_name) <= position"), "repeated_column")
+    )
+    headers = headers.withColumn("problem", header_problem)
+    bad_headers = headers.where(F.isnotnull("problem")).withColumn(
+        "raw_value", F.get("headers", "position")
+    )
+
+    converted = (
+        headers.where(F.isnull("problem"))
+        .withColumn("kind", mapped(F.concat_ws(".", "table_name", "column_name"), _CONVERTED_TYPES))
+        .where(F.isnotnull("kind"))
+    )
+    fails = any_of(
+        (F.col("kind") == kind) & _convert("raw_value", kind).isNull()
+        for kind in sorted(set(_CONVERTED_TYPES.values()))
+    )
+    bad_values = (
+        lookup(rows, converted, "sheet_id")
+        .withColumns({"problem": F.lit("failed_cast"), "raw_value": F.get("cells", "position")})
+        .where(fails)
     )
-    values = conformed.select("sheet_id", F.inline("failures"))
-    return headers.unionByName(values.withColumn("problem", F.lit("failed_cast")))
+    report = ["sheet_id", "problem", "column_name", "raw_value"]
+    return bad_headers.select(report).union(bad_values.select(report)).where("raw_value != ''")
 
 
 def _convert(name: str, kind: str) -> Column:

@@ -1,6 +1,6 @@
 """People who seem to be registered under two codes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialflow.functions.values import comparable_name
@@ -23,22 +23,24 @@ def duplicate_patients(spark: SparkSession, source: Source) -> DataFrame:
     """
     people = (
         open_tables(spark, source)["patients"]
+        .where(F.col("born_on").isNotNull() & (F.trim("name") != ""))
         .select("patient_id", "born_on", comparable_name("name").alias("name"))
-        .where(F.col("born_on").isNotNull() & (F.col("name") != ""))
         .withColumn("spelling", F.xxhash64("born_on", "name"))
     )
-    links = stage(_linked_spellings(people), "spellings")
+    links = stage(_linked_spellings(people))
     others = people.toDF(*(f"other_{name}" for name in people.columns))
 
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     own_slice = F.pmod(F.xxhash64("other_patient_id"), "slices")
     left = lookup(people, links, "spelling").withColumn("slice", every_slice)
     right = lookup(others, links, "other_spelling").withColumn("slice", own_slice)
+    in_order = (F.col("spelling") < F.col("other_spelling")) | (
+        F.col("patient_id") < F.col("other_patient_id")
+    )
     # Spellings are linked by their hashes; comparing the values themselves rules out collisions.
     return (
-        left.join(right, ["spelling", "other_spelling", "slice"])
-        .where(F.struct("spelling", "patient_id") < F.struct("other_spelling", "other_patient_id"))
-        .where(F.col("born_on") == F.col("other_born_on"))
+        left.join(right.hint("merge"), ["spelling", "other_spelling", "slice"])
+        .where(in_order & (F.col("born_on") == F.col("other_born_on")))
         .select(
             F.least("patient_id", "other_patient_id").alias("patient_id"),
             F.greatest("patient_id", "other_patient_id").alias("other_id"),
@@ -50,31 +52,37 @@ def duplicate_patients(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _linked_spellings(people: DataFrame) -> DataFrame:
-    """The ``spelling`` and ``other_spelling`` whose holders match, with the ``slices`` to use.
+    """Each ``spelling`` and ``other_spelling`` whose holders match, with the ``slices`` to use.
 
-    A name is cut into a head and a tail at every position, once with and once without dropping
-    the character at the cut. Two different names share a head and a tail exactly if they are
-    one edit apart, so every pair that the join makes is a match.
+    Every name is listed whole and with each single character cut out. Two names are one edit
+    apart exactly if they leave the same rest from the same cut, or one's rest is the other whole.
+    So every pair that the join makes is a match.
     """
-    spellings = people.groupBy("spelling", "born_on", "name").agg(F.count("*").alias("holders"))
-    head = F.left("name", "cut")
-    tail = F.substr("name", F.col("cut") + F.col("dropped") + 1)
-    cuts = (
-        spellings.withColumn("dropped", F.explode(F.lit([0, 1])))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("name") - F.col("dropped"))))
-        .select(F.xxhash64("born_on", head, tail).alias("ends"), "spelling", "holders")
-    )
-    # Spark's size estimate misses the many cuts per name, so it must not choose a broadcast.
-    one_edit = (
-        cuts.join(cuts.toDF("ends", "other_spelling", "other_holders").hint("merge"), "ends")
-        .where(F.col("spelling") < F.col("other_spelling"))
-        .select("spelling", "other_spelling", F.least("holders", "other_holders").alias("holders"))
+    cut, whole = F.col("cut"), F.col("cut") == 0
+    rest = F.when(whole, F.col("name")).otherwise(F.overlay("name", F.lit(""), cut, 1))
+    # A rest can come from no more names than it has positions times possible characters.
+    alike = Window.partitionBy("rest")
+    others_leave_it = F.min("spelling").over(alike) < F.max("spelling").over(alike)
+    shared = stage(
+        people.groupBy("spelling", "born_on", "name")
+        .agg(F.count("*").alias("holders"))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("name"))))
+        .select(F.xxhash64("born_on", rest).alias("rest"), "cut", "spelling", "holders")
+        .withColumn("shared", others_leave_it | (whole & (F.col("holders") > 1)))
+        .where("shared")
     )
-    same_name = spellings.where(F.col("holders") > 1).select(
-        "spelling", F.col("spelling").alias("other_spelling"), "holders"
+    partners = shared.select(
+        "rest",
+        F.explode(F.array(cut, F.lit(0))).alias("cut"),
+        F.col("spelling").alias("partner"),
+        F.col("holders").alias("partner_holders"),
     )
+    smaller_group = F.max(F.least("holders", "partner_holders"))
     return (
-        one_edit.unionByName(same_name)
-        .groupBy("spelling", "other_spelling")
-        .agg(F.ceil(F.max("holders") / _HOLDERS_PER_SLICE).alias("slices"))
+        shared.join(partners.hint("merge"), ["rest", "cut"])
+        .groupBy(
+            F.least("spelling", "partner").alias("spelling"),
+            F.greatest("spelling", "partner").alias("other_spelling"),
+        )
+        .agg(F.ceil(smaller_group / _HOLDERS_PER_SLICE).alias("slices"))
     )

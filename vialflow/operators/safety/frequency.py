@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow import defaults
@@ -22,23 +22,20 @@ def symptom_frequency(spark: SparkSession, source: Source) -> DataFrame:
     Returns ``type_id, symptom, frequency``, sorted by product and symptom.
     """
     tables = open_tables(spark, source)
-    first_doses = (
-        _product_doses(tables)
-        .groupBy("patient_id", "type_id")
-        .agg(F.min("held_on").alias("held_on"))
-    )
-    counted = _cases_and_recipients(first_doses, tables, people=F.count("*"))
+    counted = _cases_and_recipients(tables, person=F.col("patient_id"), cases=F.count("*"))
     return counted.select("type_id", "symptom", "frequency").orderBy("type_id", "symptom")
 
 
 def approx_symptom_frequency(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate ``symptom_frequency`` with sketches, which saves reducing the doses per patient.
+    """Estimate ``symptom_frequency``, with the counts behind it, to within a few per cent.
+
+    Patients are told apart by a 64-bit hash, which is cheaper to shuffle, sort and join than
+    their codes, and cases are counted with sketches.
 
     Returns ``type_id, symptom, cases, recipients, frequency``.
     """
-    tables = open_tables(spark, source)
-    people = F.hll_sketch_estimate(distinct_sketch("patient_id"))
-    return _cases_and_recipients(_product_doses(tables), tables, people)
+    cases = F.hll_sketch_estimate(distinct_sketch("person"))
+    return _cases_and_recipients(open_tables(spark, source), F.xxhash64("patient_id"), cases)
 
 
 def symptom_frequency_labels(
@@ -66,34 +63,31 @@ def label_frequencies(
     return catalogue.join(labels, "symptom", "left").fillna(UNSEEN)
 
 
-def _product_doses(tables: Tables) -> DataFrame:
+def _cases_and_recipients(tables: Tables, person: Column, cases: Column) -> DataFrame:
+    """Count the ``cases`` of each product and symptom, and each product's recipients.
+
+    Only a person's first dose of a product and last report of a symptom matter. Both logs are
+    reduced to those before they meet, so the catalogues bound what one person adds to the join.
+    """
     products = tables["vaccine_types"].select("type_id")
     sessions = lookup(facts.session_batches(tables), products, "type_id", "left_semi")
-    doses = lookup(facts.dose_records(tables), sessions, facts.SESSION)
-    return doses.select("patient_id", "type_id", "held_on")
-
-
-def _cases_and_recipients(doses: DataFrame, tables: Tables, people: Column) -> DataFrame:
-    """Count ``people`` per product and later symptom, and per product, in one pass over doses."""
-    # Only a symptom's last date matters, so a patient's list is no longer than the catalogue.
-    reports = (
+    first_doses = (
+        lookup(facts.dose_records(tables), sessions, facts.SESSION)
+        .groupBy(person.alias("person"), "type_id")
+        .agg(F.min("held_on").alias("first_on"))
+    )
+    last_reports = (
         facts.catalogued(facts.diagnosis_records(tables), tables)
-        .groupBy("patient_id", "symptom")
+        .groupBy(person.alias("person"), "symptom")
         .agg(F.max("diagnosed_on").alias("last_on"))
-        .groupBy("patient_id")
-        .agg(F.collect_list(F.struct("symptom", "last_on")).alias("reports"))
     )
-    later = F.filter("reports", lambda report: report["last_on"] >= F.col("held_on"))["symptom"]
-    # The null symptom is had by everyone, so its cases are the product's recipients.
-    everyone = F.array(F.lit(None).cast("string"))
-    symptom = F.explode(F.coalesce(F.concat(everyone, later), everyone))
-    recipients = F.max(F.when(F.col("symptom").isNull(), F.col("cases")))
+    # Counting the dates rather than the rows lets Spark reuse the shuffle of the first doses.
+    recipients = first_doses.groupBy("type_id").agg(F.count("first_on").alias("recipients"))
     return (
-        lookup(doses, reports, "patient_id", "left")
-        .select("patient_id", "type_id", symptom.alias("symptom"))
+        first_doses.join(last_reports, "person")
+        .where(F.col("last_on") >= F.col("first_on"))
         .groupBy("type_id", "symptom")
-        .agg(people.alias("cases"))
-        .withColumn("recipients", recipients.over(Window.partitionBy("type_id")))
-        .where(F.col("symptom").isNotNull())
+        .agg(cases.alias("cases"))
+        .join(recipients, "type_id")
         .withColumn("frequency", F.col("cases") / F.col("recipients"))
     )

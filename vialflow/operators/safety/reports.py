@@ -12,7 +12,7 @@ from vialflow import defaults
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
 from vialflow.operators.sequences import with_row_index
-from vialflow.runtime import checkpoint, scratch_folder
+from vialflow.runtime import scratch_folder, stage
 from vialflow.sources.store import replace_table
 from vialflow.sources.tables import Source, Tables, open_tables
 
@@ -72,7 +72,7 @@ def frequent_symptom_sets(
 
     Returns ``symptom_set, set_size, patient_count``, with each set in ascending order.
     """
-    profiles = checkpoint(symptom_profiles(open_tables(spark, source)).select("symptoms"))
+    profiles = stage(symptom_profiles(open_tables(spark, source)).select("symptoms"))
     total = max(profiles.count(), 1)
     min_patients = max(math.ceil(Fraction(str(min_share)) * total), 1)
     # Half a patient below the threshold, so that floating point cannot lift it by one.

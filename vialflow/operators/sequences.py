@@ -26,7 +26,7 @@ def with_row_index(rows: DataFrame, name: str = "row_index") -> DataFrame:
     of rows in the files before it. Only the file sizes are sorted, and a task that is run again
     gives the same numbers.
     """
-    placed = stage(rows, "row-index").withColumns(
+    placed = stage(rows).withColumns(
         {"_file": F.col("_metadata.file_name"), "_position": F.col("_metadata.row_index")}
     )
     sizes = placed.groupBy("_file").agg(F.count("*").alias("_size"))

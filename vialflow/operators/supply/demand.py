@@ -13,7 +13,9 @@ def session_utilisation(spark: SparkSession, source: Source) -> DataFrame:
     Returns ``held_on, station, attendees, amount, utilisation``; the last is null for a batch
     whose amount is 0 or unknown.
     """
-    return utilisation_of(facts.attended_sessions(open_tables(spark, source)))
+    sessions = facts.attended_sessions(open_tables(spark, source))
+    utilisation = F.try_divide("attendees", "amount").alias("utilisation")
+    return sessions.select(*facts.SESSION, "attendees", "amount", utilisation)
 
 
 def demand_estimate(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,12 +47,6 @@ def station_rolling_doses(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def utilisation_of(attended_sessions: DataFrame) -> DataFrame:
-    """Shape sessions that have ``attendees`` and a batch ``amount`` as the utilisation report."""
-    utilisation = F.try_divide("attendees", "amount").alias("utilisation")
-    return attended_sessions.select(*facts.SESSION, "attendees", "amount", utilisation)
-
-
 def reserve_share(utilisations: DataFrame) -> DataFrame:
     """Derive ``demand_estimate`` from the rows of ``session_utilisation``."""
     mean, stddev = F.avg("utilisation"), F.stddev_samp("utilisation")

@@ -119,6 +119,22 @@ def expiry_wastage(
     )
 
 
+def overdrawn_batches(spark: SparkSession, source: Source) -> DataFrame:
+    """The batches from which more doses were logged than they held: the log or the amount is wrong.
+
+    Returns ``batch_id, amount, given, overdrawn_on``, the last being the first day it was so.
+    """
+    return (
+        facts.attended_sessions(open_tables(spark, source))
+        .groupBy("batch_id", "amount", "held_on")
+        .agg(F.sum("attendees").alias("attendees"))
+        .withColumn("given", running_total("attendees", "held_on", per=["batch_id"]))
+        .where(F.col("given") > F.col("amount"))
+        .groupBy("batch_id", "amount")
+        .agg(F.max("given").alias("given"), F.min("held_on").alias("overdrawn_on"))
+    )
+
+
 def sum_over_products(stock: DataFrame) -> DataFrame:
     """Derive ``stock_by_station`` from the rows of ``stock_by_station_and_type``."""
     return stock.groupBy("station").agg(F.sum("doses_left").alias("doses_left"))

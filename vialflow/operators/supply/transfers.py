@@ -7,17 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow import defaults
-from vialflow.functions.dates import in_period
-from vialflow.functions.values import all_present
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
 from vialflow.operators.sequences import running_total, with_preceding_total
-from vialflow.operators.supply.stock import with_doses_left
-from vialflow.runtime import checkpoint
+from vialflow.operators.supply.outlook import SHELF, recent_use, usable_stock
+from vialflow.runtime import stage
 from vialflow.sources.tables import Source, Tables, open_tables
 
-SHELF = ["station", "type_id"]
-
 # A station that needs more batches than this asks for the rest in the next pass.
 _BATCHES_PER_REQUEST = 1_000_000
 
@@ -43,21 +39,22 @@ def stock_transfer_plan(
     same_region``; ``shortfall`` is what the receiving station lacked before the plan.
     """
     tables = open_tables(spark, source)
-    stock = checkpoint(usable_stock(tables, as_of))
-    demand = checkpoint(expected_demand(tables, as_of, horizon_days, history_days))
-    regions = checkpoint(_regions(tables, as_of))
-
-    def located(rows: DataFrame) -> DataFrame:
-        placed = lookup(rows, regions, "station", "left")
-        return checkpoint(placed.withColumn("region", F.coalesce("region", "station")))
-
-    spare = located(_spare_batches(stock, demand, as_of + timedelta(days=horizon_days)))
-    needs = located(_shortfalls(stock, demand))
-
-    plan = checkpoint(_match(spare, needs, ["type_id", "region"]))
+    stock = stage(usable_stock(tables, as_of))
+    expected = F.ceil(F.col("recent_doses") * horizon_days / history_days).alias("demand")
+    demand = stage(recent_use(tables, as_of, history_days).select(*SHELF, expected))
+    suppliers = stage(_usual_suppliers(tables, as_of))
+    # A hub gives to the stations that it serves, but takes from its own supplier's region.
+    hubs = suppliers.select(F.col("supplier").alias("station"), F.col("supplier").alias("hub"))
+    spare = _spare_batches(stock, demand, as_of + timedelta(days=horizon_days))
+    spare = lookup(lookup(spare, suppliers, "station", "left"), hubs.distinct(), "station", "left")
+    spare = stage(spare.withColumn("region", F.coalesce("hub", "supplier")))
+    needs = lookup(_shortfalls(stock, demand), suppliers, "station", "left")
+    needs = stage(needs.withColumnRenamed("supplier", "region"))
+
+    plan = stage(_match(spare, needs, ["type_id", "region"]))
     while True:
         unmoved = spare.join(plan, "batch_id", "left_anti")
-        more = checkpoint(_match(unmoved, _still_short(needs, plan), ["type_id"]))
+        more = stage(_match(unmoved, _still_short(needs, plan), ["type_id"]))
         if more.isEmpty():
             break
         plan = plan.unionByName(more)
@@ -70,62 +67,19 @@ def stock_transfer_plan(
         F.col("doses_left").alias("doses"),
         "expires_on",
         "shortfall",
-        (F.col("from_region") == F.col("region")).alias("same_region"),
-    )
-
-
-def usable_stock(tables: Tables, as_of: date) -> DataFrame:
-    """The unexpired batches with ``doses_left`` on the morning of ``as_of``, and where they are.
-
-    A batch is at, or ``under_way`` to, the destination of its last departure. Before its first
-    it is where that one starts, and without any move it is where the register says.
-    """
-    departed = F.col("departed_on") < as_of
-    last = F.max(F.when(departed, F.struct("departed_on", "arrived_on", "to_station")))
-    first = F.min(F.struct("departed_on", "from_station"))
-    places = (
-        facts.move_records(tables)
-        .groupBy("batch_id")
-        .agg(last.alias("last"), first["from_station"].alias("origin"))
-    )
-    current = tables["batches"].where(
-        (F.col("expires_on") >= as_of) & (F.col("made_on").isNull() | (F.col("made_on") < as_of))
-    )
-    return (
-        with_doses_left(current, facts.attended_sessions(tables).where(F.col("held_on") < as_of))
-        .join(places, "batch_id", "left")
-        .select(
-            "batch_id",
-            F.coalesce("last.to_station", "origin", "station").alias("station"),
-            "type_id",
-            "expires_on",
-            "doses_left",
-            (F.col("last.arrived_on") >= as_of).eqNullSafe(True).alias("under_way"),
-        )
-        .where(all_present(SHELF) & (F.col("doses_left") > 0))
-    )
-
-
-def expected_demand(tables: Tables, as_of: date, horizon_days: int, history_days: int) -> DataFrame:
-    """The ``demand`` of each station for each product over the horizon, at its recent pace."""
-    recent = in_period("held_on", as_of - timedelta(days=history_days), as_of)
-    return (
-        facts.attended_sessions(tables)
-        .where(recent & F.col("type_id").isNotNull())
-        .groupBy(SHELF)
-        .agg(F.ceil(F.sum("attendees") * horizon_days / history_days).alias("demand"))
+        (F.col("from_region") == F.col("region")).eqNullSafe(True).alias("same_region"),
     )
 
 
-def _regions(tables: Tables, as_of: date) -> DataFrame:
-    """Each station's ``region``: the station from which it has received most often."""
+def _usual_suppliers(tables: Tables, as_of: date) -> DataFrame:
+    """Each station's ``supplier``: the station from which it has received most often."""
     return (
         facts.moves(tables)
         .where(F.col("departed_on") < as_of)
         .groupBy(F.col("to_station").alias("station"), "from_station")
         .count()
         .groupBy("station")
-        .agg(F.max(F.struct("count", "from_station"))["from_station"].alias("region"))
+        .agg(F.max(F.struct("count", "from_station"))["from_station"].alias("supplier"))
     )
 
 

@@ -11,7 +11,7 @@ from vialflow.operators.graphs import connected_components
 from vialflow.operators.joins import lookup
 from vialflow.operators.workforce.rosters import SLOT, staffed_shifts
 from vialflow.operators.workforce.tracing import visits
-from vialflow.runtime import checkpoint
+from vialflow.runtime import stage
 from vialflow.sources.tables import Source, open_tables
 
 # Up to this many slots, a person's at most 1,023 combinations of slots are enumerated.
@@ -41,7 +41,7 @@ def staff_exposure_counts(
     presence = workers.union(patients.select("patient_id", F.lit(False), *SLOT).distinct())
     presence = presence.toDF(*_PERSON, *SLOT)
     reach = presence.groupBy(_PERSON).agg((F.count("*") > _ENUMERATED_SLOTS).alias("roams"))
-    presence = checkpoint(lookup(presence, reach, _PERSON))
+    presence = stage(lookup(presence, reach, _PERSON))
 
     met = (
         _met_by_inclusion_exclusion(presence.where(~F.col("roams")))
@@ -67,7 +67,7 @@ def staff_contact_groups(spark: SparkSession, source: Source) -> DataFrame:
     anchors = shifts.groupBy(SLOT).agg(F.min("staff_id").alias("dst"))
     links = lookup(shifts, anchors, SLOT).select(F.col("staff_id").alias("src"), "dst")
     components = connected_components(links).withColumnRenamed("node", "staff_id")
-    members = checkpoint(
+    members = stage(
         tables["staff"]
         .join(components, "staff_id", "left")
         .select("staff_id", F.coalesce("component", "staff_id").alias("component"))

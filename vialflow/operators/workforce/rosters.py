@@ -66,6 +66,26 @@ def session_staffing(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def staff_vaccination_mismatches(spark: SparkSession, source: Source) -> DataFrame:
+    """The staff whose ``vaccinated`` flag disagrees with the dose log under their personal code.
+
+    Returns ``staff_id, name, home_station, vaccinated, last_dose_on``; the last is null for
+    someone flagged as vaccinated who has no dose.
+    """
+    tables = open_tables(spark, source)
+    dosed = (
+        facts.dose_records(tables)
+        .groupBy(F.col("patient_id").alias("staff_id"))
+        .agg(F.max("held_on").alias("last_dose_on"))
+    )
+    return (
+        tables["staff"]
+        .join(dosed, "staff_id", "left")
+        .where((F.col("vaccinated") == 1) != F.col("last_dose_on").isNotNull())
+        .select("staff_id", "name", "home_station", "vaccinated", "last_dose_on")
+    )
+
+
 def staffed_shifts(tables: Tables) -> DataFrame:
     """Each slot of each registered worker once, with the worker's ``role``."""
     shifts = facts.complete_rows(tables["shifts"], SHIFTS).distinct()

@@ -11,7 +11,7 @@ from vialflow.functions.dates import in_period, weekday_name
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup, semi_join
 from vialflow.operators.workforce.rosters import SLOT, staffed_shifts
-from vialflow.runtime import checkpoint, stage
+from vialflow.runtime import stage
 from vialflow.sources.tables import Source, Tables, open_tables
 
 
@@ -62,14 +62,14 @@ def contact_chain(
     Returns ``person_id, reached_on, hops``: the earliest date and the fewest meetings by which
     any chain reaches the person.
     """
-    presence = stage(_presence(spark, open_tables(spark, source), start, end), "presence")
+    presence = stage(_presence(spark, open_tables(spark, source), start, end))
     hops = 1
     own = presence.where(F.col("person_id") == staff_id)
     exposed = own.select(*facts.SESSION, F.lit(hops).alias("hops"))
     while not (newest := exposed.where(F.col("hops") == hops)).isEmpty():
         hops += 1
         onward = _later_gatherings(presence, newest).withColumn("hops", F.lit(hops))
-        exposed = checkpoint(
+        exposed = stage(
             exposed.unionByName(onward).groupBy(facts.SESSION).agg(F.min("hops").alias("hops"))
         )
     return (

@@ -11,18 +11,25 @@ from vialflow.functions.dates import month_start
 from vialflow.functions.values import all_present, as_record, sum_where
 from vialflow.operators.quality import rules
 from vialflow.plans.target import Target
-from vialflow.runtime import checkpoint, run_together, stage
+from vialflow.runtime import run_together, stage
 from vialflow.schema import DOSES, RECEIVED_AT, TRANSPORTS, Table
 from vialflow.sources.store import AppendTable, UpsertTable, table_path
 from vialflow.sources.tables import Source, open_tables
 
-_RECEIPT_SCHEMA = (
-    "delivery_month date, rows_read bigint, rows_incomplete bigint, rows_known bigint,"
-    " rows_repeated bigint, rows_appended bigint, table_rows bigint"
-)
-_MOVE_SCHEMA = (
-    f"{TRANSPORTS.stored_schema}, arrival_received_at timestamp_ntz, last_received_on date"
-)
+_RECEIPT_COLUMNS = {
+    "delivery_month": "date",
+    "rows_read": "bigint",
+    "rows_incomplete": "bigint",
+    "rows_known": "bigint",
+    "rows_repeated": "bigint",
+    "rows_appended": "bigint",
+    "table_rows": "bigint",
+}
+_MOVE_COLUMNS = {
+    **TRANSPORTS.columns,
+    "arrival_received_at": "timestamp_ntz",
+    "last_received_on": "date",
+}
 
 
 @dataclass(frozen=True)
@@ -74,7 +81,7 @@ def monthly_deliveries(log: DataFrame) -> list[Delivery]:
     The log is laid out by month once, so that no delivery scans the others. A name includes the
     month's size and last stamp: a month that has grown since it was applied is applied again.
     """
-    by_month = stage(log.withColumn("month", month_start(RECEIVED_AT)), "deliveries", ["month"])
+    by_month = stage(log.withColumn("month", month_start(RECEIVED_AT)), partition_by=["month"])
     name = F.concat_ws("-", F.date_format(F.max(RECEIVED_AT), "yyyy-MM-dd-HHmmss"), F.count("*"))
     return [
         Delivery(name, month, by_month.where(F.col("month") == month).drop("month"))
@@ -91,7 +98,7 @@ def append_doses(delivery: Delivery, target: Target) -> None:
 
     key, stored = list(DOSES.key), doses.read_without(delivery.name)
     known = _within_dates_of(delivery, stored, "held_on").withColumn("known", F.lit(True))
-    keys = checkpoint(
+    keys = stage(
         delivery.rows.groupBy(key).agg(F.count("*").alias("copies")).join(known, key, "left")
     )
     new = all_present(key) & F.col("known").isNull()
@@ -103,11 +110,12 @@ def append_doses(delivery: Delivery, target: Target) -> None:
         sum_where(F.col("copies") - 1, new).alias("rows_repeated"),
         F.count_if(new).alias("rows_appended"),
     ).withColumn("table_rows", stored.agg(F.count("*")).scalar() + F.col("rows_appended"))
-    writes = {doses: keys.where(new), quarantine: _incomplete(delivery, DOSES), receipts: receipt}
-    run_together(
-        target.spark,
-        {table.path: partial(table.append, rows, delivery.name) for table, rows in writes.items()},
-    )
+    writes = {
+        "doses": partial(doses.append, keys.where(new), delivery.name),
+        "quarantine": partial(quarantine.append, _incomplete(delivery, DOSES), delivery.name),
+        "receipt": partial(receipts.append, receipt, delivery.name),
+    }
+    run_together(target.spark, writes)
 
 
 def merge_transports(delivery: Delivery, target: Target) -> None:
@@ -140,12 +148,12 @@ def merge_transports(delivery: Delivery, target: Target) -> None:
 
 
 def _receipts(target: Target) -> AppendTable:
-    return AppendTable(target.spark, table_path(target.location, "dose_receipts"), _RECEIPT_SCHEMA)
+    return AppendTable(target.spark, table_path(target.location, "dose_receipts"), _RECEIPT_COLUMNS)
 
 
 def _moves(target: Target) -> UpsertTable:
     path = table_path(target.location, "moves")
-    return UpsertTable(target.spark, path, _MOVE_SCHEMA, TRANSPORTS.key)
+    return UpsertTable(target.spark, path, _MOVE_COLUMNS, TRANSPORTS.key)
 
 
 def _within_dates_of(delivery: Delivery, stored: DataFrame, day: str) -> DataFrame:

@@ -5,20 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialflow.functions.values import resolve_name
+from vialflow.functions.values import mapped, normalise_name
 from vialflow.operators import facts
-from vialflow.operators.quality.cleaning import conform, misfits
+from vialflow.operators.quality.cleaning import conform, misfits, sheet_layouts
 from vialflow.operators.quality.profiling import column_profile
-from vialflow.operators.stacking import union_all
 from vialflow.plans.target import Target, load_id_of_files
 from vialflow.runtime import run_together, scratch_folder, stage
-from vialflow.schema import TABLES, TABLES_BY_SHEET
-from vialflow.sources.sheets import Sheets, read_text_sheets
+from vialflow.schema import TABLES, TABLES_BY_SHEET, Table
+from vialflow.sources.sheets import read_text_sheets
 from vialflow.sources.store import AppendTable, replace_table, table_path
 from vialflow.sources.workbooks import read_workbooks
 
-MISFITS = "misfits"
-_MISFIT_SCHEMA = "sheet_id string, problem string, column_name string, raw_value string"
+_HEADERS = "headers"
+_MISFIT_COLUMNS = dict.fromkeys(["sheet_id", "problem", "column_name", "raw_value"], "string")
 
 
 def load_workbooks(
@@ -58,40 +57,40 @@ def conform_text_sheet(
     """
     table, output = TABLES[table_name], output or scratch_folder(spark, "results")
     sheets = read_text_sheets(spark, path)
-    rows = replace_table(conform(sheets, table), output, f"conformed_{table_name}")
-    replace_table(misfits(sheets, table, rows), output, f"{MISFITS}_{table_name}")
-    return rows.select(*table.columns, F.size("failures").alias("failed_casts"))
+    layouts = sheet_layouts(sheets.headers.withColumn("table_name", F.lit(table_name)))
+    replace_table(misfits(sheets.rows, layouts), output, f"misfits_{table_name}")
+    return replace_table(conform(sheets.rows, layouts, table), output, f"conformed_{table_name}")
 
 
 def _decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode each workbook once, into a scratch table from which every table reads its part."""
-    rows = read_workbooks(spark, folder).withColumns(
-        {
-            "sheet_id": F.concat_ws("#", "workbook", "sheet"),
-            "table_name": resolve_name(F.col("sheet"), TABLES_BY_SHEET),
-        }
+    """Decode each workbook once, into a scratch table with a ``section`` for each reader."""
+    return stage(
+        read_workbooks(spark, folder)
+        .withColumn("table_name", mapped(normalise_name("sheet"), TABLES_BY_SHEET))
+        .select(
+            F.concat_ws("#", "workbook", "sheet").alias("sheet_id"),
+            "table_name",
+            "cells",
+            F.when(F.col("is_header"), _HEADERS).otherwise(F.col("table_name")).alias("section"),
+        ),
+        partition_by=["section"],
     )
-    return stage(rows.drop("workbook"), "workbooks", partition_by=["table_name", "is_header"])
 
 
 def _append_sheets(decoded: DataFrame, target: Target, load_id: str) -> None:
-    headers, bodies = decoded.where("is_header"), decoded.where("NOT is_header")
-    unknown_sheets = headers.where(F.col("table_name").isNull()).select(
-        "sheet_id",
-        F.lit("unknown_sheet").alias("problem"),
-        F.lit(None).alias("column_name"),
-        F.col("sheet").alias("raw_value"),
-    )
-    jobs, problems = {}, [unknown_sheets]
-    for name, table in TABLES.items():
-        own = F.col("table_name") == name
-        sheets = Sheets(headers.where(own), bodies.where(own))
-        rows = conform(sheets, table)
-        problems.append(misfits(sheets, table, rows))
+    section = F.col("section")
+    layouts = stage(sheet_layouts(decoded.where(section == _HEADERS)).hint("rebalance"))
+
+    def append(table: Table) -> None:
+        rows = conform(decoded.where(section == table.name), layouts, table)
         if table.typed_dates:
             rows = facts.complete_rows(rows, table)
-        jobs[name] = partial(target.table(table).append, rows, load_id)
+        target.table(table).append(rows, load_id)
+
+    def report() -> None:
+        problems = misfits(decoded.where(section != _HEADERS), layouts).hint("rebalance")
+        path = table_path(target.location, "misfits")
+        AppendTable(target.spark, path, _MISFIT_COLUMNS).append(problems, load_id)
 
-    report = AppendTable(target.spark, table_path(target.location, MISFITS), _MISFIT_SCHEMA)
-    jobs[MISFITS] = partial(report.append, union_all(problems), load_id)
-    run_together(target.spark, jobs)
+    jobs = {name: partial(append, table) for name, table in TABLES.items()}
+    run_together(target.spark, {**jobs, "misfits": report})

@@ -14,7 +14,7 @@ from vialflow.sources.store import AppendTable, stored_table, table_path
 from vialflow.sources.tables import TableFolder, Tables
 
 # A rejected row is kept once, as JSON, with the number of its copies.
-QUARANTINE_SCHEMA = "table_name string, reason string, record string, copies bigint"
+_QUARANTINE = {"table_name": "string", "reason": "string", "record": "string", "copies": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Target:
     def quarantine(self, table: Table) -> AppendTable:
         """The rows that were kept out of a table, with the reasons."""
         path = table_path(f"{self.location}/quarantine", table.name)
-        return AppendTable(self.spark, path, QUARANTINE_SCHEMA)
+        return AppendTable(self.spark, path, _QUARANTINE)
 
     def create_tables(self, *only: Table) -> None:
         """Declare the given typed tables, or all twelve, leaving those that exist as they are."""

@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vialflow.sources import files
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -24,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column slows down building the wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job over twelve tables generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -38,39 +41,31 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor reaches.
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location under ``spark.checkpoint.dir``, the folder that every executor reaches.
 
     A temporary folder takes its place only where the setting is unset and Spark runs locally.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not runs_in_one_process(spark):
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vialflow-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new location in the shared folder, for data that nobody gave a place."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="vialflow-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/vialflow-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage in a way that survives lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once into a scratch table, which lasts until the application ends.
 
-
-def stage(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the rows to a scratch table and read them back.
-
-    Unlike a checkpoint, the copy has a measured size and can be read by column and partition.
+    This cuts their lineage in a way that survives lost executors. It also gives Spark their
+    measured size, whereas ``checkpoint`` keeps an estimate that compounds in a loop of joins.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    folder = scratch_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(folder)
+    files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -81,18 +76,6 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-@contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep the frames cached inside the block, for every plan that contains one of them."""
-    for frame in frames:
-        frame.persist()
-    try:
-        yield
-    finally:
-        for frame in reversed(frames):
-            frame.unpersist()
-
-
 def run_together(
     spark: SparkSession,
     jobs: Mapping[str, Callable[..., T]],

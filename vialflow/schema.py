@@ -41,11 +41,6 @@ class Table:
     typed_dates: tuple[str, ...] = ()
     stamped: bool = False
 
-    @property
-    def stored_schema(self) -> str:
-        """The schema of the table once it is loaded."""
-        return to_ddl(self.columns)
-
     @property
     def raw_schema(self) -> str:
         """The schema in which the table is delivered."""

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,3 +26,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folders, unless it is there already."""
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this application has just written removed when it ends."""
+    file_system, location = _resolve(spark, folder)
+    file_system.deleteOnExit(location)

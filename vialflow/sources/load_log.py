@@ -12,6 +12,7 @@ from itertools import chain, count
 from pyspark.sql import SparkSession
 
 from vialflow.sources import files
+from vialflow.sources.store import require_part_name
 
 _STARTED = ".started"
 _FINISHED = ".finished"
@@ -61,6 +62,7 @@ class LoadLog:
     @contextmanager
     def loading(self, load_id: str) -> Iterator[None]:
         """Mark a load as started, and as finished if the block ends without an error."""
+        require_part_name(load_id)
         self.require_finished(resuming=load_id)
         files.touch(self.spark, f"{self._folder}/{load_id}{_STARTED}")
         yield

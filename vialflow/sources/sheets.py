@@ -35,8 +35,7 @@ def read_text_sheets(spark: SparkSession, path: str) -> Sheets:
         .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
         .select(sheet_id, "value", F.monotonically_increasing_id().alias("position"))
         .groupBy("sheet_id")
-        .agg(F.min_by("value", "position").alias("line")),
-        "headers",
+        .agg(F.min_by("value", "position").alias("line"))
     )
     commas = first_lines.agg(F.max(F.regexp_count("line", F.lit(",")))).first()[0]
     columns = [f"cell_{position}" for position in range((commas or 0) + 1)]

@@ -1,14 +1,12 @@
 """Parquet tables that can be replaced, appended to or upserted, and written again after a stop."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from vialflow.runtime import literal_rows
-from vialflow.schema import Table
+from vialflow.schema import Table, to_ddl
 from vialflow.sources import files
 
 _PART_PREFIX = "part="
@@ -21,6 +19,12 @@ def table_path(location: str, name: str) -> str:
     return f"{str(location).rstrip('/')}/{name}.parquet"
 
 
+def require_part_name(name: str) -> None:
+    """Raise unless the name of a load or delivery is safe to use as that of a folder."""
+    if not name.replace("-", "").replace("_", "").isalnum():
+        raise ValueError(f"a part name holds only letters, digits, '-' and '_': {name!r}")
+
+
 def replace_table(
     rows: DataFrame, location: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -42,17 +46,16 @@ class AppendTable:
 
     spark: SparkSession
     path: str
-    schema: str
+    columns: Mapping[str, str]
 
     def declare(self) -> None:
         """Create the table, typed and empty, unless it exists."""
         if not self.parts():
-            self.append(literal_rows(self.spark, [], self.schema), "declared")
+            self.append(self._no_rows(), "declared")
 
     def append(self, rows: DataFrame, part: str) -> None:
         """Store rows as one part, matching columns by name."""
-        fields = StructType.fromDDL(self.schema)
-        typed = rows.select([F.col(f.name).cast(f.dataType) for f in fields])
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.columns.items()))
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(part))
 
@@ -70,22 +73,25 @@ class AppendTable:
         """The rows of the given parts, or of the whole table."""
         folders = [self._folder(part) for part in (self.parts() if parts is None else parts)]
         if not folders:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return self._no_rows()
+        return self.spark.read.schema(to_ddl(self.columns)).parquet(*folders)
 
     def read_without(self, part: str) -> DataFrame:
         """The rows that a part has to be tested against: those of all other parts."""
         return self.read(other for other in self.parts() if other != part)
 
+    def _no_rows(self) -> DataFrame:
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
     def _folder(self, part: str) -> str:
-        if not part.replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"a part name holds only letters, digits, '-' and '_': {part!r}")
+        require_part_name(part)
         return f"{self.path}/{_PART_PREFIX}{part}"
 
 
 def stored_table(spark: SparkSession, location: str, table: Table) -> AppendTable:
     """One of the declared tables at a location."""
-    return AppendTable(spark, table_path(location, table.name), table.stored_schema)
+    return AppendTable(spark, table_path(location, table.name), table.columns)
 
 
 @dataclass(frozen=True)
@@ -99,7 +105,7 @@ class UpsertTable:
 
     spark: SparkSession
     path: str
-    schema: str
+    columns: Mapping[str, str]
     key: Sequence[str]
     snapshot_every: int = 16
 
@@ -114,7 +120,9 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self._versions.read(self._live_parts())).drop(_VERSION)
+        parts = self._live_parts()
+        rows = self._versions.read(parts)
+        return (self._latest(rows) if len(parts) > 1 else rows).drop(_VERSION)
 
     def next_version(self) -> int:
         """The number after that of the last committed version."""
@@ -122,7 +130,7 @@ class UpsertTable:
 
     @property
     def _versions(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, f"{self.schema}, {_VERSION} bigint")
+        return AppendTable(self.spark, self.path, {**self.columns, _VERSION: "bigint"})
 
     def _live_parts(self, before: float = float("inf")) -> list[str]:
         parts = [part for part in self._versions.parts() if _version_of(part) < before]

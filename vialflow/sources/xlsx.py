@@ -6,6 +6,8 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import product
+from string import ascii_uppercase, digits
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
 # The ids of the file format's built-in number formats that show a date or a time.
@@ -13,6 +15,14 @@ _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
+# Columns are named A to Z, then AA to ZZ, then from AAA on.
+_COLUMN_POSITIONS = {
+    "".join(letters): position
+    for position, letters in enumerate(
+        letters for length in (1, 2, 3) for letters in product(ascii_uppercase, repeat=length)
+    )
+}
+
 
 class Workbook:
     """One workbook, whose sheets are streamed row by row."""
@@ -65,7 +75,7 @@ class Workbook:
         cells: list[str | None] = []
         for cell in row.findall(self._namespace + "c"):
             if address := cell.get("r"):
-                cells += [None] * (_columns_before(address) - len(cells))
+                cells += [None] * (_COLUMN_POSITIONS[address.rstrip(digits)] - len(cells))
             cells.append(self._value(cell))
         return cells
 
@@ -115,11 +125,3 @@ class Workbook:
 
 def _member(link: Element) -> str:
     return posixpath.normpath(posixpath.join("/xl", link.get("Target"))).lstrip("/")
-
-
-def _columns_before(address: str) -> int:
-    """The position, from 0, of the column in a cell address such as ``AB12``."""
-    position = 0
-    for letter in address.rstrip("0123456789"):
-        position = position * 26 + ord(letter) - ord("A") + 1
-    return position - 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.values import all_present
 from vialflow.operators import facts
-from vialflow.operators.supply.demand import utilisation_of
+from vialflow.operators.supply.demand import session_utilisation
 from vialflow.schema import DOSES
 from vialflow.sources.tables import Source
 from vialflow.streaming.jobs import Pace, append_streams, open_streams, upsert_stream
@@ -40,15 +40,8 @@ def stream_session_utilisation(
 
     Returns the stored ``held_on, station, attendees, amount, utilisation``.
     """
-    tables = open_streams(spark, source, pace, DOSES)
-    return upsert_stream(
-        facts.attendance(tables),
-        "live_session_utilisation",
-        facts.SESSION,
-        output,
-        pace,
-        finish=lambda changed: utilisation_of(facts.with_batch(changed, tables)),
-    )
+    sessions = session_utilisation(spark, open_streams(spark, source, pace, DOSES))
+    return upsert_stream(sessions, "live_session_utilisation", facts.SESSION, output, pace)
 
 
 def stream_dose_status(

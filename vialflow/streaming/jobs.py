@@ -1,7 +1,7 @@
 """What the streaming jobs share: sources, sinks, checkpoints and pace."""
 
 from collections import ChainMap
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -63,25 +63,17 @@ def append_streams(
 
 
 def upsert_stream(
-    aggregates: DataFrame,
-    name: str,
-    key: Sequence[str],
-    output: str | None,
-    pace: Pace,
-    finish: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+    aggregates: DataFrame, name: str, key: Sequence[str], output: str | None, pace: Pace
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into a table, and return that table.
 
-    ``finish`` turns changed aggregates into the table's rows. A micro-batch is stored as the
-    version of its number, so one that is replayed after a stop takes its own place.
+    A micro-batch is stored as the version of its number, so one that is replayed after a stop
+    takes its own place.
     """
     spark = aggregates.sparkSession
     output = output or scratch_folder(spark, "stream")
-    schema = ", ".join(f"{column} {kind}" for column, kind in finish(aggregates).dtypes)
-    table = UpsertTable(spark, table_path(output, name), schema, key)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(
-        lambda changes, batch_number: table.upsert(finish(changes), batch_number)
-    )
+    table = UpsertTable(spark, table_path(output, name), dict(aggregates.dtypes), key)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
     _run(spark, {name: writer}, output, pace)
     return table.read()
 
@@ -114,6 +106,8 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the state's rows for the progress report would cost a read for every write.
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
     }
     if runs_in_one_process(spark):
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
