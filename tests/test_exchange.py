@@ -5,12 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from tests.programmes import day, tidy_programme
-from tests.support import assert_rows
+from tests.support import assert_matches_definition, assert_rows
+from vialflow.operators.safety.frequency import symptom_frequency
 from vialflow.plans.ad_hoc import query_tables
 from vialflow.plans.exchange import database_export, database_import
 from vialflow.runtime import literal_rows
 from vialflow.schema import TABLES
 from vialflow.sources.database import Database
+from vialflow.sources.tables import database_tables
 
 TIDY_DOSES = [row[:3] for row in tidy_programme()["doses"]]
 
@@ -48,6 +50,15 @@ def test_a_divided_fetch_neither_loses_nor_doubles_rows(spark, database, dates):
     assert_rows(fetched, rows * 2)
 
 
+def test_a_database_with_the_workbook_names_can_be_a_source(spark, tidy, tidy_data, database):
+    for table in TABLES.values():
+        rows = query_tables(spark, tidy, f"SELECT * FROM {table.sheet}", sheet_names=True)
+        assert set(table.headers) <= set(rows.columns)
+        database.replace(rows.drop("received_at"), table.sheet)
+    result = symptom_frequency(spark, database_tables(spark, database, sheet_names=True))
+    assert_matches_definition(result, symptom_frequency, tidy_data)
+
+
 def test_connection_details_stay_out_of_messages():
     # The address and password are made up for the test.
     assert "made-up" not in repr(Database("jdbc:example://made-up", {"password": "made-up"}))

@@ -130,3 +130,9 @@ def test_the_strict_load_resumes_and_then_tests_keys_against_stored_rows(
     report = load_all_or_nothing(spark, as_frames(spark, more), target).where("rows_read > 0")
     assert sorted(rows_of(report)) == [("diagnoses", 2, 2, 0, 0), ("sessions", 1, 0, 0, 1)]
     assert stored_sizes(spark, target) == TIDY_SIZES | {"sessions": 8}
+
+
+def test_a_folder_of_raw_tables_is_refused_as_a_target(spark, tidy_data):
+    with pytest.raises(ValueError, match="raw tables"):
+        load_with_quarantine(spark, tidy_data, target=tidy_data)
+    assert stored_sizes(spark, tidy_data) == TIDY_SIZES

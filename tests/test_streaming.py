@@ -5,11 +5,19 @@ import random
 import pytest
 
 from tests.programmes import messy_programme
-from tests.support import add_raw_file, assert_matches_definition, assert_rows, stopping, write_raw
+from tests.support import (
+    add_raw_file,
+    assert_matches_definition,
+    assert_rows,
+    plan_of,
+    stopping,
+    write_raw,
+)
 from vialflow.catalogue import SUBJECTS
 from vialflow.sources.store import UpsertTable
 from vialflow.streaming.doses import stream_dose_intake, stream_session_utilisation
 from vialflow.streaming.jobs import Pace
+from vialflow.streaming.repeats import thin_repeats
 
 LOGS = ("doses", "diagnoses", "transports")
 FILE_BY_FILE = Pace(max_bytes=1)
@@ -65,3 +73,11 @@ def test_a_job_leaves_the_session_settings_as_they_were(spark, tidy_data):
     before = spark.conf.getAll
     stream_dose_intake(spark, tidy_data)
     assert spark.conf.getAll == before
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    rows = spark.range(0, 90_000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id) AS code")
+    thinned = thin_repeats(rows)
+    assert "Exchange" not in plan_of(thinned)
+    assert thinned.where("code > 0").count() == 60_000
+    assert 1 <= thinned.where("code = 0").count() <= 9

@@ -15,19 +15,24 @@ from vialflow.runtime import build_session
 from vialflow.sources.database import Database
 
 
-def _database_from_file(path: str) -> Database:
+def iso_date(text: str) -> date:
+    """A date such as ``2021-05-10``. Error messages quote this function's name."""
+    return date.fromisoformat(text)
+
+
+def database_file(path: str) -> Database:
     """Connection details come from a file, which keeps passwords out of the process list."""
     return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
 
 
-_DATABASE = {"type": _database_from_file, "help": "a JSON file with url, options and connections"}
+_DATABASE = {"type": database_file, "help": "a JSON file with url, options and connections"}
 
 # How a parameter of each type is read. Any other is taken as text.
 _READERS = {
     int: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
-    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date: {"type": iso_date, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
     Mapping[str, object] | None: {"type": json.loads, "metavar": "JSON"},
     Database: _DATABASE,

@@ -46,13 +46,7 @@ def second_dose_curve_corrected(spark: SparkSession, source: Source) -> DataFram
     Returns ``held_on, date_label, total``.
     """
     tables = open_tables(spark, source)
-    completions = (
-        first_two_doses(tables)
-        .where(all_present(["type1", "type2"]))
-        .join(tables["patients"].select("patient_id"), "patient_id")
-        .withColumnRenamed("date2", "held_on")
-    )
-    return _curve(completions, rise=F.count("*"))
+    return curve_of_pairs(first_two_doses(tables).join(tables["patients"], "patient_id"))
 
 
 def uptake_timeline(spark: SparkSession, source: Source) -> DataFrame:
@@ -135,6 +129,12 @@ def estimate_reach(summaries: DataFrame) -> DataFrame:
     )
 
 
+def curve_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Count the dose pairs with two known products cumulatively by their later date."""
+    complete = pairs.where(all_present(["type1", "type2"]))
+    return _curve(complete.withColumnRenamed("date2", "held_on"), rise=F.count("*"))
+
+
 def align_curves(first: DataFrame, second: DataFrame) -> DataFrame:
     """Derive ``uptake_timeline`` from the two curves, which have one row per date."""
     first = first.select("held_on", F.col("total").alias("first"), F.lit(0).alias("second"))

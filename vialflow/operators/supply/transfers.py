@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vialflow import defaults
 from vialflow.operators import facts
-from vialflow.operators.joins import lookup
+from vialflow.operators.joins import lookup, semi_join
 from vialflow.operators.sequences import running_total, with_preceding_total
 from vialflow.operators.supply.outlook import SHELF, recent_use, usable_stock
 from vialflow.runtime import stage
@@ -38,26 +38,14 @@ def stock_transfer_plan(
     Returns ``batch_id, type_id, from_station, to_station, doses, expires_on, shortfall,
     same_region``; ``shortfall`` is what the receiving station lacked before the plan.
     """
-    tables = open_tables(spark, source)
-    stock = stage(usable_stock(tables, as_of))
-    expected = F.ceil(F.col("recent_doses") * horizon_days / history_days).alias("demand")
-    demand = stage(recent_use(tables, as_of, history_days).select(*SHELF, expected))
-    suppliers = stage(_usual_suppliers(tables, as_of))
-    # A hub gives to the stations that it serves, but takes from its own supplier's region.
-    hubs = suppliers.select(F.col("supplier").alias("station"), F.col("supplier").alias("hub"))
-    spare = _spare_batches(stock, demand, as_of + timedelta(days=horizon_days))
-    spare = lookup(lookup(spare, suppliers, "station", "left"), hubs.distinct(), "station", "left")
-    spare = stage(spare.withColumn("region", F.coalesce("hub", "supplier")))
-    needs = lookup(_shortfalls(stock, demand), suppliers, "station", "left")
-    needs = stage(needs.withColumnRenamed("supplier", "region"))
-
+    spare, needs = _imbalances(open_tables(spark, source), as_of, horizon_days, history_days)
     plan = stage(_match(spare, needs, ["type_id", "region"]))
     while True:
         unmoved = spare.join(plan, "batch_id", "left_anti")
-        more = stage(_match(unmoved, _still_short(needs, plan), ["type_id"]))
-        if more.isEmpty():
+        unmet = stage(semi_join(_still_short(needs, plan), unmoved, "type_id"))
+        if unmet.isEmpty():
             break
-        plan = plan.unionByName(more)
+        plan = plan.unionByName(stage(_match(unmoved, unmet, ["type_id"])))
 
     return lookup(plan, needs, SHELF).select(
         "batch_id",
@@ -71,6 +59,25 @@ def stock_transfer_plan(
     )
 
 
+def _imbalances(
+    tables: Tables, as_of: date, horizon_days: int, history_days: int
+) -> tuple[DataFrame, DataFrame]:
+    """The spare batches and the shelves with a ``shortfall``, each with its ``region``."""
+    stock = stage(usable_stock(tables, as_of))
+    expected = F.ceil(F.col("recent_doses") * horizon_days / history_days).alias("demand")
+    demand = stage(recent_use(tables, as_of, history_days).select(*SHELF, expected))
+    suppliers = stage(_usual_suppliers(tables, as_of))
+    # A hub gives to the stations that it serves, but takes from its own supplier's region.
+    hubs = suppliers.select(F.col("supplier").alias("station"), F.col("supplier").alias("hub"))
+    spare = _spare_batches(stock, demand, as_of + timedelta(days=horizon_days))
+    spare = lookup(lookup(spare, suppliers, "station", "left"), hubs.distinct(), "station", "left")
+    spare = stage(spare.withColumn("region", F.coalesce("hub", "supplier")))
+    needs = _still_short(demand.withColumn("shortfall", F.col("demand")), stock)
+    needs = lookup(needs, suppliers, "station", "left")
+    needs = stage(needs.withColumnRenamed("supplier", "region"))
+    return spare, needs
+
+
 def _usual_suppliers(tables: Tables, as_of: date) -> DataFrame:
     """Each station's ``supplier``: the station from which it has received most often."""
     return (
@@ -97,10 +104,6 @@ def _spare_batches(stock: DataFrame, demand: DataFrame, horizon_end: date) -> Da
     return lookup(arrived, spare_dates, [*SHELF, "expires_on"], "left_semi")
 
 
-def _shortfalls(stock: DataFrame, demand: DataFrame) -> DataFrame:
-    return _still_short(demand.withColumn("shortfall", F.col("demand")), stock)
-
-
 def _still_short(needs: DataFrame, batches: DataFrame) -> DataFrame:
     """The needs that remain once the given batches are on their stations' shelves."""
     supply = batches.groupBy(SHELF).agg(F.sum("doses_left").alias("supply"))

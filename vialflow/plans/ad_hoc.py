@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from vialflow import defaults
-from vialflow.sources.tables import Source, open_tables, register_views
+from vialflow.operators import facts
+from vialflow.schema import TABLES
+from vialflow.sources.tables import Source, open_tables
 
 DOSES_BY_COUNTRY_AND_MONTH = """
     WITH dose AS (
@@ -35,13 +37,22 @@ def query_tables(
     source: Source,
     statement: str,
     parameters: Mapping[str, object] | None = None,
+    sheet_names: bool = False,
 ) -> DataFrame:
     """Run a Spark SQL statement with every table offered as a temporary view of its name.
 
     Markers such as ``:type`` are bound to the values in ``parameters``, which are never read as
-    SQL.
+    SQL. With ``sheet_names``, tables and columns go by their workbook titles and headers instead,
+    and typed dates are parsed, so statements written for such a database keep working.
     """
-    register_views(open_tables(spark, source))
+    for name, rows in open_tables(spark, source).items():
+        if sheet_names:
+            table = TABLES[name]
+            headers = {column: header for header, column in table.headers.items()}
+            as_sheet = facts.with_parsed_dates(rows, table).withColumnsRenamed(headers)
+            as_sheet.createOrReplaceTempView(table.sheet)
+        else:
+            rows.createOrReplaceTempView(name)
     return spark.sql(statement, args=dict(parameters or {}))
 
 

@@ -82,10 +82,10 @@ def monthly_deliveries(log: DataFrame) -> list[Delivery]:
     month's size and last stamp: a month that has grown since it was applied is applied again.
     """
     by_month = stage(log.withColumn("month", month_start(RECEIVED_AT)), partition_by=["month"])
-    name = F.concat_ws("-", F.date_format(F.max(RECEIVED_AT), "yyyy-MM-dd-HHmmss"), F.count("*"))
+    label = F.concat_ws("-", F.date_format(F.max(RECEIVED_AT), "yyyy-MM-dd-HHmmss"), F.count("*"))
     return [
         Delivery(name, month, by_month.where(F.col("month") == month).drop("month"))
-        for month, name in sorted(by_month.groupBy("month").agg(name).collect())
+        for month, name in sorted(by_month.groupBy("month").agg(label).collect())
     ]
 
 
@@ -110,10 +110,15 @@ def append_doses(delivery: Delivery, target: Target) -> None:
         sum_where(F.col("copies") - 1, new).alias("rows_repeated"),
         F.count_if(new).alias("rows_appended"),
     ).withColumn("table_rows", stored.agg(F.count("*")).scalar() + F.col("rows_appended"))
+    parts = [
+        (doses, keys.where(new)),
+        (quarantine, _incomplete(delivery, DOSES)),
+        (receipts, receipt),
+    ]
     writes = {
-        "doses": partial(doses.append, keys.where(new), delivery.name),
-        "quarantine": partial(quarantine.append, _incomplete(delivery, DOSES), delivery.name),
-        "receipt": partial(receipts.append, receipt, delivery.name),
+        table.path: partial(table.append, rows, delivery.name)
+        for table, rows in parts
+        if not table.has(delivery.name)
     }
     run_together(target.spark, writes)
 

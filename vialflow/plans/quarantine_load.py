@@ -50,15 +50,13 @@ def _load_table(
     raw: DataFrame, table: Table, target: Target, load_id: str, *parents: DataFrame
 ) -> DataFrame:
     """Load one table, given the stored rows of its parents, and return its own stored rows."""
-    stored = target.table(table)
-    judged = _judge(raw, table, dict(zip(table.foreign_keys.values(), parents)))
-
-    valid = judged.where(F.col("reason").isNull())
-    new = _least_per_key(valid, table).join(stored.read_without(load_id), list(table.key), "anti")
-    stored.append(new, load_id)
-
-    rejected = _not_loaded(judged, stored.read([load_id]), table)
-    target.quarantine(table).append(rejected, load_id)
+    stored, quarantine = target.table(table), target.quarantine(table)
+    # The quarantine is written last, so a resumed load skips the tables that have theirs.
+    if not quarantine.has(load_id):
+        judged = _judge(raw, table, dict(zip(table.foreign_keys.values(), parents)))
+        valid = _least_per_key(judged.where(F.col("reason").isNull()), table)
+        stored.append(valid.join(stored.read_without(load_id), list(table.key), "anti"), load_id)
+        quarantine.append(_not_loaded(judged, stored.read([load_id]), table), load_id)
     return stored.read()
 
 

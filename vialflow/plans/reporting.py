@@ -141,7 +141,9 @@ def _analysis_steps(
         "dose_pairs": _Step(lambda: with_row_index(courses.all_dose_pairs(tables))),
         "top_symptoms_by_gender": _Step(reports.most_reported, ["patient_symptoms"]),
         "patient_age_groups": query(age_bands.patient_age_groups, ask.as_of),
-        "patient_dose_status": query(age_bands.patient_dose_status, ask.as_of),
+        "patient_dose_status": _Step(
+            age_bands.status_of_pairs, ["dose_pairs", "patient_age_groups"]
+        ),
         "coverage_by_age": _Step(
             lambda rows: age_bands.one_column_per_band(percentages(rows)), ["patient_dose_status"]
         ),
@@ -155,7 +157,7 @@ def _analysis_steps(
         "session_utilisation": query(demand.session_utilisation),
         "demand_estimate": _Step(demand.reserve_share, ["session_utilisation"]),
         "first_dose_curve": query(uptake.first_dose_curve),
-        "second_dose_curve": query(uptake.second_dose_curve),
+        "second_dose_curve": _Step(uptake.curve_of_pairs, ["dose_pairs"]),
         "contact_trace": query(
             tracing.contact_trace, ask.traced_worker, ask.trace_start, ask.trace_end
         ),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vialflow.runtime import run_together, scratch_folder
 from vialflow.schema import TABLES, Table
+from vialflow.sources import files
 from vialflow.sources.load_log import LoadLog
 from vialflow.sources.store import AppendTable, stored_table, table_path
 from vialflow.sources.tables import TableFolder, Tables
@@ -45,7 +46,11 @@ class Target:
 
     def create_tables(self, *only: Table) -> None:
         """Declare the given typed tables, or all twelve, leaving those that exist as they are."""
-        self.log.create()
+        if not self.log.exists():
+            present = files.list_names(self.spark, self.location)
+            if any(f"{name}.parquet" in present for name in TABLES):
+                raise ValueError(f"{self.location} holds raw tables and cannot be loaded into")
+            self.log.create()
         tables = only or TABLES.values()
         run_together(self.spark, {table.name: self.table(table).declare for table in tables})
 

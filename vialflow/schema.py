@@ -27,6 +27,7 @@ class Table:
         must_exceed: for a column, the value that it has to be greater than.
         short_text: length limits below the default.
         typed_dates: date columns that arrive as text typed by hand.
+        sort_by: the order within stored files, so that a range of dates skips the other pages.
         stamped: whether raw rows carry the intake time ``received_at``.
     """
 
@@ -39,6 +40,7 @@ class Table:
     must_exceed: Mapping[str, int | date] = field(default_factory=dict)
     short_text: Mapping[str, int] = field(default_factory=dict)
     typed_dates: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     stamped: bool = False
 
     @property
@@ -186,6 +188,7 @@ SESSIONS = Table(
     sheet="Vaccinations",
     headers={"date": "held_on", "location": "station", "batchID": "batch_id"},
     foreign_keys={"batch_id": "batches"},
+    sort_by=("held_on",),
 )
 
 TRANSPORTS = Table(
@@ -206,6 +209,7 @@ TRANSPORTS = Table(
         "dateArr": "arrived_on",
         "dateDep": "departed_on",
     },
+    sort_by=("departed_on",),
     stamped=True,
 )
 
@@ -215,6 +219,7 @@ DOSES = Table(
     key=("held_on", "station", "patient_id"),
     sheet="VaccinePatients",
     headers={"date": "held_on", "location": "station", "patientSsNo": "patient_id"},
+    sort_by=("held_on",),
     stamped=True,
 )
 
@@ -225,6 +230,7 @@ DIAGNOSES = Table(
     sheet="Diagnosis",
     headers={"patient": "patient_id", "date": "diagnosed_on"},
     typed_dates=("diagnosed_on",),
+    sort_by=("diagnosed_on",),
     stamped=True,
 )
 

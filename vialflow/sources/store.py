@@ -47,6 +47,7 @@ class AppendTable:
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
+    sort_by: Sequence[str] = ()
 
     def declare(self) -> None:
         """Create the table, typed and empty, unless it exists."""
@@ -56,6 +57,8 @@ class AppendTable:
     def append(self, rows: DataFrame, part: str) -> None:
         """Store rows as one part, matching columns by name."""
         typed = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self.columns.items()))
+        if self.sort_by:
+            typed = typed.sortWithinPartitions(*self.sort_by)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(part))
 
@@ -91,7 +94,7 @@ class AppendTable:
 
 def stored_table(spark: SparkSession, location: str, table: Table) -> AppendTable:
     """One of the declared tables at a location."""
-    return AppendTable(spark, table_path(location, table.name), table.columns)
+    return AppendTable(spark, table_path(location, table.name), table.columns, table.sort_by)
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,11 @@
-"""Opening the twelve tables, from a folder or from DataFrames that the caller already has."""
+"""Opening the twelve tables, from a folder, a database or DataFrames that the caller has."""
 
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vialflow.schema import TABLES
+from vialflow.schema import TABLES, Table
+from vialflow.sources.database import Database
 from vialflow.sources.load_log import LoadLog
 from vialflow.sources.store import stored_table, table_path
 
@@ -50,7 +51,18 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Mapping) else TableFolder(spark, str(source))
 
 
-def register_views(tables: Tables) -> None:
-    """Offer every table to SQL as a temporary view under its own name."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+def database_tables(spark: SparkSession, database: Database, sheet_names: bool = False) -> Tables:
+    """The twelve tables of a relational database, as a source for any query or load.
+
+    Tables go by their names or, with ``sheet_names``, by their workbook titles. Columns may go by
+    their names or their headers. A table with a date is fetched over several connections.
+    """
+
+    def fetch(table: Table) -> DataFrame:
+        query = f"SELECT * FROM {table.sheet if sheet_names else table.name}"
+        types = database.fetch(spark, query).dtypes
+        split_by = next((header for header, kind in types if kind == "date"), None)
+        names = [table.columns_by_header.get(header.lower(), header) for header, _ in types]
+        return database.fetch(spark, query, split_by).toDF(*names)
+
+    return {name: fetch(table) for name, table in TABLES.items()}

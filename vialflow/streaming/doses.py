@@ -3,6 +3,8 @@
 Tables and checkpoints lie under ``output``. Running a job again on the same ``output`` resumes it.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from vialflow.operators.supply.demand import session_utilisation
 from vialflow.schema import DOSES
 from vialflow.sources.tables import Source
 from vialflow.streaming.jobs import Pace, append_streams, open_streams, upsert_stream
+from vialflow.streaming.repeats import thin_repeats
 
 
 def stream_dose_intake(
@@ -25,7 +28,7 @@ def stream_dose_intake(
     """
     tables = open_streams(spark, source, pace, DOSES)
     streams = {
-        "accepted_doses": facts.doses(tables),
+        "accepted_doses": thin_repeats(facts.dose_records(tables)).distinct(),
         "quarantined_doses": tables["doses"].where(~all_present(DOSES.key)),
     }
     return append_streams(streams, output, pace)["accepted_doses"]
@@ -40,7 +43,9 @@ def stream_session_utilisation(
 
     Returns the stored ``held_on, station, attendees, amount, utilisation``.
     """
-    sessions = session_utilisation(spark, open_streams(spark, source, pace, DOSES))
+    tables = open_streams(spark, source, pace, DOSES)
+    thinned = ChainMap({"doses": thin_repeats(facts.dose_records(tables))}, tables)
+    sessions = session_utilisation(spark, thinned)
     return upsert_stream(sessions, "live_session_utilisation", facts.SESSION, output, pace)
 
 

@@ -12,6 +12,7 @@ from vialflow.operators import facts
 from vialflow.schema import DIAGNOSES, DOSES
 from vialflow.sources.tables import Source
 from vialflow.streaming.jobs import Pace, append_streams, open_streams, upsert_stream
+from vialflow.streaming.repeats import thin_repeats
 
 
 def stream_weekly_symptoms(
@@ -26,7 +27,7 @@ def stream_weekly_symptoms(
     tables = open_streams(spark, source, pace, DIAGNOSES)
     key = ["week_start", "symptom"]
     weekly = (
-        facts.catalogued(facts.diagnosis_records(tables), tables)
+        thin_repeats(facts.catalogued(facts.diagnosis_records(tables), tables))
         .distinct()
         .groupBy(week_start("diagnosed_on").alias("week_start"), "symptom")
         .agg(F.count("*").alias("reports"))
@@ -50,7 +51,7 @@ def stream_critical_alerts(
     Returns the stored ``patient_id, held_on, station, symptom, diagnosed_on, days_after``.
     """
     tables = open_streams(spark, source, pace, DOSES, DIAGNOSES)
-    critical = facts.critical(facts.diagnosis_records(tables), tables).distinct()
+    critical = thin_repeats(facts.critical(facts.diagnosis_records(tables), tables)).distinct()
     # Each diagnosis names the days its dose could have been on. The join's state is then keyed
     # by patient and day, so a row is compared only with its matches.
     suspect_days = (
@@ -59,7 +60,8 @@ def stream_critical_alerts(
         .withColumn("held_on", F.date_sub("diagnosed_on", "days_after"))
     )
     alerts = (
-        facts.doses(tables)
+        thin_repeats(facts.dose_records(tables))
+        .distinct()
         .join(suspect_days, ["patient_id", "held_on"])
         .select("patient_id", "held_on", "station", "symptom", "diagnosed_on", "days_after")
     )
