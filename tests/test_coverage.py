@@ -3,13 +3,13 @@ from datetime import date, timedelta
 
 from tests.programmes import STAMP, day
 from tests.support import as_frames, assert_rows, rows_of, sql_rows
-from vialflow.operators.coverage import age_bands, courses, uptake
+from vialflow.operators.coverage import age_bands, completion, courses, uptake
 
 
 def test_matching_by_date_alone_differs_from_matching_by_session(spark, tidy):
     status = ["patient_id", "vaccination_status"]
-    courses.fully_vaccinated(spark, tidy, view="complete")
-    corrected = courses.fully_vaccinated_corrected(spark, tidy)
+    completion.fully_vaccinated(spark, tidy, view="complete")
+    corrected = completion.fully_vaccinated_corrected(spark, tidy)
     assert_rows(spark.table("complete").select(status), [("P1", 1), ("P2", 2), ("P5", 1)])
     assert_rows(corrected.select(status), [("P1", 2), ("P3", 3), ("P5", 1)])
 

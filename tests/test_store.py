@@ -56,3 +56,5 @@ def test_upserts_survive_replays_and_snapshots(spark, frame, tmp_path):
             table.upsert(frame(*changes), version)
     assert_rows(table.read(), [("a", 5), ("b", None), ("c", 1), ("d", 4)])
     assert all("4-full" in path for path in table.read().inputFiles())
+    with pytest.raises(ValueError, match="past version 0"):
+        table.upsert(frame(), 0)

@@ -1,7 +1,7 @@
 """Everything that can be run by name, by subject. Each function takes a session first."""
 
 from vialflow.models import attendance, clusters, dropout, risk_factors
-from vialflow.operators.coverage import age_bands, courses, uptake
+from vialflow.operators.coverage import age_bands, completion, courses, uptake
 from vialflow.operators.quality import checks, cleaning, duplicates, links, profiling, timeliness
 from vialflow.operators.safety import frequency, reactions, reports
 from vialflow.operators.supply import custody, demand, outlook, routes, stock, transfers
@@ -84,14 +84,14 @@ SUBJECTS = {
         transfers.stock_transfer_plan,
     ),
     "Coverage": (
-        courses.fully_vaccinated,
-        courses.fully_vaccinated_corrected,
+        completion.fully_vaccinated,
+        completion.fully_vaccinated_corrected,
+        completion.overdue_next_doses,
         courses.dose_pairs,
         courses.dose_pairs_corrected,
         courses.dose_facts,
         courses.dose_intervals,
         courses.dosing_errors,
-        courses.overdue_next_doses,
         age_bands.patient_age_groups,
         age_bands.patient_dose_status,
         age_bands.patient_dose_status_corrected,

@@ -2,7 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from vialflow.operators.joins import lookup
 from vialflow.runtime import stage
 from vialflow.sources.tables import Source, Tables, open_tables
 
-_CATEGORY_SLOTS = 128
+_TERMS = ["age", "age_unknown", "type_id"]
 _OLDEST_CREDIBLE_AGE = 110
+# Just enough shrinkage to keep the fit defined for a product with few patients.
 _RIDGE = 1e-4
 
 
@@ -27,23 +29,26 @@ def second_dose_dropout(
 ) -> DataFrame:
     """Score the risk that a patient misses a required second dose, so reminders can be aimed.
 
-    A logistic regression on age, gender and first product learns from the courses begun before
+    A logistic regression on age and first product learns from the courses begun before
     ``train_before`` and scores those begun from then until ``started_before``. With nothing to
     learn from, every risk is one half.
 
     Returns ``patient_id, dropped_out, risk``; ``dropped_out`` is what really happened.
     """
     courses = stage(_courses(open_tables(spark, source), started_before, return_within_days))
-    examples = _with_features(courses).withColumn("label", F.col("dropped_out").cast("double"))
-    past = examples.where(F.col("date1") < train_before)
-    coming = examples.where(F.col("date1") >= train_before)
+    coming = courses.where(F.col("date1") >= train_before)
+    # Equal patients are fitted once with a weight, so the iterations run over a small table.
+    past = stage(
+        courses.where(F.col("date1") < train_before).groupBy(*_TERMS, "dropped_out").count()
+    )
     if past.isEmpty():
         scored = coming.withColumn("risk", F.lit(0.5))
     else:
+        terms = RFormula(formula=f"dropped_out ~ {' + '.join(_TERMS)}", handleInvalid="keep")
         learner = GeneralizedLinearRegression(
-            family="binomial", regParam=_RIDGE, tol=1e-3, predictionCol="risk"
+            family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-3, predictionCol="risk"
         )
-        scored = learner.fit(past).transform(coming)
+        scored = Pipeline(stages=[terms, learner]).fit(past).transform(coming)
     return scored.select("patient_id", "dropped_out", "risk")
 
 
@@ -56,26 +61,14 @@ def _courses(tables: Tables, started_before: date, return_within_days: int) -> D
         .withColumnRenamed("type1", "type_id")
     )
     returned = F.datediff("date2", "date1") <= return_within_days
+    # Missing, future and placeholder birthdays say nothing about age and share one term.
+    age = F.floor(F.months_between("date1", "born_on") / 12)
+    credible = age.between(0, _OLDEST_CREDIBLE_AGE).eqNullSafe(True)
     return lookup(started, multi_dose.select("type_id"), "type_id").select(
         "patient_id",
         "date1",
         "type_id",
-        "gender",
-        (F.datediff("date1", "born_on") / 365.25).alias("age"),
+        F.when(credible, age).otherwise(0.0).alias("age"),
+        (~credible).cast("double").alias("age_unknown"),
         (~returned.eqNullSafe(True)).alias("dropped_out"),
     )
-
-
-def _with_features(courses: DataFrame) -> DataFrame:
-    # Missing, future and placeholder birthdays say nothing about age and share one term.
-    credible = F.col("age").between(0, _OLDEST_CREDIBLE_AGE).eqNullSafe(True)
-    ages = courses.withColumns(
-        {"decades": F.when(credible, F.col("age") / 10).otherwise(0.0), "age_unknown": ~credible}
-    )
-    hasher = FeatureHasher(
-        inputCols=["type_id", "gender"], outputCol="categories", numFeatures=_CATEGORY_SLOTS
-    )
-    assembler = VectorAssembler(
-        inputCols=["decades", "age_unknown", "categories"], outputCol="features"
-    )
-    return assembler.transform(hasher.transform(ages))

@@ -9,7 +9,6 @@ from vialflow.functions.values import all_present
 from vialflow.operators import facts
 from vialflow.operators.coverage.courses import first_two_doses, pair_counts
 from vialflow.operators.sequences import running_total
-from vialflow.runtime import scratch_folder
 from vialflow.sources.store import replace_table
 from vialflow.sources.tables import Source, open_tables
 
@@ -100,7 +99,6 @@ def approx_patients_reached(
         .groupBy("station", F.date_format("held_on", "yyyy-MM").alias("month"))
         .agg(F.count("*").alias("dose_count"), distinct_sketch("patient_id").alias("people"))
     )
-    output = output or scratch_folder(spark, "results")
     return estimate_reach(replace_table(summaries, output, "reach_summaries"))
 
 

@@ -19,9 +19,11 @@ CRITICAL = 1
 
 def with_parsed_dates(rows: DataFrame, table: Table) -> DataFrame:
     """Turn the table's hand-typed dates into dates, unless a load has already done so."""
-    types = dict(rows.dtypes)
-    as_text = [name for name in table.typed_dates if types[name] == "string"]
-    return rows.withColumns({name: parse_typed_date(name) for name in as_text})
+    for name in table.typed_dates:
+        if dict(rows.dtypes)[name] == "string":
+            # Exploding the single value keeps later filters from each repeating the parse.
+            rows = rows.withColumn(name, F.explode(F.array(parse_typed_date(name))))
+    return rows
 
 
 def complete_rows(rows: DataFrame, table: Table) -> DataFrame:

@@ -15,11 +15,11 @@ def lookup(
     of ``rows`` over many tasks. It can only split them if both sides come straight from the
     join's own shuffle and no later step relies on that shuffle, which is not so next to an
     aggregation on the same key. Joining on the key's hash as well gives the join a shuffle of
-    its own.
+    its own, and a number to sort by first.
     """
     keys = _as_list(on)
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, register))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def semi_join(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:

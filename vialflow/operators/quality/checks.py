@@ -9,7 +9,6 @@ from vialflow.operators.joins import anti_join
 from vialflow.operators.quality import rules
 from vialflow.operators.quality.profiling import for_every_column
 from vialflow.operators.stacking import count_rows, union_all
-from vialflow.runtime import scratch_folder
 from vialflow.schema import TABLES, Table
 from vialflow.sources.store import replace_table
 from vialflow.sources.tables import Source, open_tables
@@ -105,9 +104,7 @@ def check_text_lengths(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _store_violations(frames: list[DataFrame], output: str | None, name: str) -> DataFrame:
-    rows = union_all(frames)
-    output = output or scratch_folder(rows.sparkSession, "checks")
-    return replace_table(rows, output, name, partition_by=["table_name"])
+    return replace_table(union_all(frames), output, name, partition_by=["table_name"])
 
 
 def _row_id(table: Table) -> Column:

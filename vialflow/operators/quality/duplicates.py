@@ -21,7 +21,7 @@ def duplicate_patients(spark: SparkSession, source: Source) -> DataFrame:
 
     Returns ``patient_id, other_id, born_on, edits``, with the lesser code first.
     """
-    people = (
+    people = stage(
         open_tables(spark, source)["patients"]
         .where(F.col("born_on").isNotNull() & (F.trim("name") != ""))
         .select("patient_id", "born_on", comparable_name("name").alias("name"))
@@ -37,6 +37,7 @@ def duplicate_patients(spark: SparkSession, source: Source) -> DataFrame:
     in_order = (F.col("spelling") < F.col("other_spelling")) | (
         F.col("patient_id") < F.col("other_patient_id")
     )
+    # A broadcast would undo the slices, which share out the pairs of a large group of copies.
     # Spellings are linked by their hashes; comparing the values themselves rules out collisions.
     return (
         left.join(right.hint("merge"), ["spelling", "other_spelling", "slice"])
@@ -79,7 +80,7 @@ def _linked_spellings(people: DataFrame) -> DataFrame:
     )
     smaller_group = F.max(F.least("holders", "partner_holders"))
     return (
-        shared.join(partners.hint("merge"), ["rest", "cut"])
+        shared.join(partners, ["rest", "cut"])
         .groupBy(
             F.least("spelling", "partner").alias("spelling"),
             F.greatest("spelling", "partner").alias("other_spelling"),

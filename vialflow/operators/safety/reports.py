@@ -12,7 +12,7 @@ from vialflow import defaults
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
 from vialflow.operators.sequences import with_row_index
-from vialflow.runtime import scratch_folder, stage
+from vialflow.runtime import stage
 from vialflow.sources.store import replace_table
 from vialflow.sources.tables import Source, Tables, open_tables
 
@@ -25,7 +25,7 @@ def patient_symptoms(spark: SparkSession, source: Source, output: str | None = N
     Returns the saved ``row_index, patient_id, gender, born_on, symptom, diagnosed_on``.
     """
     rows = with_row_index(diagnoses_with_patient(open_tables(spark, source)))
-    return replace_table(rows, output or scratch_folder(spark, "results"), "patient_symptoms")
+    return replace_table(rows, output, "patient_symptoms")
 
 
 def top_symptoms_by_gender(

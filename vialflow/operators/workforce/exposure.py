@@ -93,7 +93,8 @@ def _met_by_inclusion_exclusion(presence: DataFrame) -> DataFrame:
         .withColumn("mask", F.explode(masks))
         .select(*_PERSON, chosen.alias("combination"))
     )
-    crowds = combinations.groupBy("combination").agg(*_head_counts())
+    # Spark's size estimate misses the many combinations per person, so it must not broadcast.
+    crowds = combinations.groupBy("combination").agg(*_head_counts()).hint("merge")
     sign = F.when(F.size("combination") % 2 == 1, 1).otherwise(-1)
     return (
         lookup(combinations.where("is_worker"), crowds, "combination")

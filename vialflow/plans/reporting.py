@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from vialflow import defaults
-from vialflow.operators.coverage import age_bands, courses, uptake
+from vialflow.operators.coverage import age_bands, completion, courses, uptake
 from vialflow.operators.safety import frequency, reactions, reports
 from vialflow.operators.sequences import with_row_index
 from vialflow.operators.stacking import count_rows
@@ -124,7 +124,7 @@ def _report_steps(spark: SparkSession, tables: Tables, ask: ReportParameters) ->
         "batches_in_place": query(custody.batches_in_place),
         "batches_misplaced": query(custody.batches_misplaced),
         "critical_case_doses": query(reactions.critical_case_doses, ask.critical_after),
-        "fully_vaccinated": query(courses.fully_vaccinated),
+        "fully_vaccinated": query(completion.fully_vaccinated),
         "stock_by_station_and_type": query(stock.stock_by_station_and_type),
         "stock_by_station": _Step(stock.sum_over_products, ["stock_by_station_and_type"]),
         "symptom_frequency": query(frequency.symptom_frequency),

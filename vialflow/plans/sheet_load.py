@@ -10,7 +10,7 @@ from vialflow.operators import facts
 from vialflow.operators.quality.cleaning import conform, misfits, sheet_layouts
 from vialflow.operators.quality.profiling import column_profile
 from vialflow.plans.target import Target, load_id_of_files
-from vialflow.runtime import run_together, scratch_folder, stage
+from vialflow.runtime import run_together, stage
 from vialflow.schema import TABLES, TABLES_BY_SHEET, Table
 from vialflow.sources.sheets import read_text_sheets
 from vialflow.sources.store import AppendTable, replace_table, table_path
@@ -55,8 +55,7 @@ def conform_text_sheet(
 
     Returns the table's columns and ``failed_casts``, the row's number of such values.
     """
-    table, output = TABLES[table_name], output or scratch_folder(spark, "results")
-    sheets = read_text_sheets(spark, path)
+    table, sheets = TABLES[table_name], read_text_sheets(spark, path)
     layouts = sheet_layouts(sheets.headers.withColumn("table_name", F.lit(table_name)))
     replace_table(misfits(sheets.rows, layouts), output, f"misfits_{table_name}")
     return replace_table(conform(sheets.rows, layouts, table), output, f"conformed_{table_name}")

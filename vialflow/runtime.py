@@ -18,22 +18,41 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column slows down building the wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job over twelve tables generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_QUERY_SETTINGS = {
+    # Where a register's partitions measure this small, the log need not be sorted to join it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The rows are narrow and compress well, so even small shuffles are worth sharing out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the settings that the jobs are tuned for."""
-    options = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("vialflow").config(map=options).getOrCreate()
+    """Start or join a session tuned for the jobs. They give the same results in any other."""
+    options = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("vialflow").config(map=options).getOrCreate()
+    supply_settings(spark, _QUERY_SETTINGS)
+    return spark
+
+
+def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Set those of the settings that the session leaves unset, and return their names.
+
+    A local session is also given one shuffle partition per core in place of Spark's 200.
+    """
+    preferred = dict(settings)
+    if runs_in_one_process(spark):
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in preferred if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, preferred[name])
+    return unset
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vialflow.runtime import scratch_folder
 from vialflow.schema import Table, to_ddl
 from vialflow.sources import files
 
@@ -26,10 +27,13 @@ def require_part_name(name: str) -> None:
 
 
 def replace_table(
-    rows: DataFrame, location: str, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame, location: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store the rows as the whole content of a table and return the stored table."""
-    path = table_path(location, name)
+    """Store the rows as the whole content of a table and return the stored table.
+
+    Without a location, the table goes to a new scratch folder.
+    """
+    path = table_path(location or scratch_folder(rows.sparkSession, "results"), name)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -113,7 +117,9 @@ class UpsertTable:
     snapshot_every: int = 16
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Insert or update rows, at most one per key. Repeating a version takes its place."""
+        """Insert or update rows, at most one per key. The last version may be repeated."""
+        if version < self.next_version() - 1:
+            raise ValueError(f"{self.path} is past version {version}; its checkpoint may be lost")
         earlier = self._live_parts(before=version)
         rows, part = changes.withColumn(_VERSION, F.lit(version)), f"{version:012d}"
         if len(earlier) >= self.snapshot_every:

@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every sheet of the workbooks in a folder and below it.
 
-    A task holds one workbook at a time, whose sheets the file format limits to 1,048,576 rows.
+    A task decodes one workbook, whose sheets the file format limits to 1,048,576 rows.
 
     Returns ``workbook, sheet, is_header, cells``, the last being an array of text.
     """
@@ -42,9 +42,8 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
     # Names that start with a tilde are the lock files of workbooks that someone has open.
     reader = spark.read.options(pathGlobFilter="[!~]*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    return (
-        reader.format("binaryFile")
-        .load(folder)
-        .select("path", "content")
-        .mapInArrow(decode, "workbook string, sheet string, is_header boolean, cells array<string>")
+    workbooks = reader.format("binaryFile").load(folder).select("path", "content")
+    # Decoding costs far more than moving the zipped bytes, of which Spark would give a task many.
+    return workbooks.repartitionByRange(max(workbooks.count(), 1), "path").mapInArrow(
+        decode, "workbook string, sheet string, is_header boolean, cells array<string>"
     )

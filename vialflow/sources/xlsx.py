@@ -6,6 +6,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import lru_cache
 from itertools import product
 from string import ascii_uppercase, digits
 from xml.etree.ElementTree import Element, fromstring, iterparse
@@ -38,6 +39,7 @@ class Workbook:
         self._date_styles = self._read_date_styles(by_kind.get("styles"))
         settings = self._index.find("{*}workbookPr")
         self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        self._number = lru_cache(maxsize=1 << 16)(self._format_number)
 
     def sheets(self) -> Iterator[tuple[str, Iterator[list[str | None]]]]:
         """Each sheet's title and its rows. Absent cells are None and blank rows are left out."""
@@ -90,10 +92,11 @@ class Workbook:
             return self._strings[int(value)]
         if kind == "d":
             return value.replace("T", " ")[:19].removesuffix(" 00:00:00")
-        if kind != "n":
-            return value
+        return self._number(value, cell.get("s", "0")) if kind == "n" else value
+
+    def _format_number(self, value: str, style: str) -> str:
         number = float(value)
-        if cell.get("s", "0") in self._date_styles:
+        if style in self._date_styles:
             return self._date(number) or value
         return value if value.isdigit() or not number.is_integer() else str(int(number))
 

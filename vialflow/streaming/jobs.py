@@ -2,17 +2,26 @@
 
 from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from vialflow.runtime import runs_in_one_process, scratch_folder
+from vialflow.runtime import scratch_folder, supply_settings
 from vialflow.schema import Table
 from vialflow.sources.store import UpsertTable, table_path
 from vialflow.sources.tables import Source, Tables, open_tables
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -83,39 +92,23 @@ def _run(
 ) -> None:
     """Run the queries side by side until all have ended. If one fails, the others are stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    queries: list[StreamingQuery] = []
-    try:
+    with ExitStack() as stop_all:
+        running = []
+        # A query copies the settings at its start, so the session can have its own back at once.
         with _state_settings(spark):
             for name, writer in writers.items():
-                writer.option("checkpointLocation", f"{output}/checkpoints/{name}")
-                queries.append(writer.trigger(**trigger).start())
-        running = queries
+                checkpoint = f"{output}/checkpoints/{name}"
+                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                stop_all.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
-    finally:
-        for query in queries:
-            query.stop()
 
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that a query copies at its start, where the session has none."""
-    store = "spark.sql.streaming.stateStore"
-    preferred = {
-        f"{store}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting the state's rows for the progress report would cost a read for every write.
-        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    if runs_in_one_process(spark):
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in preferred if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, preferred[name])
+    supplied = supply_settings(spark, _STATE_SETTINGS)
     try:
         yield
     finally:
-        for name in unset:
+        for name in supplied:
             spark.conf.unset(name)

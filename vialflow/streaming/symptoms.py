@@ -59,10 +59,11 @@ def stream_critical_alerts(
         .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
         .withColumn("held_on", F.date_sub("diagnosed_on", "days_after"))
     )
+    # Dropping repeated alerts rather than repeated doses spares a second copy of all doses.
     alerts = (
         thin_repeats(facts.dose_records(tables))
-        .distinct()
         .join(suspect_days, ["patient_id", "held_on"])
         .select("patient_id", "held_on", "station", "symptom", "diagnosed_on", "days_after")
+        .distinct()
     )
     return append_streams({"critical_alerts": alerts}, output, pace)["critical_alerts"]
