@@ -4,12 +4,13 @@ import random
 
 import pytest
 
-from tests.programmes import messy_programme
+from tests.programmes import messy_programme, tidy_programme
 from tests.support import (
     add_raw_file,
     assert_matches_definition,
     assert_rows,
     plan_of,
+    settings,
     stopping,
     write_raw,
 )
@@ -45,6 +46,18 @@ def test_a_job_resumes_with_late_and_repeated_rows(spark, tmp_path, job):
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("job", SUBJECTS["Streaming"])
+def test_state_is_saved_even_if_the_registers_are_empty(spark, tmp_path, job):
+    source, rows = write_raw(tmp_path / "raw", {}), tidy_programme()
+    # Without code generation, a join with an empty table never reads its other side.
+    with settings(spark, {"spark.sql.codegen.wholeStage": "false"}):
+        for _ in range(2):
+            for name in LOGS:
+                add_raw_file(source, name, rows[name])
+            result = job(spark, source, str(tmp_path / "live"))
+    assert_matches_definition(result, job, source)
+
+
 def test_a_micro_batch_that_was_stored_but_not_committed_counts_once(spark, tmp_path):
     *_, source = arrivals(tmp_path / "raw", instalments=3)
     output, upsert = str(tmp_path / "live"), UpsertTable.upsert

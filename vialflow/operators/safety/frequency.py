@@ -29,8 +29,8 @@ def symptom_frequency(spark: SparkSession, source: Source) -> DataFrame:
 def approx_symptom_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate ``symptom_frequency``, with the counts behind it, to within a few per cent.
 
-    Patients are told apart by a 64-bit hash, which is cheaper to shuffle, sort and join than
-    their codes, and cases are counted with sketches.
+    Patients are told apart by a 64-bit hash instead of their codes, and cases are counted with
+    sketches.
 
     Returns ``type_id, symptom, cases, recipients, frequency``.
     """

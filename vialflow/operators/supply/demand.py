@@ -13,9 +13,7 @@ def session_utilisation(spark: SparkSession, source: Source) -> DataFrame:
     Returns ``held_on, station, attendees, amount, utilisation``; the last is null for a batch
     whose amount is 0 or unknown.
     """
-    sessions = facts.attended_sessions(open_tables(spark, source))
-    utilisation = F.try_divide("attendees", "amount").alias("utilisation")
-    return sessions.select(*facts.SESSION, "attendees", "amount", utilisation)
+    return utilisation_of(facts.attended_sessions(open_tables(spark, source)))
 
 
 def demand_estimate(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,6 +45,12 @@ def station_rolling_doses(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def utilisation_of(attended_sessions: DataFrame) -> DataFrame:
+    """Derive ``session_utilisation`` from sessions with their ``attendees`` and ``amount``."""
+    utilisation = F.try_divide("attendees", "amount").alias("utilisation")
+    return attended_sessions.select(*facts.SESSION, "attendees", "amount", utilisation)
+
+
 def reserve_share(utilisations: DataFrame) -> DataFrame:
     """Derive ``demand_estimate`` from the rows of ``session_utilisation``."""
     mean, stddev = F.avg("utilisation"), F.stddev_samp("utilisation")

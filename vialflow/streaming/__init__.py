@@ -3,4 +3,7 @@
 Records can be months late, so no job has a watermark: none drops a row for its age, and the
 result does not depend on the order in which rows arrive. State therefore grows with the number of
 distinct keys. It is kept in RocksDB, off the heap, unless the session names another store.
+
+After a stateful step, static tables are only ever left-joined, and unmatched rows are dropped
+later. An inner join with an empty table may leave the stream unread, and its state unsaved.
 """

@@ -29,7 +29,14 @@ def stream_batch_locations(
             F.min(latest_first)["to_station"].alias("to_station"),
             F.max("arrived_on").alias("arrived_on"),
         )
-        .join(recorded, "batch_id")
+        .join(recorded.withColumn("registered", F.lit(True)), "batch_id", "left")
         .withColumn("misplaced", F.col("to_station") != F.col("recorded_station"))
     )
-    return upsert_stream(locations, "live_batch_locations", ["batch_id"], output, pace)
+    return upsert_stream(
+        locations,
+        "live_batch_locations",
+        ["batch_id"],
+        output,
+        pace,
+        finish=lambda changes: changes.where("registered").drop("registered"),
+    )

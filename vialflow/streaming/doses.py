@@ -3,14 +3,12 @@
 Tables and checkpoints lie under ``output``. Running a job again on the same ``output`` resumes it.
 """
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.values import all_present
 from vialflow.operators import facts
-from vialflow.operators.supply.demand import session_utilisation
+from vialflow.operators.supply.demand import utilisation_of
 from vialflow.schema import DOSES
 from vialflow.sources.tables import Source
 from vialflow.streaming.jobs import Pace, append_streams, open_streams, upsert_stream
@@ -37,16 +35,27 @@ def stream_dose_intake(
 def stream_session_utilisation(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``session_utilisation`` current in the table ``live_session_utilisation``.
+    """Keep ``session_utilisation`` current in the table ``live_utilisation``.
 
     Only the sessions whose attendance changed are looked up in the static tables.
 
     Returns the stored ``held_on, station, attendees, amount, utilisation``.
     """
     tables = open_streams(spark, source, pace, DOSES)
-    thinned = ChainMap({"doses": thin_repeats(facts.dose_records(tables))}, tables)
-    sessions = session_utilisation(spark, thinned)
-    return upsert_stream(sessions, "live_session_utilisation", facts.SESSION, output, pace)
+    attendance = (
+        thin_repeats(facts.dose_records(tables))
+        .distinct()
+        .groupBy(facts.SESSION)
+        .agg(F.count("*").alias("attendees"))
+    )
+    return upsert_stream(
+        facts.with_batch(attendance, tables, "left"),
+        "live_utilisation",
+        facts.SESSION,
+        output,
+        pace,
+        finish=lambda changes: utilisation_of(changes.where(F.col("batch_id").isNotNull())),
+    )
 
 
 def stream_dose_status(

@@ -1,7 +1,7 @@
 """What the streaming jobs share: sources, sinks, checkpoints and pace."""
 
 from collections import ChainMap
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -72,17 +72,24 @@ def append_streams(
 
 
 def upsert_stream(
-    aggregates: DataFrame, name: str, key: Sequence[str], output: str | None, pace: Pace
+    aggregates: DataFrame,
+    name: str,
+    key: Sequence[str],
+    output: str | None,
+    pace: Pace,
+    finish: Callable[[DataFrame], DataFrame] = lambda changes: changes,
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation into a table, and return that table.
 
-    A micro-batch is stored as the version of its number, so one that is replayed after a stop
-    takes its own place.
+    ``finish`` filters and shapes the changed rows. A micro-batch is stored as the version of its
+    number, so one that is replayed after a stop takes its own place.
     """
     spark = aggregates.sparkSession
     output = output or scratch_folder(spark, "stream")
-    table = UpsertTable(spark, table_path(output, name), dict(aggregates.dtypes), key)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
+    table = UpsertTable(spark, table_path(output, name), dict(finish(aggregates).dtypes), key)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(
+        lambda changes, batch_number: table.upsert(finish(changes), batch_number)
+    )
     _run(spark, {name: writer}, output, pace)
     return table.read()
 

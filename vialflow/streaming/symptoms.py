@@ -31,7 +31,7 @@ def stream_weekly_symptoms(
         .distinct()
         .groupBy(week_start("diagnosed_on").alias("week_start"), "symptom")
         .agg(F.count("*").alias("reports"))
-        .join(tables["symptoms"], "symptom")
+        .join(tables["symptoms"], "symptom", "left")
         .select(*key, "criticality", "reports")
     )
     return upsert_stream(weekly, "live_weekly_symptoms", key, output, pace)
@@ -52,11 +52,13 @@ def stream_critical_alerts(
     """
     tables = open_streams(spark, source, pace, DOSES, DIAGNOSES)
     critical = thin_repeats(facts.critical(facts.diagnosis_records(tables), tables)).distinct()
+    # Unregistered patients drop out by having no days to watch.
+    register = tables["patients"].select("patient_id", F.lit(within_days).alias("watched_days"))
     # Each diagnosis names the days its dose could have been on. The join's state is then keyed
     # by patient and day, so a row is compared only with its matches.
     suspect_days = (
-        critical.join(tables["patients"].select("patient_id"), "patient_id")
-        .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.lit(within_days))))
+        critical.join(register, "patient_id", "left")
+        .withColumn("days_after", F.explode(F.sequence(F.lit(0), "watched_days")))
         .withColumn("held_on", F.date_sub("diagnosed_on", "days_after"))
     )
     # Dropping repeated alerts rather than repeated doses spares a second copy of all doses.
