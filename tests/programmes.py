@@ -155,6 +155,7 @@ def messy_programme(seed=1):
             transports.append((batch, to, origin, arrived, left))
     transports += [("B2", to, "North", day("11-03"), day("11-02")) for to in stations]
     everywhere = [(place, weekday, "W1") for place in stations[:4] for weekday in WEEKDAYS[:4]]
+    everywhere += [(place, weekday, "W2") for place in stations[3:] for weekday in WEEKDAYS[2:5]]
     traced = [("North", "Wednesday", workers[0]), ("South", "Monday", workers[0])]
 
     return {

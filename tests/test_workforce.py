@@ -60,6 +60,7 @@ def test_exposure_in_a_crowd_is_counted_without_pairing_it(spark):
     codes = [f"W{number}" for number in range(30_000)]
     shifts = [("Arena", weekday, code) for code in codes for weekday in WEEKDAYS[:2]]
     shifts += [(f"Hall {number}", "Friday", "W0") for number in range(500)]
+    shifts += [(f"{code} van {n}", "Friday", code) for code in codes[:1000] for n in range(12)]
     tables = as_frames(spark, {"staff": staff(*codes), "shifts": shifts})
     counts = exposure.staff_exposure_counts(spark, tables).groupBy("colleagues_met").count()
     assert_rows(counts, [(29_999, 30_000)])

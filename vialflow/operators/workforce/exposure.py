@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialflow import defaults
@@ -14,9 +14,9 @@ from vialflow.operators.workforce.tracing import visits
 from vialflow.runtime import stage
 from vialflow.sources.tables import Source, open_tables
 
-# Up to this many slots, a person's at most 1,023 combinations of slots are enumerated.
+# The combinations of this many of a person's slots are enumerated, 255 at most.
 # A roster that keeps its primary key gives nobody more than seven.
-_ENUMERATED_SLOTS = 10
+_MAIN_SLOTS = 8
 
 _PERSON = ["person_id", "is_worker"]
 
@@ -31,7 +31,8 @@ def staff_exposure_counts(
 
     Pairing the people of a busy slot would be quadratic. Instead people are counted per
     combination of slots, and inclusion-exclusion over a worker's combinations gives the exact
-    size of the union. The rare person with too many slots for that is matched directly.
+    size of the union. The rare person with too many slots for that takes part with their busiest
+    ones, and is matched directly only in the quieter rest.
 
     Returns ``staff_id, colleagues_met, patients_met``.
     """
@@ -39,13 +40,11 @@ def staff_exposure_counts(
     workers = staffed_shifts(tables).select("staff_id", F.lit(True), *SLOT)
     patients = facts.registered(visits(tables, start, end), tables)
     presence = workers.union(patients.select("patient_id", F.lit(False), *SLOT).distinct())
-    presence = presence.toDF(*_PERSON, *SLOT)
-    reach = presence.groupBy(_PERSON).agg((F.count("*") > _ENUMERATED_SLOTS).alias("roams"))
-    presence = stage(lookup(presence, reach, _PERSON))
-
+    presence = stage(presence.toDF(*_PERSON, *SLOT))
+    people = stage(_main_slots(presence))
     met = (
-        _met_by_inclusion_exclusion(presence.where(~F.col("roams")))
-        .unionByName(_met_where_either_roams(presence))
+        _met_in_main_slots(people)
+        .unionByName(_met_only_elsewhere(lookup(presence, people, _PERSON)))
         .groupBy("staff_id")
         .agg(
             # Every worker with a slot has met themselves.
@@ -83,16 +82,23 @@ def _head_counts() -> list[Column]:
     return [F.count_if(is_worker).alias("workers"), F.count_if(~is_worker).alias("patients")]
 
 
-def _met_by_inclusion_exclusion(presence: DataFrame) -> DataFrame:
-    """Count the ``workers`` and ``patients`` in each worker's slots, among people with few."""
-    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size(slots)) - 1"))
-    chosen = F.filter("slots", lambda _, position: F.getbit("mask", position) == 1)
-    combinations = (
-        presence.groupBy(_PERSON)
+def _main_slots(presence: DataFrame) -> DataFrame:
+    """Each person's busiest ``slots`` as a sorted list. For nearly everyone that is all of them."""
+    busiest_first = Window.partitionBy(_PERSON).orderBy(F.desc("count"), *SLOT)
+    return (
+        lookup(presence, presence.groupBy(SLOT).count(), SLOT)
+        .withColumn("place", F.row_number().over(busiest_first))
+        .where(F.col("place") <= _MAIN_SLOTS)
+        .groupBy(_PERSON)
         .agg(F.sort_array(F.collect_list(F.struct(*SLOT))).alias("slots"))
-        .withColumn("mask", F.explode(masks))
-        .select(*_PERSON, chosen.alias("combination"))
     )
+
+
+def _met_in_main_slots(people: DataFrame) -> DataFrame:
+    """Count the ``workers`` and ``patients`` who have a main slot in common with each worker."""
+    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size(slots)) - 1"))
+    chosen = F.filter("slots", lambda _, position: F.getbit("mask", position) == 1)
+    combinations = people.withColumn("mask", F.explode(masks)).withColumn("combination", chosen)
     # Spark's size estimate misses the many combinations per person, so it must not broadcast.
     crowds = combinations.groupBy("combination").agg(*_head_counts()).hint("merge")
     sign = F.when(F.size("combination") % 2 == 1, 1).otherwise(-1)
@@ -103,11 +109,21 @@ def _met_by_inclusion_exclusion(presence: DataFrame) -> DataFrame:
     )
 
 
-def _met_where_either_roams(presence: DataFrame) -> DataFrame:
-    """The same counts for the meetings in which the worker or the other has many slots."""
-    roams = F.col("roams")
-    hosts = presence.where("is_worker").select(F.col("person_id").alias("staff_id"), *SLOT, roams)
-    of_roamers = lookup(presence, hosts.where(roams), SLOT).select("staff_id", *_PERSON)
-    with_roamers = lookup(hosts.where(~roams), presence.where(roams), SLOT)
-    meetings = of_roamers.unionByName(with_roamers.select("staff_id", *_PERSON)).distinct()
-    return meetings.groupBy("staff_id").agg(*_head_counts())
+def _met_only_elsewhere(presence: DataFrame) -> DataFrame:
+    """The same counts for those who share a slot with the worker, but no main slot of both."""
+    people = presence.withColumn("minor", ~F.array_contains("slots", F.struct(*SLOT)))
+    hosts = people.where("is_worker").select(
+        F.col("person_id").alias("staff_id"), F.col("slots").alias("host_slots"), "minor", *SLOT
+    )
+
+    def meetings(many: DataFrame, few: DataFrame) -> DataFrame:
+        uncounted = ~F.arrays_overlap("slots", "host_slots")
+        return lookup(many, few, SLOT).where(uncounted).select("staff_id", *_PERSON)
+
+    return (
+        meetings(people, hosts.where("minor"))
+        .union(meetings(hosts, people.where("minor")))
+        .distinct()
+        .groupBy("staff_id")
+        .agg(*_head_counts())
+    )

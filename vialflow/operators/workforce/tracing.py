@@ -88,15 +88,19 @@ def visits(tables: Tables, start: date, end: date) -> DataFrame:
 def _contacts(
     tables: Tables, staff_id: str, start: date, end: date, matches: Sequence[Sequence[str]]
 ) -> DataFrame:
-    """The people who agree with some shift of the worker on each list of columns in turn."""
-    own_shifts = tables["shifts"].where(F.col("staff_id") == staff_id)
+    """The people who agree with some shift of the worker on each list of columns in turn.
+
+    The worker's shifts and contacts are staged. Spark then sees how few they are and broadcasts
+    them, so that neither the logs nor the registers are shuffled.
+    """
+    own_shifts = stage(tables["shifts"].where(F.col("staff_id") == staff_id).distinct())
     shifts = tables["shifts"].where(F.col("staff_id") != staff_id)
-    doses = visits(tables, start, end)
+    met = shifts.unionByName(visits(tables, start, end), allowMissingColumns=True)
     for columns in matches:
-        shifts = semi_join(shifts, own_shifts, columns)
-        doses = semi_join(doses, own_shifts, columns)
-    colleagues = semi_join(tables["staff"], shifts, "staff_id").select("staff_id", "name")
-    patients = semi_join(tables["patients"], doses, "patient_id").select("patient_id", "name")
+        met = semi_join(met, own_shifts, columns)
+    met = stage(met.select("staff_id", "patient_id").distinct())
+    colleagues = semi_join(tables["staff"], met, "staff_id").select("staff_id", "name")
+    patients = semi_join(tables["patients"], met, "patient_id").select("patient_id", "name")
     return colleagues.union(patients).toDF("person_id", "name").distinct()
 
 
