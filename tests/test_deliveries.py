@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime
 
 from tests.programmes import day
 from tests.support import as_frames, assert_matches_definition, assert_rows, sql_rows, stopping
@@ -43,6 +43,15 @@ def test_a_month_that_has_grown_is_applied_again(spark, tmp_path):
     assert_rows(receipts, [(day("05-01"), 3, 0, 1, 1, 1, 2)])
 
 
+def test_placeholder_and_missing_dates_do_not_stop_a_delivery(spark):
+    dates = [date.min, date.max]
+    doses = [(held_on, "North", "P1", datetime(2021, m, 1)) for held_on in dates for m in (1, 2)]
+    doses.append((None, "North", "P1", datetime(2021, 3, 1)))
+    receipts = append_dose_deliveries(spark, as_frames(spark, {"doses": doses}))
+    classes = receipts.select("rows_appended", "rows_known", "rows_incomplete")
+    assert_rows(classes, [(2, 0, 0), (0, 2, 0), (0, 0, 1)])
+
+
 def test_transport_merges_resume_and_can_be_repeated(spark, messy_data, tmp_path):
     target = str(tmp_path)
     with stopping(AppendTable, "append", in_may("quarantine")):

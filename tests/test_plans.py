@@ -10,6 +10,15 @@ from vialflow.catalogue import JOBS
 from vialflow.operators.workforce.tracing import visits
 from vialflow.sources.tables import open_tables
 
+LOG_FILE = re.compile(r"/(doses|diagnoses|transports|sessions|shifts)\.parquet")
+JOINING_LOGS = """
+    doses_by_country_and_month check_undeclared_links staff_on_duty session_staffing
+    batches_misplaced session_batch_whereabouts expired_dose_recall route_transit_times
+    stock_by_station station_stock_ledger days_of_cover fully_vaccinated_corrected
+    overdue_next_doses dosing_errors coverage_by_age uptake_timeline_corrected symptom_frequency
+    top_symptoms_by_gender critical_case_doses symptom_onset symptom_risk_windows
+""".split()
+
 
 @pytest.fixture(autouse=True)
 def only_catalogues_are_small(spark):
@@ -30,6 +39,33 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if re.search(rf"FileScan.*/{table}\.parquet", line)]
 
 
+def shuffled_unreduced(node, above=None):
+    """The log scans whose rows reach a shuffle without passing an aggregation first."""
+    name = node.nodeName()
+    if name.startswith("Scan"):
+        is_log = LOG_FILE.search(node.simpleString(100))
+        return [is_log[1]] if is_log and above == "Exchange" else []
+    if name.endswith(("Exchange", "Aggregate")):
+        above = name
+    children = (node.children().apply(index) for index in range(node.children().size()))
+    return [log for child in children for log in shuffled_unreduced(child, above)]
+
+
+def first_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().initialPlan()
+
+
+def test_a_plain_join_would_shuffle_all_copies_of_a_row(spark, medium_data):
+    tables = open_tables(spark, medium_data)
+    joined = tables["doses"].join(tables["patients"], "patient_id")
+    assert shuffled_unreduced(first_plan(joined)) == ["doses"]
+
+
+@pytest.mark.parametrize("name", JOINING_LOGS)
+def test_logs_are_aggregated_before_any_shuffle(spark, medium_data, name):
+    assert shuffled_unreduced(first_plan(JOBS[name](spark, medium_data))) == []
+
+
 def test_a_period_and_the_needed_columns_reach_the_scan(spark, medium_data):
     period = visits(open_tables(spark, medium_data), day("05-05"), day("05-15"))
     (scan,) = scans(plan_of(period), "doses")

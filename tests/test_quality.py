@@ -11,15 +11,19 @@ PLACEHOLDER = date(1900, 1, 1)
 
 
 def stored_records(spark, path):
-    rows = spark.read.parquet(str(path)).collect()
-    return [(row.table_name, json.loads(row.record)) for row in rows]
+    return [
+        (row.table_name, json.loads(row.record))
+        for row in spark.read.parquet(str(path)).collect()
+        for _ in range(row.asDict().get("copies", 1))
+    ]
 
 
 def test_the_checks_write_their_violating_rows(spark, tmp_path):
     tables = as_frames(spark, {"sessions": [(day("05-01"), None, "lost")] * 2})
     record = ("sessions", {"held_on": "2021-05-01", "station": None, "batch_id": "lost"})
     checks.check_not_null(spark, tables, str(tmp_path))
-    checks.check_foreign_keys(spark, tables, str(tmp_path))
+    orphans = checks.check_foreign_keys(spark, tables, str(tmp_path))
+    assert_rows(orphans, [("sessions", "batch_id", "lost", 2)])
     assert stored_records(spark, tmp_path / "null_violations.parquet") == [record] * 2
     assert stored_records(spark, tmp_path / "foreign_key_violations.parquet") == [record] * 2
 

@@ -181,7 +181,7 @@ def pair_counts(tables: Tables, known_products_only: bool = False) -> DataFrame:
 
 def _dated_products(tables: Tables) -> DataFrame:
     """Each ``patient_id, held_on, type_id`` once; the product is null where it is unknown."""
-    traced = facts.with_batch(facts.dose_records(tables), tables, "left")
+    traced = facts.with_batch(facts.doses(tables), tables, "left")
     return traced.select("patient_id", "held_on", "type_id").distinct()
 
 

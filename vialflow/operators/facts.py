@@ -1,7 +1,8 @@
 """What counts as a dose, a session, a move and a diagnosis in logs that repeat and have gaps.
 
 The ``*_records`` functions only drop incomplete rows and need no shuffle. They are the cheaper
-input wherever a repeated row cannot change the result, such as a minimum or a test of existence.
+input for an aggregation that repeats cannot change, such as a minimum. They must not feed a join
+that shuffles: copies of one row compress so well that Spark does not see their key as hot.
 """
 
 from pyspark.sql import DataFrame

@@ -105,6 +105,13 @@ raw_row (table_name, cells) AS (
     UNION ALL SELECT 'doses', t::MAP(VARCHAR, VARCHAR) FROM doses t
     UNION ALL SELECT 'diagnoses', t::MAP(VARCHAR, VARCHAR) FROM diagnoses t
 ),
+declared_column AS (
+    SELECT table_name, column_name FROM information_schema.columns
+    WHERE column_name <> 'received_at' AND table_name IN (
+        'vaccine_types', 'manufacturers', 'symptoms', 'stations', 'batches', 'staff', 'patients',
+        'shifts', 'sessions', 'transports', 'doses', 'diagnoses'
+    )
+),
 -- Every cell of the declared columns as text, with the first cell of its row.
 raw_cell AS (
     SELECT * FROM (

@@ -50,19 +50,23 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """The values that a declared foreign key does not find in its parent. Nulls are skipped.
 
-    The rows that hold one replace the table ``foreign_key_violations`` under ``output``.
+    The rows that hold one replace the table ``foreign_key_violations`` under ``output``, each
+    once with its number of copies.
 
     Returns ``table_name, column_name, missing_value, row_count``.
     """
     tables = open_tables(spark, source)
     orphans = [
-        anti_join(tables[name], rules.parent_keys(tables, parent, column), column)
+        anti_join(
+            rules.collapse_copies(tables[name]), rules.parent_keys(tables, parent, column), column
+        )
         .where(F.col(column).isNotNull())
         .select(
             F.lit(name).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.col(column).alias("missing_value"),
             as_record(table.columns).alias("record"),
+            "copies",
         )
         for name, table in TABLES.items()
         for column, parent in table.foreign_keys.items()
@@ -70,7 +74,7 @@ def check_foreign_keys(spark: SparkSession, source: Source, output: str | None =
     return (
         _store_violations(orphans, output, "foreign_key_violations")
         .groupBy("table_name", "column_name", "missing_value")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("copies").alias("row_count"))
     )
 
 

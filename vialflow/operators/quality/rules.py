@@ -46,8 +46,10 @@ def prepare_row_rules(
 ) -> tuple[DataFrame, list[Rule]]:
     """Look up the rows' foreign keys, so that every rule but the primary key is a row condition.
 
-    Returns the rows with the lookups added, and the rules in their order of precedence.
+    Returns the rows with the lookups and their number of ``copies`` added, and the rules in their
+    order of precedence.
     """
+    rows = collapse_copies(rows) if table.foreign_keys else rows.withColumn("copies", F.lit(1))
     rules = [*presence_rules(table), *length_rules(table), *value_rules(table)]
     for column, parent in table.foreign_keys.items():
         found = f"_found_{column}"
@@ -57,6 +59,11 @@ def prepare_row_rules(
     return rows, rules
 
 
+def collapse_copies(rows: DataFrame) -> DataFrame:
+    """Each row once with its number of ``copies``, so that no join sends them all to one task."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+
+
 def parent_keys(parents: Mapping[str, DataFrame], parent: str, *child_columns: str) -> DataFrame:
     """A parent table's key, under the names of the columns that point at it."""
     return parents[parent].select(*TABLES[parent].key).toDF(*child_columns)

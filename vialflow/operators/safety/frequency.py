@@ -72,7 +72,7 @@ def _cases_and_recipients(tables: Tables, person: Column, cases: Column) -> Data
     products = tables["vaccine_types"].select("type_id")
     sessions = lookup(facts.session_batches(tables), products, "type_id", "left_semi")
     first_doses = (
-        lookup(facts.dose_records(tables), sessions, facts.SESSION)
+        lookup(facts.doses(tables), sessions, facts.SESSION)
         .groupBy(person.alias("person"), "type_id")
         .agg(F.min("held_on").alias("first_on"))
     )

@@ -22,8 +22,8 @@ def critical_case_doses(
     """
     tables = open_tables(spark, source)
     recent = facts.diagnosis_records(tables).where(F.col("diagnosed_on") > after)
-    doses = semi_join(facts.dose_records(tables), facts.critical(recent, tables), "patient_id")
-    traced = facts.with_batch(doses.distinct(), tables)
+    doses = semi_join(facts.doses(tables), facts.critical(recent, tables), "patient_id")
+    traced = facts.with_batch(doses, tables)
     return traced.select("patient_id", "batch_id", "type_id", "held_on", "station")
 
 

@@ -96,15 +96,14 @@ def expired_dose_recall(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     sessions = facts.session_batches(tables).where(F.col("held_on") > F.col("expires_on"))
-    records = facts.dose_records(tables)
     doses = (
-        lookup(records, sessions, facts.SESSION)
+        lookup(facts.doses(tables), sessions, facts.SESSION)
         .withColumn("days_expired", F.datediff("held_on", "expires_on"))
         .select("patient_id", *facts.SESSION, "batch_id", "days_expired")
-        .distinct()
     )
     people = (
-        records.groupBy("patient_id")
+        facts.dose_records(tables)
+        .groupBy("patient_id")
         .agg(F.max("held_on").alias("last_on"))
         .join(tables["patients"], "patient_id", "left")
     )
@@ -114,7 +113,7 @@ def expired_dose_recall(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _latest_arrivals(tables: Tables) -> DataFrame:
-    latest = latest_per_key(facts.move_records(tables), "batch_id", "arrived_on").distinct()
+    latest = latest_per_key(facts.moves(tables), "batch_id", "arrived_on")
     return lookup(latest, tables["batches"], "batch_id").select("batch_id", "station", "to_station")
 
 

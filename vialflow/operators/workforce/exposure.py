@@ -38,9 +38,9 @@ def staff_exposure_counts(
     """
     tables = open_tables(spark, source)
     workers = staffed_shifts(tables).select("staff_id", F.lit(True), *SLOT)
-    patients = facts.registered(visits(tables, start, end), tables)
-    presence = workers.union(patients.select("patient_id", F.lit(False), *SLOT).distinct())
-    presence = stage(presence.toDF(*_PERSON, *SLOT))
+    visitors = visits(tables, start, end).select("patient_id", *SLOT).distinct()
+    patients = facts.registered(visitors, tables).select("patient_id", F.lit(False), *SLOT)
+    presence = stage(workers.union(patients).toDF(*_PERSON, *SLOT))
     people = stage(_main_slots(presence))
     met = (
         _met_in_main_slots(people)

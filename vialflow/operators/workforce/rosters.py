@@ -23,7 +23,7 @@ def staff_on_duty(spark: SparkSession, source: Source, day: date = defaults.DUTY
     """
     tables = open_tables(spark, source)
     sessions = tables["sessions"].where(F.col("held_on") == day)
-    shifts = tables["shifts"].where(F.col("weekday") == weekday_name(F.lit(day)))
+    shifts = tables["shifts"].where(F.col("weekday") == weekday_name(F.lit(day))).distinct()
     duties = semi_join(shifts, sessions, "station").withColumnRenamed("station", "home_station")
     on_duty = semi_join(tables["staff"], duties, ["staff_id", "home_station"])
     return on_duty.select("staff_id", "name", "phone", "role", "vaccinated", "home_station")

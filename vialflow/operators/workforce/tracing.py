@@ -116,7 +116,7 @@ def _presence(spark: SparkSession, tables: Tables, start: date, end: date) -> Da
     workers = lookup(staffed_shifts(tables), first_week, "weekday").select(
         F.col("staff_id").alias("person_id"), F.explode(weekly).alias("held_on"), "station"
     )
-    patients = facts.registered(visits(tables, start, end), tables).select(
+    patients = facts.registered(visits(tables, start, end).distinct(), tables).select(
         F.col("patient_id").alias("person_id"), *facts.SESSION
     )
     return workers.unionByName(patients).distinct()

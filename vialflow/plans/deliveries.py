@@ -97,7 +97,7 @@ def append_doses(delivery: Delivery, target: Target) -> None:
     target.log.require_finished()
 
     key, stored = list(DOSES.key), doses.read_without(delivery.name)
-    known = _within_dates_of(delivery, stored, "held_on").withColumn("known", F.lit(True))
+    known = _on_dates_of(delivery, stored, "held_on").withColumn("known", F.lit(True))
     keys = stage(
         delivery.rows.groupBy(key).agg(F.count("*").alias("copies")).join(known, key, "left")
     )
@@ -136,7 +136,7 @@ def merge_transports(delivery: Delivery, target: Target) -> None:
         }
     )
     merged = (
-        _within_dates_of(delivery, moves.read(), "departed_on")
+        _on_dates_of(delivery, moves.read(), "departed_on")
         .unionByName(delivered, allowMissingColumns=True)
         .groupBy(*TRANSPORTS.key)
         .agg(
@@ -161,10 +161,14 @@ def _moves(target: Target) -> UpsertTable:
     return UpsertTable(target.spark, path, _MOVE_COLUMNS, TRANSPORTS.key)
 
 
-def _within_dates_of(delivery: Delivery, stored: DataFrame, day: str) -> DataFrame:
-    """The stored rows that the delivery could match. Parquet statistics skip the older parts."""
-    first, last = delivery.rows.agg(F.min(day), F.max(day)).first()
-    return stored.where(F.col(day).between(first, last))
+def _on_dates_of(delivery: Delivery, stored: DataFrame, day: str) -> DataFrame:
+    """The stored rows that the delivery could match. Parquet statistics skip most of the others.
+
+    The calendar bounds the list of dates. They travel as text, because PySpark cannot make a
+    literal of a placeholder date before the year 1000.
+    """
+    dates = delivery.rows.select(day).distinct().select(F.col(day).cast("string")).collect()
+    return stored.where(F.col(day).isin([text for (text,) in dates if text]))
 
 
 def _incomplete(delivery: Delivery, table: Table) -> DataFrame:

@@ -69,7 +69,7 @@ def _judge(raw: DataFrame, table: Table, parents: Tables) -> DataFrame:
     return (
         rows.withColumn("reason", reason)
         .withColumn("record", F.when(F.col("reason").isNotNull(), record))
-        .select(*table.columns, "reason", "record")
+        .select(*table.columns, "reason", "record", "copies")
     )
 
 
@@ -83,9 +83,8 @@ def _least_per_key(rows: DataFrame, table: Table) -> DataFrame:
 def _not_loaded(judged: DataFrame, loaded: DataFrame, table: Table) -> DataFrame:
     """Subtract the loaded rows from all rows, so that each raw row is accounted for once."""
     return (
-        judged.withColumn("copies", F.lit(1))
-        .unionByName(loaded.withColumn("copies", F.lit(-1)), allowMissingColumns=True)
-        .groupBy(judged.columns)
+        judged.unionByName(loaded.withColumn("copies", F.lit(-1)), allowMissingColumns=True)
+        .groupBy(*table.columns, "reason", "record")
         .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
         .select(

@@ -92,18 +92,18 @@ def validate(table: Table, new: Tables, stored: Tables) -> Validation:
     # One bit per rule keeps the shuffled rows narrow.
     faults = sum(F.when(rule.broken, 1 << bit).otherwise(0) for bit, rule in enumerate(row_rules))
     keys = (
-        rows.select(*table.key, faults.alias("faults"))
+        rows.select(*table.key, "copies", faults.alias("faults"))
         .unionByName(stored[table.name].select(*table.key), allowMissingColumns=True)
         .groupBy(*table.key)
         .agg(
-            F.count("*").alias("all_rows"),
-            F.count("faults").alias("new_rows"),
+            F.count_if(F.isnull("copies")).alias("stored_rows"),
+            F.zeroifnull(F.sum("copies")).alias("new_rows"),
             F.bit_or("faults").alias("faults"),
         )
     )
     complete = all_present(table.key)
     kept = complete if table.typed_dates else F.lit(True)
-    shared = complete & (F.col("all_rows") > 1)
+    shared = complete & (F.col("stored_rows") + F.col("new_rows") > 1)
     read, dropped, invalid, repeated, seen_faults = keys.agg(
         F.zeroifnull(F.sum("new_rows")),
         sum_where("new_rows", ~kept),
