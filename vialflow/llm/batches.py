@@ -15,10 +15,20 @@ from pyspark.sql.types import StructType
 
 _CHUNK_BYTES = 2**20
 _CHUNK_ROWS = 2048
+_LARGEST_REUSED_BLOCK = 31 * 2**20
+
+
+def _keep_freed_memory() -> None:
+    """Have the C allocator reuse numpy's temporaries, rather than fault their pages in each time.
+
+    glibc returns freed memory to the system, except up to twice the largest block freed so far.
+    """
+    np.empty(_LARGEST_REUSED_BLOCK, np.uint8)
 
 
 def text_chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between texts into chunks of about a megabyte; a longer text is never cut."""
+    _keep_freed_memory()
     first = size = 0
     for last, length in enumerate(pc.binary_length(texts).fill_null(0).to_numpy().tolist(), 1):
         size += length
@@ -55,6 +65,7 @@ def map_rows(
     record = namedtuple("Record", rows.columns)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_freed_memory()
         records = (
             record(*values)
             for batch in batches

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import struct
 from functools import cached_property
 from pathlib import Path
 
@@ -110,7 +111,7 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Br
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _independent_words(texts: pa.Array) -> Words:
