@@ -28,6 +28,12 @@ class SparseRows:
         """Each row's weighted sum."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.count)
 
+    def scaled(self, scales: np.ndarray) -> "SparseRows":
+        """Only the columns whose scale is not 0, each multiplied by it."""
+        cells, places = np.flatnonzero(scales[self.columns]), np.cumsum(scales != 0) - 1
+        rows, columns, values = self.rows[cells], self.columns[cells], self.values[cells]
+        return SparseRows(self.count, rows, places[columns], values * scales[columns])
+
 
 @dataclass(frozen=True)
 class OrdinalModel:
@@ -39,12 +45,16 @@ class OrdinalModel:
 
     @classmethod
     def fit(
-        cls, features: SparseRows, ratings: np.ndarray, width: int, penalty: float
+        cls, features: SparseRows, ratings: np.ndarray, scales: np.ndarray, penalty: float
     ) -> "OrdinalModel":
-        """Maximise the likelihood, less ``penalty`` times half the sum of the squared weights."""
+        """Maximise the likelihood, less ``penalty`` times half the sum of the squared weights.
+
+        Each weight is measured in its column's scale, and a scale of 0 leaves the column out.
+        """
         grades, levels = np.unique(ratings, return_inverse=True)
         if len(grades) < 2:
-            return cls(grades, np.zeros(0), np.zeros(width))
+            return cls(grades, np.zeros(0), np.zeros(len(scales)))
+        features, width = features.scaled(scales), np.count_nonzero(scales)
 
         def thresholds_of(point: np.ndarray) -> np.ndarray:
             # The first threshold and the logarithms of the gaps, so that any point keeps the order.
@@ -68,7 +78,9 @@ class OrdinalModel:
             return loss, np.concatenate([by_weight, from_here_on[:1], by_gap])
 
         best = _minimise(objective, np.zeros(width + len(grades) - 1))
-        return cls(grades, thresholds_of(best), best[:width])
+        weights = scales.copy()
+        weights[scales != 0] *= best[:width]
+        return cls(grades, thresholds_of(best), weights)
 
     def tails(self, features: SparseRows) -> np.ndarray:
         """For each row and grade, the probability of that grade or a higher one."""

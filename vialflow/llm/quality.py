@@ -10,18 +10,26 @@ from pyspark.sql import functions as F
 from vialflow.llm.batches import broadcast_object, per_text
 from vialflow.llm.frames import materialise, with_fields
 from vialflow.llm.ordinal import OrdinalModel, SparseRows
-from vialflow.llm.words import LOWER_ALPHANUMERIC, join_texts, scramble, split_joined
+from vialflow.llm.words import LOWER_ALPHANUMERIC, join_texts, split_joined
 
-_FEATURE_BITS = 18
-_FEATURES = 2**_FEATURE_BITS
+# The columns of the features: hashed words, then byte values, then halvings of a word's share.
+_WORD_BITS = 20
+_WORD_COLUMNS = 2**_WORD_BITS
 _BYTE_VALUES = 256
+_HALVINGS = 64
+
+# A word is used if the grades of its texts are this many standard errors from the others. Its
+# mean is taken as if it were also in a few texts of average grade.
+_LEAST_EVIDENCE = 3
+_PRIOR_TEXTS = 5
+_WORD_EMPHASIS = 3
 
 
 def fit_quality_model(
     documents: DataFrame,
     ratings: DataFrame,
     *,
-    penalty: float = 0.003,
+    penalty: float = 0.01,
     max_examples: int = 10_000,
     max_features: int = 5_000_000,
 ) -> OrdinalModel:
@@ -58,7 +66,8 @@ def fit_quality_model(
     columns, values = (table[name].combine_chunks().flatten() for name in ("columns", "values"))
     rows = np.repeat(np.arange(len(table)), table["size"].to_numpy())
     matrix = SparseRows(len(table), rows, columns.to_numpy().astype(np.intp), values.to_numpy())
-    return OrdinalModel.fit(matrix, table["grade"].to_numpy(), _FEATURES, penalty)
+    grades = table["grade"].to_numpy()
+    return OrdinalModel.fit(matrix, grades, _weight_scales(matrix, grades), penalty)
 
 
 def grade_documents(documents: DataFrame, model: OrdinalModel, good_from: float) -> DataFrame:
@@ -82,34 +91,50 @@ def grade_documents(documents: DataFrame, model: OrdinalModel, good_from: float)
 
 
 def text_features(texts: pa.Array) -> SparseRows:
-    """Three distributions of each text, as the square roots of their shares, in hashed columns.
+    """Three distributions of each text, as the square roots of their shares.
 
-    They are those of its lower-cased words, of its bytes, which show case and punctuation, and of
-    how large a share a word has, which shows repetition.
+    They are those of its hashed, lower-cased words, of its bytes, which show case and punctuation,
+    and of how large a share a word has, which shows repetition.
     """
     data, offsets = join_texts(texts)
     words = split_joined(data.translate(LOWER_ALPHANUMERIC), offsets)
-    cells = (words.owners() << _FEATURE_BITS) | (words.hashes() % _FEATURES).view(np.int64)
+    cells = (words.owners() << _WORD_BITS) | (words.hashes() % _WORD_COLUMNS).view(np.int64)
     cells, counts = np.unique(cells, return_counts=True)
-    rows = cells >> _FEATURE_BITS
+    rows = cells >> _WORD_BITS
     shares = counts / np.diff(words.bounds)[rows]
 
-    codes, small = np.frombuffer(data, np.uint8), np.zeros((len(texts), _BYTE_VALUES + 64))
+    codes, small = np.frombuffer(data, np.uint8), np.zeros((len(texts), _BYTE_VALUES + _HALVINGS))
     for row, (start, end) in enumerate(zip(offsets, offsets[1:])):
         seen = np.bincount(codes[start:end], minlength=_BYTE_VALUES)
         small[row, :_BYTE_VALUES] = seen / (end - start)
-    halvings = np.where(counts > 1, 1 - np.frexp(shares)[1], 63)
+    halvings = np.where(counts > 1, 1 - np.frexp(shares)[1], _HALVINGS - 1)
     np.add.at(small, (rows, _BYTE_VALUES + halvings), shares)
     small_rows, kinds = np.nonzero(small)
-    small_columns = (scramble(kinds.astype(np.uint64) + 1) % _FEATURES).view(np.int64)
     return SparseRows(
         len(texts),
         np.concatenate([rows, small_rows]),
-        np.concatenate([cells % _FEATURES, small_columns]),
+        np.concatenate([cells % _WORD_COLUMNS, _WORD_COLUMNS + kinds]),
         np.sqrt(np.concatenate([shares, small[small_rows, kinds]])),
     )
 
 
+def _weight_scales(features: SparseRows, grades: np.ndarray) -> np.ndarray:
+    """How freely each weight may grow: for a word, with how far its texts' grades stand out.
+
+    Otherwise the many chance words of a text would explain its grade before the few telling ones.
+    """
+    _, levels, counts = np.unique(grades, return_inverse=True, return_counts=True)
+    scales = np.ones(_WORD_COLUMNS + _BYTE_VALUES + _HALVINGS)
+    if len(counts) > 1:
+        ranks = (np.cumsum(counts) - counts / 2)[levels]
+        standard = (ranks - ranks.mean()) / ranks.std()
+        texts = np.bincount(features.columns, minlength=len(scales)) + _PRIOR_TEXTS
+        means = np.bincount(features.columns, standard[features.rows], len(scales)) / texts
+        telling = np.abs(means) * np.sqrt(texts) >= _LEAST_EVIDENCE
+        scales[:_WORD_COLUMNS] = (telling * _WORD_EMPHASIS * means**2)[:_WORD_COLUMNS]
+    return scales
+
+
 def _feature_lists(texts: pa.Array) -> Sequence:
     features = text_features(texts)
     order = np.argsort(features.rows, kind="stable")
