@@ -12,14 +12,25 @@ def spark(tmp_path_factory):
     return start_session(tmp_path_factory.mktemp("warehouse"))
 
 
+def generated_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return generated_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    return generated_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
