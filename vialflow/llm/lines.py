@@ -1,8 +1,8 @@
 """Line deduplication by an exact set-similarity join, in Spark's built-in functions alone.
 
 The filters are those of PPJoin (Xiao, Wang, Lin and Yu, 2008) and the bitmap filter of Sandes,
-Teodoro and Melo (2020). None of them can lose a match, even where the hashes of two words collide,
-and every match is verified on the words themselves.
+Teodoro and Melo (2020). They work on hashes of the words and cannot lose a match unless two words
+of one line have the same 64-bit hash. Every match is verified on the words themselves.
 """
 
 import math
@@ -23,6 +23,7 @@ from vialflow.operators.joins import lookup
 
 # A token is a word's frequency level above this many bits of its hash, so rare words sort first.
 _HASH_BITS = 40
+_HASH_MASK = 2**_HASH_BITS - 1
 _LEVELS_PER_DOUBLING = 2
 _LEAD_TOKENS = 2
 _SUMMARY = ("place", "size", "low_bits", "high_bits")
@@ -32,7 +33,7 @@ def remove_similar_lines(
     documents: DataFrame,
     threshold: float = 0.8,
     *,
-    counter_bits: int = 20,
+    counter_bits: int | None = None,
     slice_rows: int = 4096,
 ) -> DataFrame:
     """Remove every line whose words are nearly those of an earlier line of the corpus.
@@ -45,12 +46,14 @@ def remove_similar_lines(
     stays null and has no lines; an empty text has one. Repeated rows, null ids and other columns
     are treated as the package describes.
 
-    The other parameters affect speed alone. Words are counted in ``2 ** counter_bits`` counters,
-    and more than ``slice_rows`` lines with one token in their prefix are shared among tasks.
+    The other parameters affect speed alone. All words are counted, in ``2 ** counter_bits``
+    counters: by default one for every few documents, up to four million. More than ``slice_rows``
+    lines with one token in their prefix are shared among tasks.
     """
     share = exact_share(threshold)
     lines = _lines(documents)
-    distinct = materialise(_summarise(lines, _frequency_levels(documents, counter_bits), share))
+    counter_bits = counter_bits or min(max(documents.count().bit_length() - 2, 12), 22)
+    distinct = materialise(_summarise(_with_tokens(lines, documents, counter_bits), share))
     suspects = materialise(_suspects(distinct, share, slice_rows))
     suspects = materialise(suspects.join(lines, "place").dropDuplicates(["place"]))
 
@@ -80,32 +83,44 @@ def _has_words(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
+def _words(line: str) -> Column:
+    """The words of a line, and empty strings. Splitting at one character needs no regex engine."""
+    spaced = F.col(line)
+    for blank in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return F.split(spaced, " ")
+
+
 def _word_set(line: str) -> Column:
-    return F.array_except(F.split(line, r"\s"), F.array(F.lit("")))
+    return F.array_except(_words(line), F.array(F.lit("")))
 
 
-def _frequency_levels(documents: DataFrame, counter_bits: int) -> Column:
-    """A scalar subquery: the logarithm of each counter, as an array of fixed length."""
-    counted = documents.select(F.explode(F.split("text", r"\s")).alias("word")).select(
-        F.xxhash64("word").bitwiseAND(2**counter_bits - 1).alias("counter")
-    )
-    level = F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING)
+def _with_tokens(lines: DataFrame, documents: DataFrame, counter_bits: int) -> DataFrame:
+    """Add the ``tokens`` of each line's set, by looking its words up in an array of counters."""
+    last_counter = 2**counter_bits - 1
     in_order = F.sort_array(F.collect_list(F.col("counter") * 128 + F.col("level")))
-    return (
-        counted.union(documents.sparkSession.range(2**counter_bits))
+    levels = (
+        documents.select(F.explode(_words("text")).alias("word"))
+        .select(F.xxhash64("word").bitwiseAND(last_counter).alias("counter"))
+        .union(lines.sparkSession.range(last_counter + 1))
         .groupBy("counter")
-        .agg(level.alias("level"))
+        .agg(F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING).alias("level"))
         .select(F.transform(in_order, lambda entry: (entry % 128).cast("byte")))
-        .scalar()
     )
 
+    def token(hashed: Column) -> Column:
+        # As long as the array is named only here, Spark does not copy it into every row.
+        level = F.col("levels")[hashed.bitwiseAND(last_counter)]
+        return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(hashed.bitwiseAND(_HASH_MASK))
 
-def _summarise(lines: DataFrame, levels: Column, share: Fraction) -> DataFrame:
-    """The first place of each distinct line, with its set's size, parity bitmap and prefix."""
+    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
+    tokens = F.transform(hashes, token).alias("tokens")
+    return lines.withColumn("levels", levels.scalar()).select("place", "line", tokens)
 
-    def token(hashed: Column) -> Column:
-        level = F.col("levels")[hashed % F.size("levels")]
-        return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(hashed)
+
+def _summarise(lines: DataFrame, share: Fraction) -> DataFrame:
+    """The first place of each distinct line, with its set's size, parity bitmap and prefix."""
 
     def parity(include) -> Column:
         def flip(bits: Column, item: Column) -> Column:
@@ -114,7 +129,6 @@ def _summarise(lines: DataFrame, levels: Column, share: Fraction) -> DataFrame:
 
         return F.aggregate("tokens", F.lit(0).cast("long"), flip)
 
-    hashes = F.transform(_word_set("line"), lambda w: F.xxhash64(w).bitwiseAND(2**_HASH_BITS - 1))
     size = F.size("tokens").cast("long")
     spare = F.floor(size * (share.denominator - share.numerator) / share.denominator)
     summary = F.struct(
@@ -125,9 +139,7 @@ def _summarise(lines: DataFrame, levels: Column, share: Fraction) -> DataFrame:
         F.slice(F.sort_array("tokens"), 1, spare.cast("int") + 1).alias("prefix"),
     )
     return (
-        lines.withColumn("levels", levels)
-        .select("place", "line", F.transform(hashes, token).alias("tokens"))
-        .select(F.unhex(F.sha1("line")).alias("digest"), summary.alias("summary"))
+        lines.select(F.unhex(F.sha1("line")).alias("digest"), summary.alias("summary"))
         .groupBy("digest")
         .agg(F.min("summary").alias("first"))
         .select("first.*")
@@ -139,12 +151,10 @@ def _summarise(lines: DataFrame, levels: Column, share: Fraction) -> DataFrame:
 def _suspects(distinct: DataFrame, share: Fraction, slice_rows: int) -> DataFrame:
     """The lines that may match another, each with the ``entries`` of its prefix where they meet.
 
-    An entry is a token, the ``rest`` of the set from that token on, and the number of ``slices``
-    that the token's lines make. Tokens of several slices are let through unexamined.
+    An entry is a token, its ``position`` in the set, and the number of ``slices`` that the token's
+    lines make. Tokens of several slices are let through unexamined.
     """
-    entries = distinct.select("*", F.posexplode("prefix").alias("position", "token")).select(
-        *_SUMMARY, "token", (F.col("size") - F.col("position")).alias("rest")
-    )
+    entries = distinct.select(*_SUMMARY, F.posexplode("prefix").alias("position", "token"))
     least_crowded = math.floor(math.log2(slice_rows) * _LEVELS_PER_DOUBLING) << _HASH_BITS
     crowded = materialise(
         entries.where(F.col("token") >= least_crowded)
@@ -152,7 +162,7 @@ def _suspects(distinct: DataFrame, share: Fraction, slice_rows: int) -> DataFram
         .agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
         .where(F.col("slices") > 1)
     )
-    sparse = lookup(entries, crowded, "token", "left_anti")
+    sparse = entries.join(crowded.toDF("taken", "slices"), F.expr("token = taken"), "left_anti")
     partner = _same("token") & _may_match(share) & ~_same("place")
     return (
         sparse.alias("this")
@@ -160,7 +170,7 @@ def _suspects(distinct: DataFrame, share: Fraction, slice_rows: int) -> DataFram
         .withColumn("slices", F.lit(1))
         .unionByName(lookup(entries, crowded, "token"))
         .groupBy(*_SUMMARY)
-        .agg(F.sort_array(F.collect_list(F.struct("token", "rest", "slices"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("token", "position", "slices"))).alias("entries"))
     )
 
 
@@ -206,15 +216,15 @@ def _same(name: str) -> Column:
 def _enough(overlap: Column, share: Fraction) -> Column:
     """Whether so many words in common bring two lines to the threshold."""
     size, other_size = _both("size")
-    return overlap * share.denominator >= (size + other_size - overlap) * share.numerator
+    return overlap * (share.numerator + share.denominator) >= (size + other_size) * share.numerator
 
 
 def _may_match(share: Fraction) -> Column:
     """Whether two lines pass the filters, if the token they meet on is their first common one."""
-    size, other_size = _both("size")
+    (size, other_size), (position, other_position) = _both("size"), _both("position")
     low, high = (F.bit_count(a.bitwiseXOR(b)) for a, b in map(_both, ("low_bits", "high_bits")))
     by_length = F.least(size, other_size)
-    by_position = F.least(*_both("rest"))
+    by_position = F.least(size - position, other_size - other_position)
     by_bitmap = F.shiftright(size + other_size - low - high, 1)
     return _enough(F.least(by_length, by_position, by_bitmap), share)
 
@@ -224,7 +234,7 @@ def _earlier_candidate(share: Fraction) -> Column:
 
 
 def _similar(share: Fraction) -> Column:
-    common = F.array_intersect(_word_set("this.line"), F.split("other.line", r"\s"))
+    common = F.array_intersect(_word_set("this.line"), _words("other.line"))
     return _enough(F.size(common).cast("long"), share)
 
 
