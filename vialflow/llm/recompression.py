@@ -13,9 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from vialflow.llm.words import multipliers, scramble
+from vialflow.llm.words import multipliers, scramble, window_hashes
 
-_PASSES = 5
+_PASSES = 4
 # Contexts of so many words seldom recur by chance; longer ones only fit into fewer windows.
 _TELLING_CONTEXT = 7
 _NAME_BITS = 16
@@ -52,24 +52,31 @@ def parse(words: np.ndarray) -> Iterator[Symbols]:
 def choose_anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of ``width`` words, a number for its anchor; and the anchors' names.
 
-    The anchor is one of the symbols whose context lies inside the window, chosen by content alone.
-    So equal windows have anchors of one name, and neighbouring windows mostly share theirs. Texts
-    may be laid end to end, since nothing outside a window bears on its anchor.
+    The anchor is a symbol with a telling context that lies inside the window, chosen by content
+    alone. The rare window without one is its own anchor. So equal windows have anchors of one name,
+    and neighbouring windows mostly share theirs. Texts may be laid end to end, since nothing
+    outside a window bears on its anchor.
     """
-    levels = [(s.names, s.context_starts, s.context_ends) for s in parse(words)]
+    levels = (_telling_symbols(level, width) for level in parse(words))
     names, starts, ends = map(np.concatenate, zip(*levels))
-    fits = np.flatnonzero((starts >= 0) & (ends <= len(words)) & (ends - starts <= width))
-    names, starts, ends = names[fits], starts[fits], ends[fits]
-
-    lengths = np.arange(width + 1)
-    merit = np.where(lengths < _TELLING_CONTEXT, lengths, 255 - lengths.clip(max=128))
-    priority = (merit.astype(np.uint64)[ends - starts] << _NAME_BITS) | (names >> 64 - _NAME_BITS)
+    reach = (width + 1 - (ends - starts)).astype(np.uint64)
+    priority = (np.minimum(reach, 255) << _NAME_BITS) | (names >> 64 - _NAME_BITS)
     offers = (priority << _INDEX_BITS) | np.arange(len(names), dtype=np.uint64)
     windows = len(words) - width + 1
-    best = _greatest_offers((ends - width).clip(0), (starts + 1).clip(max=windows), offers, windows)
+    firsts, stops = np.maximum(ends - width, 0), np.minimum(starts + 1, windows)
+    best = _greatest_offers(firsts, stops, offers, windows)
 
+    chosen, bare = best.astype(np.uint32), np.flatnonzero(best == 0)
+    chosen[bare] = len(names) + np.arange(len(bare))
     sums = np.insert(np.cumsum(words), 0, 0)
-    return best.astype(np.uint32), scramble(names) + sums[ends] - sums[starts]
+    return chosen, np.append(names + sums[ends] - sums[starts], window_hashes(words, width, bare))
+
+
+def _telling_symbols(symbols: Symbols, width: int) -> tuple[np.ndarray, ...]:
+    starts, ends = symbols.context_starts, symbols.context_ends
+    lengths, known = ends - starts, (starts >= 0) & (ends <= symbols.bounds[-1])
+    fit = np.flatnonzero(known & (lengths >= _TELLING_CONTEXT) & (lengths <= width))
+    return symbols.names[fit], starts[fit], ends[fit]
 
 
 def _name_runs(symbols: Symbols, words: np.ndarray) -> Symbols:
@@ -108,7 +115,7 @@ def _greatest_offers(
     A range is entered as two overlapping ones of a power of two, which are then halved in turn.
     """
     powers = np.frexp(ends - starts)[1].astype(np.int64) - 1
-    table = np.zeros((powers.max() + 1, size), np.uint64)
+    table = np.zeros((powers.max(initial=0) + 1, size), np.uint64)
     for positions in (starts, ends - (1 << powers)):
         np.maximum.at(table.reshape(-1), powers * size + positions, offers)
     for power in reversed(range(len(table) - 1)):

@@ -43,7 +43,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
         raise ValueError("a window has at least one word")
     texts = documents.select("doc_id", "text")
     unshared = materialise(_unshared_stretches(texts, window))
-    new = unshared.join(_first_windows(texts, unshared, window), "document", "full")
+    new = unshared.join(materialise(_first_windows(texts, unshared, window)), "document", "full")
 
     def cut(found: Column) -> Column:
         lists = (found[name].alias(name) for name in ("starts", "ends", "firsts"))
@@ -64,7 +64,6 @@ def _unshared_stretches(texts: DataFrame, window: int) -> DataFrame:
             *(F.max(name).alias(name) for name in ("id", "variant", "start", "end")),
         )
         .where(F.col("uses") == 1)
-        .select(F.struct("id", "variant").alias("document"), "start", "end")
         .transform(_lists_by_document, starts="start", ends="end")
     )
 
@@ -73,18 +72,21 @@ def _first_windows(texts: DataFrame, unshared: DataFrame, window: int) -> DataFr
     """Per document, the ``firsts``: windows with a shared anchor that have not occurred before."""
 
     def name_windows(found: Column) -> Column:
-        return per_text(partial(_list_windows, window), _WINDOWS, found["starts"].alias("skipped"))
+        lists = (found[name].alias(name) for name in ("starts", "ends"))
+        return per_text(partial(_list_windows, window), _WINDOWS, *lists)
 
     def earliest(start: Column) -> Column:
-        return F.min(F.struct("document", start.alias("start"))).alias("first")
+        return F.min(F.struct("id", "variant", start.alias("start"))).alias("first")
 
-    return (
+    distinct_stretches = materialise(
         with_findings(texts, document_key(), unshared, name_windows)
         .select(document_key(), "stretches")
-        .select("document", F.inline("stretches"))
+        .select("document.*", F.inline("stretches"))
         .groupBy("anchor", "windows")
         .agg(earliest(F.col("start")))
-        .select("anchor", "first.*", F.posexplode("windows").alias("offset", "name"))
+    )
+    return (
+        distinct_stretches.select("anchor", "first.*", F.posexplode("windows").alias("offset", "name"))
         .groupBy("name", "anchor")
         .agg(earliest(F.col("start") + F.col("offset")))
         .select("first.*")
@@ -95,7 +97,8 @@ def _first_windows(texts: DataFrame, unshared: DataFrame, window: int) -> DataFr
 def _lists_by_document(rows: DataFrame, **columns: str) -> DataFrame:
     """A document's rows are scattered over all tasks, so they are gathered before they are listed."""
     lists = (F.collect_list(column).alias(name) for name, column in columns.items())
-    return rows.repartition("document").groupBy("document").agg(*lists)
+    listed = rows.repartition("id", "variant").groupBy("id", "variant").agg(*lists)
+    return listed.select(F.struct("id", "variant").alias("document"), *columns)
 
 
 @dataclass(frozen=True)
@@ -107,14 +110,18 @@ class _Stretches:
     ends: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, hashes: np.ndarray, window: int) -> "_Stretches":
-        whole = np.flatnonzero(np.arange(len(hashes)) + window <= words.bounds[1:][words.owners()])
-        if not len(whole):
-            return cls(whole, whole, whole)
-        chosen, names = choose_anchors(hashes, window)
-        edges = np.flatnonzero(np.diff(chosen[whole].astype(np.int64), prepend=-1, append=-1))
-        starts, ends = whole[edges[:-1]], whole[edges[1:] - 1] + 1
-        return cls(names[chosen[starts]].view(np.int64), starts, ends)
+    def of(cls, hashes: np.ndarray, wanted: np.ndarray, window: int) -> "_Stretches":
+        """Group the windows that start at ``wanted``, parsing only the words that they cover."""
+        if not len(wanted):
+            return cls(wanted, wanted, wanted)
+        steps = np.diff(wanted, prepend=wanted[0])
+        covered = [hashes[start:end] for start, end in merge_spans(wanted, wanted + window)]
+        chosen, names = choose_anchors(np.concatenate(covered), window)
+        chosen = chosen[np.cumsum(np.minimum(steps, window))]
+        goes_on = (chosen[1:] == chosen[:-1]) & (steps[1:] == 1)
+        edges = np.flatnonzero(np.concatenate([[True], ~goes_on, [True]]))
+        first, last = edges[:-1], edges[1:] - 1
+        return cls(names[chosen[first]].view(np.int64), wanted[first], wanted[last] + 1)
 
     def by_text(self, words: Words, name: str, describe) -> pa.Array:
         """Each text's anchors and starts, with what ``describe`` makes of those starts."""
@@ -126,20 +133,16 @@ class _Stretches:
 
 def _list_anchors(window: int, texts: pa.Array) -> Sequence:
     words = split_words(texts, AS_WRITTEN)
-    found = _Stretches.of(words, words.hashes(), window)
+    found = _Stretches.of(words.hashes(), np.flatnonzero(_starts_window(words, window)), window)
     return [found.by_text(words, "end", lambda starts: starts + found.ends - found.starts)]
 
 
-def _list_windows(window: int, texts: pa.Array, skipped: pa.Array) -> Sequence:
+def _list_windows(window: int, texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Sequence:
     words = split_words(texts, AS_WRITTEN)
-    hashes = words.hashes()
-    found = _Stretches.of(words, hashes, window)
-    shared = _tally(words, skipped)[found.starts] == 0
-    found = _Stretches(found.anchors[shared], found.starts[shared], found.ends[shared])
-    sizes = found.ends - found.starts
-    limits = np.insert(np.cumsum(sizes), 0, 0)
-    positions = np.repeat(found.starts - limits[:-1], sizes) + np.arange(limits[-1])
-    names = pa.ListArray.from_arrays(limits, window_hashes(hashes, window)[positions].view(np.int64))
+    hashes, shared = words.hashes(), np.flatnonzero(_shared_windows(words, window, starts, ends))
+    found = _Stretches.of(hashes, shared, window)
+    limits = np.insert(np.cumsum(found.ends - found.starts), 0, 0)
+    names = pa.ListArray.from_arrays(limits, window_hashes(hashes, window, shared).view(np.int64))
     return [found.by_text(words, "windows", lambda _: names)]
 
 
@@ -147,18 +150,32 @@ def _cut_repeats(
     window: int, texts: pa.Array, starts: pa.Array, ends: pa.Array, firsts: pa.Array
 ) -> Sequence:
     words, rows = split_words(texts, AS_WRITTEN), []
-    new = np.cumsum(_tally(words, starts) - _tally(words, ends)) + _tally(words, firsts)
+    repeated = _shared_windows(words, window, starts, ends)
+    repeated[_in_batch(words, firsts)] = False
     for number, text in enumerate(texts.to_pylist()):
         first, end = words.bounds[number : number + 2].tolist()
-        repeats = np.flatnonzero(new[first : max(first, end - window + 1)] == 0)
+        repeats = np.flatnonzero(repeated[first:end])
         spans = merge_spans(repeats, repeats + window)
         removed = sum(stop - start for start, stop in spans)
         rows.append((words.without(number, text, spans), end - first, removed, spans))
     return [list(column) for column in zip(*rows)]
 
 
-def _tally(words: Words, positions: pa.Array) -> np.ndarray:
-    """How often each word of a batch is named, given a list of positions within each text."""
+def _starts_window(words: Words, window: int) -> np.ndarray:
+    """Whether each word of a batch is followed by the rest of a window within its text."""
+    text_ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
+    return np.arange(window, len(text_ends) + window) <= text_ends
+
+
+def _shared_windows(words: Words, window: int, starts: pa.Array, ends: pa.Array) -> np.ndarray:
+    """Whether a window starts at each word, outside the given ranges with a unique anchor."""
+    steps = np.zeros(len(words.starts) + 1, np.int8)
+    steps[_in_batch(words, starts)] += 1
+    steps[_in_batch(words, ends)] -= 1
+    return _starts_window(words, window) & (np.cumsum(steps[:-1], dtype=np.int8) == 0)
+
+
+def _in_batch(words: Words, positions: pa.Array) -> np.ndarray:
+    """Turn a list of positions within each text into positions among the batch's words."""
     sizes = positions.value_lengths().fill_null(0).to_numpy()
-    in_batch = positions.flatten().to_numpy() + np.repeat(words.bounds[:-1], sizes)
-    return np.bincount(in_batch, minlength=len(words.codes) + 1)
+    return positions.flatten().to_numpy() + np.repeat(words.bounds[:-1], sizes)

@@ -2,6 +2,7 @@
 
 import string
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,30 @@ LOWER_ALPHANUMERIC = bytes.maketrans(_NOT_ALPHANUMERIC, b" " * len(_NOT_ALPHANUM
 class Words:
     """The words of several texts in one sequence; text i has those in ``bounds[i:i + 2]``."""
 
-    vocabulary: list[bytes]
-    codes: np.ndarray
+    joined: bytes
     bounds: np.ndarray
     # Byte positions in the joined texts: of each word, and of each text.
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
 
+    @cached_property
+    def vocabulary(self) -> list[bytes]:
+        """The distinct words."""
+        return self._encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        """The place of every word in the vocabulary."""
+        return self._encoded.indices.to_numpy()
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        limits = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
+        buffers = [None, pa.py_buffer(limits), pa.py_buffer(self.joined.translate(None, b" "))]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+        return words.dictionary_encode()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every task."""
         distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary)
@@ -66,12 +83,7 @@ def split_joined(data: bytes, offsets: np.ndarray, cut_after: np.ndarray | bool
     inside = np.frombuffer(data, np.uint8) != SPACE
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut_after)) + 1
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut_after)) + 1
-    limits = np.concatenate([[0], np.cumsum(ends - starts)])
-    buffers = [None, pa.py_buffer(limits), pa.py_buffer(data.translate(None, b" "))]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-    vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    bounds = np.searchsorted(starts, offsets)
-    return Words(vocabulary, words.indices.to_numpy(), bounds, starts, ends, offsets)
+    return Words(data, np.searchsorted(starts, offsets), starts, ends, offsets)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -86,11 +98,14 @@ def multipliers(count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every run of ``width`` consecutive hashes, by its first position."""
-    total = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
+def window_hashes(
+    hashes: np.ndarray, width: int, starts: np.ndarray | slice = slice(None)
+) -> np.ndarray:
+    """A hash of the ``width`` consecutive hashes from each start; by default, from every one."""
+    count = max(len(hashes) - width + 1, 0)
+    total = np.zeros_like(hashes[:count][starts])
     for place, multiplier in enumerate(multipliers(width)):
-        total += hashes[place : place + len(total)] * multiplier
+        total += hashes[place : place + count][starts] * multiplier
     return total
 
 
@@ -98,6 +113,6 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """The union of half-open ranges, as ascending ranges that do not touch."""
     if not len(starts):
         return []
-    starts, ends = np.sort(starts), np.sort(ends)
+    starts, ends = np.sort(starts, kind="stable"), np.sort(ends, kind="stable")
     gaps = starts[1:] > ends[:-1]
     return list(zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()))
