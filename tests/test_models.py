@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.programmes import day
@@ -11,6 +12,7 @@ from vialflow.catalogue import SUBJECTS
 from vialflow.models.attendance import attendance_forecast
 from vialflow.models.clusters import symptom_profile_clusters
 from vialflow.models.dropout import second_dose_dropout
+from vialflow.models.logistic import NotConvergedError, fit_logistic
 from vialflow.models.risk_factors import reaction_risk_factors
 from vialflow.sources.tables import open_tables
 
@@ -49,9 +51,29 @@ def test_a_forecast_does_not_see_doses_of_its_own_day_or_later(spark, small_data
     assert_rows(with_future, rows_of(without))
 
 
-def test_dropout_risk_ranks_held_out_patients(spark, medium_data):
-    scored = second_dose_dropout(spark, medium_data)
-    assert_rows(scored.drop("risk"), [row[:2] for row in sql_rows(medium_data, COURSES)])
+def counted_outcomes(spark, times):
+    """Odds of 1 to 3 without the feature and 4 to 1 with it."""
+    rows = [(0, 1.0, 10), (0, 0.0, 30), (1, 1.0, 8), (1, 0.0, 2)]
+    observations = [(Vectors.dense([value]), label, count * times) for value, label, count in rows]
+    return spark.createDataFrame(observations, ["features", "label", "count"]).coalesce(1)
+
+
+@pytest.mark.parametrize("times", [1, 100_000, 10**10])
+def test_a_logistic_fit_is_the_same_for_the_same_data_many_times_over(spark, times):
+    model = fit_logistic(counted_outcomes(spark, times))
+    assert [model.intercept, *model.coefficients] == pytest.approx(np.log([1 / 3, 12]), abs=1e-9)
+
+
+def test_a_fit_that_has_not_converged_raises(spark):
+    with pytest.raises(NotConvergedError):
+        fit_logistic(counted_outcomes(spark, 1), max_steps=1)
+
+
+@pytest.mark.parametrize("data", ["medium_data", "large_data"])
+def test_dropout_risk_ranks_held_out_patients(spark, request, data):
+    folder = request.getfixturevalue(data)
+    scored = second_dose_dropout(spark, folder)
+    assert_rows(scored.drop("risk"), [row[:2] for row in sql_rows(folder, COURSES)])
     scores = scored.toPandas()
     dropped, stayed = scores.dropped_out.sum(), (~scores.dropped_out).sum()
     ranks_won = scores.risk.rank()[scores.dropped_out].sum() - dropped * (dropped + 1) / 2

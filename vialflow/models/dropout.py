@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import RFormula
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow import defaults
+from vialflow.models.logistic import fit_logistic
 from vialflow.operators.coverage.courses import first_two_doses
 from vialflow.operators.joins import lookup
 from vialflow.runtime import stage
@@ -31,7 +30,7 @@ def second_dose_dropout(
 
     A logistic regression on age and first product learns from the courses begun before
     ``train_before`` and scores those begun from then until ``started_before``. With nothing to
-    learn from, every risk is one half.
+    learn from, every risk is one half. A fit that does not converge raises.
 
     Returns ``patient_id, dropped_out, risk``; ``dropped_out`` is what really happened.
     """
@@ -44,11 +43,10 @@ def second_dose_dropout(
     if past.isEmpty():
         scored = coming.withColumn("risk", F.lit(0.5))
     else:
-        terms = RFormula(formula=f"dropped_out ~ {' + '.join(_TERMS)}", handleInvalid="keep")
-        learner = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-3, predictionCol="risk"
-        )
-        scored = Pipeline(stages=[terms, learner]).fit(past).transform(coming)
+        formula = RFormula(formula=f"dropped_out ~ {' + '.join(_TERMS)}", handleInvalid="keep")
+        terms = formula.fit(past)
+        model = fit_logistic(terms.transform(past), _RIDGE)
+        scored = model.transform(terms.transform(coming)).withColumnRenamed("prediction", "risk")
     return scored.select("patient_id", "dropped_out", "risk")
 
 

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow import defaults
+from vialflow.models.logistic import fit_logistic
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
 from vialflow.operators.safety.reactions import with_reaction
@@ -27,7 +27,8 @@ def reaction_risk_factors(
 
     This is an unpenalised logistic regression over the doses of ``type_ids`` given to patients
     with a known birthday. Its terms are ``intercept``, ``age`` in decades, ``female``, and each
-    product but the first, against which the others are compared.
+    product but the first, against which the others are compared. A fit that does not converge
+    raises.
 
     Returns ``term, coefficient`` in log odds; the coefficients are null without any such dose.
     """
@@ -45,13 +46,12 @@ def reaction_risk_factors(
         with_reaction(doses, facts.diagnosis_records(tables), within_days)
         .withColumns(terms)
         .groupBy(*terms, F.col("reacted").cast("double").alias("label"))
-        .agg(F.count("*").alias("doses"))
+        .count()
     )
     estimates = [None] * (len(terms) + 1)
     if not observations.isEmpty():
         assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
-        learner = GeneralizedLinearRegression(family="binomial", weightCol="doses", tol=1e-9)
-        model = learner.fit(assembler.transform(observations))
+        model = fit_logistic(assembler.transform(observations))
         estimates = [model.intercept, *model.coefficients.toArray().tolist()]
     rows = zip(["intercept", *terms], estimates)
     return literal_rows(spark, rows, "term string, coefficient double")
