@@ -72,10 +72,16 @@ def test_shared_rich_and_escaped_text(tmp_path):
     assert decode(tmp_path, [row], strings=strings) == [expected]
 
 
-def test_absent_cells_keep_their_place_and_blank_rows_go(tmp_path):
+def test_absent_cells_and_inner_blank_rows_keep_their_place(tmp_path):
     rows = ['<c r="B1"><v>1</v></c><c r="AA1"><v>2</v></c>', '<c r="A2" s="1"/>', ""]
     rows.append('<c t="e"><v>#N/A</v></c>' + number(3))
-    assert decode(tmp_path, rows) == [[None, "1", *[None] * 24, "2"], [None, "3"]]
+    expected = [[None, "1", *[None] * 24, "2"], [], [], [None, "3"]]
+    assert decode(tmp_path, ["", *rows, ""]) == expected
+
+
+def test_rows_that_the_file_leaves_out_are_blank(tmp_path):
+    rows = [f'{number(1)}</row><row r="4">{number(2)}', number(3)]
+    assert decode(tmp_path, rows) == [["1"], [], [], ["2"], ["3"]]
 
 
 def test_numbers_are_dates_only_if_styled_so(tmp_path):
@@ -172,3 +178,29 @@ def test_text_sheets_are_fitted_by_their_own_headers(spark, tmp_path):
             ("failed_cast", "amount", "12.5"),
         ],
     )
+
+
+@pytest.mark.parametrize("ending", ["\r\n", "\n", "\r"])
+def test_every_cell_of_a_text_sheet_is_kept_or_reported(spark, tmp_path, ending):
+    records = [
+        '\ufeff"BatchID","Note\r\nto, self",Location,AMOUNT,Expiration',
+        'B1,x,"a\r\nb\nc\rd",10,Feb 3 2021',
+        'B2,5" vial,Hall,20,"2021-01-01",,7" stray,"last"',
+        "B3",
+    ]
+    (tmp_path / "sheet.csv").write_bytes((ending.join(records) + ending).encode())
+    batches = conform_text_sheet(
+        spark, str(tmp_path / "sheet.csv"), output=str(tmp_path), date_formats=["MMM d yyyy"]
+    )
+    assert_rows(
+        batches.select("batch_id", "station", "amount", "expires_on"),
+        [
+            ("B1", "a\r\nb\nc\rd", 10, date(2021, 2, 3)),
+            ("B2", "Hall", 20, date(2021, 1, 1)),
+            ("B3", None, None, None),
+        ],
+    )
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/misfits_batches.parquet").select("problem", "raw_value"),
+        [("unknown_column", "Note\r\nto, self"), ("no_header", '7" stray'), ("no_header", "last")],
+    )

@@ -1,5 +1,8 @@
 """Turning text as people type it into the declared columns and types."""
 
+from collections import ChainMap
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from vialflow.functions.values import any_of, mapped, normalise_name
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
 from vialflow.schema import TABLES, Table
-from vialflow.sources.tables import Source, open_tables
+from vialflow.sources.tables import Source, Tables, open_tables
 
 _COLUMN_BY_HEADER = {
     f"{table.name}.{header}": column
@@ -23,14 +26,28 @@ _CONVERTED_TYPES = {
 }
 
 
-def clean_diagnoses(spark: SparkSession, source: Source) -> DataFrame:
+def clean_diagnoses(
+    spark: SparkSession, source: Source, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Parse the typed diagnosis dates and drop the reports that are unreadable or incomplete.
 
     Nothing else changes: repeated rows stay, and so do unknown patients and symptoms.
+    ``date_formats`` are Spark patterns, such as ``MMM d yyyy``, to try after the standard forms.
 
     Returns ``patient_id, symptom, diagnosed_on``.
     """
-    return facts.diagnosis_records(open_tables(spark, source))
+    return facts.diagnosis_records(with_date_formats(open_tables(spark, source), date_formats))
+
+
+def with_date_formats(tables: Tables, date_formats: Sequence[str]) -> Tables:
+    """The tables, with diagnosis dates that only these patterns can read in a standard form."""
+    if not date_formats or dict(tables["diagnoses"].dtypes)["diagnosed_on"] != "string":
+        return tables
+    typed = F.col("diagnosed_on")
+    rescued = F.when(parse_typed_date(typed).isNull(), parse_typed_date(typed, date_formats))
+    rewritten = F.coalesce(rescued.cast("string"), typed)
+    diagnoses = tables["diagnoses"].withColumn("diagnosed_on", rewritten)
+    return ChainMap({"diagnoses": diagnoses}, tables)
 
 
 def sheet_layouts(headers: DataFrame) -> DataFrame:
@@ -46,7 +63,9 @@ def sheet_layouts(headers: DataFrame) -> DataFrame:
     return headers.select("sheet_id", "table_name", F.col("cells").alias("headers"), columns)
 
 
-def conform(rows: DataFrame, layouts: DataFrame, table: Table) -> DataFrame:
+def conform(
+    rows: DataFrame, layouts: DataFrame, table: Table, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Fit the rows of a table's sheets to its columns and types, each by its own sheet's layout.
 
     Empty text, absent columns and values that will not convert become null.
@@ -61,18 +80,21 @@ def conform(rows: DataFrame, layouts: DataFrame, table: Table) -> DataFrame:
         *(f"nullif(get(cells, {name}), '') AS {name}" for name in table.columns)
     )
     values = {
-        name: _convert(name, kind) for name, kind in table.columns.items() if kind != "string"
+        name: _convert(name, kind, date_formats)
+        for name, kind in table.columns.items()
+        if kind != "string"
     }
     failures = [F.isnotnull(name) & value.isNull() for name, value in values.items()]
     failed_casts = sum((failed.cast("int") for failed in failures), F.lit(0))
     return texts.withColumns({**values, "failed_casts": failed_casts})
 
 
-def misfits(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+def misfits(rows: DataFrame, layouts: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """What ``conform`` leaves out of any number of tables' sheets.
 
     Returns ``sheet_id, problem, column_name, raw_value``. The problem is ``unknown_sheet``,
-    ``unknown_column`` or ``repeated_column`` for a header, and ``failed_cast`` for a value.
+    ``unknown_column`` or ``repeated_column`` for a header, and ``failed_cast`` or ``no_header``
+    for a value.
     """
     headers = layouts.select("*", F.posexplode("columns").alias("position", "column_name"))
     header_problem = (
@@ -91,7 +113,7 @@ def misfits(rows: DataFrame, layouts: DataFrame) -> DataFrame:
         .where(F.isnotnull("kind"))
     )
     fails = any_of(
-        (F.col("kind") == kind) & _convert("raw_value", kind).isNull()
+        (F.col("kind") == kind) & _convert("raw_value", kind, date_formats).isNull()
         for kind in sorted(set(_CONVERTED_TYPES.values()))
     )
     bad_values = (
@@ -99,9 +121,17 @@ def misfits(rows: DataFrame, layouts: DataFrame) -> DataFrame:
         .withColumns({"problem": F.lit("failed_cast"), "raw_value": F.get("cells", "position")})
         .where(fails)
     )
+
+    def is_stray(cell: Column, position: Column) -> Column:
+        return (cell != "") & (F.coalesce(F.get("headers", position), F.lit("")) == "")
+
+    strays = lookup(rows, layouts.where(F.isnotnull("table_name")), "sheet_id").select(
+        "sheet_id", F.lit("no_header"), F.lit(None), F.explode(F.filter("cells", is_stray))
+    )
     report = ["sheet_id", "problem", "column_name", "raw_value"]
-    return bad_headers.select(report).union(bad_values.select(report)).where("raw_value != ''")
+    found = bad_headers.select(report).union(bad_values.select(report)).union(strays)
+    return found.where("raw_value != ''")
 
 
-def _convert(name: str, kind: str) -> Column:
-    return parse_typed_date(name) if kind == "date" else F.col(name).try_cast(kind)
+def _convert(name: str, kind: str, date_formats: Sequence[str]) -> Column:
+    return parse_typed_date(name, date_formats) if kind == "date" else F.col(name).try_cast(kind)

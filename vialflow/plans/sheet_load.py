@@ -1,5 +1,6 @@
 """Loading what people keep in spreadsheets: folders of workbooks, and CSV exports of a sheet."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,19 @@ _MISFIT_COLUMNS = dict.fromkeys(["sheet_id", "problem", "column_name", "raw_valu
 
 
 def load_workbooks(
-    spark: SparkSession, folder: str, target: str | None = None, load_id: str | None = None
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    load_id: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Append every sheet of the workbooks in ``folder`` to its table under ``target``.
 
     Sheets and columns are found by name, whatever their case, padding and order, and a table may
     span many workbooks. Incomplete and unreadable diagnoses are dropped. No other rule applies;
     to enforce them, give ``target`` as the source of another load. Unknown sheets and columns and
-    values that would not convert are listed in the table ``misfits``.
+    values that would not convert or have no header are listed in the table ``misfits``.
+    ``date_formats`` are Spark patterns for dates that fit no standard form.
 
     Running the same load again finishes it if it had stopped, and otherwise changes nothing.
 
@@ -41,24 +47,30 @@ def load_workbooks(
         decoded = _decode(spark, folder)
         into.create_tables()
         with into.log.loading(load_id):
-            _append_sheets(decoded, into, load_id)
+            _append_sheets(decoded, into, load_id, date_formats)
     return column_profile(spark, into.location)
 
 
 def conform_text_sheet(
-    spark: SparkSession, path: str, table_name: str = "batches", output: str | None = None
+    spark: SparkSession,
+    path: str,
+    table_name: str = "batches",
+    output: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Read one table from CSV files with untidy headers and fit it to its declared types.
 
     The rows replace the table ``conformed_<table_name>`` under ``output``. Unknown columns and
-    the values that would not convert replace the table ``misfits_<table_name>``.
+    the values that would not convert or have no header replace the table ``misfits_<table_name>``.
+    ``date_formats`` are Spark patterns for dates that fit no standard form.
 
     Returns the table's columns and ``failed_casts``, the row's number of such values.
     """
     table, sheets = TABLES[table_name], read_text_sheets(spark, path)
     layouts = sheet_layouts(sheets.headers.withColumn("table_name", F.lit(table_name)))
-    replace_table(misfits(sheets.rows, layouts), output, f"misfits_{table_name}")
-    return replace_table(conform(sheets.rows, layouts, table), output, f"conformed_{table_name}")
+    replace_table(misfits(sheets.rows, layouts, date_formats), output, f"misfits_{table_name}")
+    rows = conform(sheets.rows, layouts, table, date_formats)
+    return replace_table(rows, output, f"conformed_{table_name}")
 
 
 def _decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,20 +88,22 @@ def _decode(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _append_sheets(decoded: DataFrame, target: Target, load_id: str) -> None:
+def _append_sheets(
+    decoded: DataFrame, target: Target, load_id: str, date_formats: Sequence[str]
+) -> None:
     section = F.col("section")
     layouts = stage(sheet_layouts(decoded.where(section == _HEADERS)).hint("rebalance"))
 
     def append(table: Table) -> None:
-        rows = conform(decoded.where(section == table.name), layouts, table)
+        rows = conform(decoded.where(section == table.name), layouts, table, date_formats)
         if table.typed_dates:
             rows = facts.complete_rows(rows, table)
         target.table(table).append(rows, load_id)
 
     def report() -> None:
-        problems = misfits(decoded.where(section != _HEADERS), layouts).hint("rebalance")
+        problems = misfits(decoded.where(section != _HEADERS), layouts, date_formats)
         path = table_path(target.location, "misfits")
-        AppendTable(target.spark, path, _MISFIT_COLUMNS).append(problems, load_id)
+        AppendTable(target.spark, path, _MISFIT_COLUMNS).append(problems.hint("rebalance"), load_id)
 
     jobs = {name: partial(append, table) for name, table in TABLES.items()}
     run_together(target.spark, {**jobs, "misfits": report})

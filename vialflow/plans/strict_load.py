@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from vialflow.functions.values import all_present, sum_where
 from vialflow.operators import facts
 from vialflow.operators.quality import rules
+from vialflow.operators.quality.cleaning import with_date_formats
 from vialflow.plans.target import Target, load_id_of
 from vialflow.runtime import literal_rows, run_together
 from vialflow.schema import TABLES, Table
@@ -43,12 +45,14 @@ def load_all_or_nothing(
     target: str | None = None,
     load_id: str | None = None,
     raise_on_refusal: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Append the twelve raw tables to ``target`` if no row breaks a rule, and else write nothing.
 
     Incomplete and unreadable diagnoses are dropped first. Keys are tested against stored and new
     rows together, and all new rows that share a key are invalid. A refusal is logged with the
-    broken rules, or raised if ``raise_on_refusal`` is set.
+    broken rules, or raised if ``raise_on_refusal`` is set. ``date_formats`` are Spark patterns
+    for diagnosis dates that fit no standard form.
 
     A load that stopped while writing is finished by running it again. Loads are told apart by
     ``load_id``, which by default follows from the source's files.
@@ -60,6 +64,7 @@ def load_all_or_nothing(
     into.create_tables()
     into.log.require_finished(resuming=load_id)
 
+    tables = with_date_formats(tables, date_formats)
     stored = {name: into.table(table).read_without(load_id) for name, table in TABLES.items()}
     results = run_together(
         spark, {name: partial(validate, table, tables, stored) for name, table in TABLES.items()}

@@ -1,15 +1,17 @@
 """Sheets of text cells under a header row, and reading them from CSV files."""
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vialflow.runtime import stage
-from vialflow.schema import to_ddl
 
-# Quotes inside a quoted value are doubled, as spreadsheets write them.
-_DIALECT = {"escape": '"'}
+_ROWS_PER_BATCH = 10_000
 
 
 class Sheets(NamedTuple):
@@ -24,26 +26,27 @@ class Sheets(NamedTuple):
 
 
 def read_text_sheets(spark: SparkSession, path: str) -> Sheets:
-    """Read CSV files, each under its own header.
+    """Read UTF-8 CSV files, each under its own header, with every cell exactly as it is written.
 
-    Spark's reader would apply the header of one file to all of them, so the cells are read by
-    position and the headers on their own. Values may span lines, which makes a file one task.
+    Spark's reader would apply the header of one file to all of them, cut rows to its width and
+    change the line breaks inside values. Values may span lines, so one task decodes one file, which
+    Spark limits to 2 GB.
     """
-    sheet_id = F.col("_metadata.file_path").alias("sheet_id")
-    first_lines = stage(
-        spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select(sheet_id, "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("sheet_id")
-        .agg(F.min_by("value", "position").alias("line"))
-    )
-    commas = first_lines.agg(F.max(F.regexp_count("line", F.lit(",")))).first()[0]
-    columns = [f"cell_{position}" for position in range((commas or 0) + 1)]
-    schema, cells = to_ddl(dict.fromkeys(columns, "string")), F.array(*columns).alias("cells")
-
-    headers = first_lines.select("sheet_id", F.from_csv("line", schema, _DIALECT).alias("header"))
-    rows = spark.read.schema(schema).options(header=True, multiLine=True, **_DIALECT).csv(path)
-    return Sheets(
-        headers=headers.select("sheet_id", "header.*").select("sheet_id", cells),
-        rows=rows.select(sheet_id, cells),
-    )
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for sheet_id, content in zip(batch["path"], batch["content"]):
+                data = pa.BufferReader(content.as_buffer())
+                text = io.TextIOWrapper(data, "utf-8-sig", errors="replace", newline="")
+                records, is_header = filter(None, csv.reader(text)), True
+                while chunk := list(islice(records, 1 if is_header else _ROWS_PER_BATCH)):
+                    origin = [pa.repeat(value, len(chunk)) for value in (sheet_id, is_header)]
+                    yield pa.record_batch([*origin, chunk], ["sheet_id", "is_header", "cells"])
+                    is_header = False
+
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    records = files.mapInArrow(decode, "sheet_id string, is_header boolean, cells array<string>")
+    records = stage(records, partition_by=["is_header"])
+    headers, rows = records.where("is_header"), records.where("NOT is_header")
+    return Sheets(headers.drop("is_header"), rows.drop("is_header"))

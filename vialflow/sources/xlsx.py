@@ -42,11 +42,20 @@ class Workbook:
         self._number = lru_cache(maxsize=1 << 16)(self._format_number)
 
     def sheets(self) -> Iterator[tuple[str, Iterator[list[str | None]]]]:
-        """Each sheet's title and its rows. Absent cells are None and blank rows are left out."""
+        """Each sheet's title and its rows. Absent cells are None."""
         for sheet in self._index.iterfind("{*}sheets/{*}sheet"):
             link = next(value for name, value in sheet.items() if name.endswith("}id"))
-            rows = map(self._cells, self._elements(self._members[link], "row"))
-            yield sheet.get("name"), filter(any, rows)
+            yield sheet.get("name"), self._rows(self._members[link])
+
+    def _rows(self, member: str) -> Iterator[list[str | None]]:
+        """The first to the last row with content. Blank ones between, stored or not, are empty."""
+        number, last_filled = 0, None
+        for row in self._elements(member, "row"):
+            number = int(row.get("r", number + 1))
+            if any(cells := self._cells(row)):
+                yield from ([] for _ in range((last_filled or number) + 1, number))
+                yield cells
+                last_filled = number
 
     def _elements(self, member: str | None, name: str) -> Iterator[Element]:
         if member is None:
