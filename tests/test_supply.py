@@ -6,7 +6,7 @@ import pytest
 
 from tests.programmes import STAMP, day
 from tests.support import as_frames, assert_rows, sql_rows
-from vialflow.operators.supply import custody, demand, routes, stock, transfers
+from vialflow.operators.supply import custody, demand, outlook, routes, stock, transfers
 
 
 def test_a_batch_with_tied_arrivals_is_both_in_place_and_misplaced(spark, tidy):
@@ -70,6 +70,64 @@ def test_a_transfer_prefers_a_batch_nearby_that_fits_and_will_keep(spark):
     assert_rows(plan, [("fits", "V01", "Hub", "Clinic", 12, day("12-31"), 10, True)])
 
 
+def lot(code, amount, station):
+    return (code, amount, "V01", None, None, day("12-31"), station)
+
+
+def clinics_ten_short(spark, clinics, batches, transports=()):
+    """Clinics that the hub supplies and that have just used up their twenty doses."""
+    supplies = [(clinic, clinic, "Hub", day("10-02"), day("10-01"), STAMP) for clinic in clinics]
+    tables = {
+        "vaccine_types": [("V01", "One", 2, 2, 8)],
+        "batches": [*batches, *(lot(clinic, 20, clinic) for clinic in clinics)],
+        "transports": [*supplies, *transports],
+        "sessions": [(day("10-20"), clinic, clinic) for clinic in clinics],
+        "doses": [(day("10-20"), clinic, f"P{n}", STAMP) for clinic in clinics for n in range(20)],
+    }
+    return as_frames(spark, tables)
+
+
+def test_surplus_batches_with_one_expiry_date_can_move(spark):
+    batches = [lot(f"B{number}", 100, "Rich") for number in range(50)]
+    tables = clinics_ten_short(spark, ["Rich", "Poor"], batches)
+    plan = transfers.stock_transfer_plan(spark, tables)
+    assert_rows(plan.select("from_station", "to_station", "doses"), [("Rich", "Poor", 100)])
+
+
+def test_a_region_serves_its_own_until_it_has_nothing_left(spark):
+    batches = [lot("small", 12, "Hub"), lot("large", 16, "Hub"), lot("far", 10, "Elsewhere")]
+    plan = transfers.stock_transfer_plan(spark, clinics_ten_short(spark, ["A", "B"], batches))
+    assert_rows(plan.select("batch_id", "same_region"), [("small", True), ("large", True)])
+
+
+def test_a_departure_without_an_arrival_is_under_way(spark):
+    transports = [
+        ("gone", "Port", "Hub", None, day("10-25"), STAMP),
+        ("there", "Port", "Hub", None, day("10-25"), STAMP),
+        ("there", "Port", "Hub", day("10-26"), day("10-25"), STAMP),
+    ]
+    batches = [lot("gone", 12, "Hub"), lot("there", 3, "Hub")]
+    tables = clinics_ten_short(spark, ["A"], batches, transports)
+    cover = [("A", "V01", 0, 20, 0.0), ("Port", "V01", 15, 0, None)]
+    assert_rows(outlook.days_of_cover(spark, tables), cover)
+    assert_rows(outlook.cold_storage_needs(spark, tables), [("Port", 2, 8, 2, 15)])
+    plan = transfers.stock_transfer_plan(spark, tables)
+    assert_rows(plan.select("batch_id", "from_station"), [("there", "Port")])
+
+
+def test_a_batch_is_overdrawn_from_the_day_of_one_dose_too_many(spark):
+    dates = {"05-01": 2, "05-02": 1, "05-03": 1}
+    tables = {
+        "batches": [lot("over", 2, "A"), lot("exact", 4, "B")],
+        "sessions": [(day(on), *at) for on in dates for at in (("A", "over"), ("B", "exact"))],
+        "doses": [
+            (day(on), at, f"P{n}", STAMP) for on in dates for n in range(dates[on]) for at in "ABB"
+        ],
+    }
+    found = stock.overdrawn_batches(spark, as_frames(spark, tables))
+    assert_rows(found, [("over", 2, 4, day("05-02"))])
+
+
 @pytest.mark.parametrize("data, horizon", [("messy_data", 14), ("medium_data", 45)])
 def test_a_transfer_plan_is_safe_lean_and_complete(spark, request, data, horizon):
     folder = request.getfixturevalue(data)
@@ -77,7 +135,7 @@ def test_a_transfer_plan_is_safe_lean_and_complete(spark, request, data, horizon
         folder,
         f"""SELECT batch_id, station, type_id, doses_left, expires_on,
                    expires_on >= DATE '2021-11-01' + {horizon} AND NOT coalesce((
-                       SELECT last(arrived_on ORDER BY departed_on, arrived_on) FROM batch_move m
+                       SELECT last(arrived_on ORDER BY departed_on, arrived_on) FROM departure m
                        WHERE m.batch_id = b.batch_id AND departed_on < DATE '2021-11-01'
                    ) >= DATE '2021-11-01', false)
             FROM usable_batch b""",
@@ -89,12 +147,9 @@ def test_a_transfer_plan_is_safe_lean_and_complete(spark, request, data, horizon
            GROUP BY ALL""",
     )
     needed = Counter({row[:2]: math.ceil(row[2] * horizon / 28) for row in use})
-    held, spare = Counter(), {}
-    for code, station, product, doses, expires_on, movable in batches:
+    held, unmoved = Counter(), {row[0]: row[1:] for row in batches}
+    for station, product, doses, *_ in unmoved.values():
         held[station, product] += doses
-        sooner = sum(b[3] for b in batches if b[1:3] == (station, product) and b[4] < expires_on)
-        if movable and sooner >= needed[station, product]:
-            spare[code] = (station, product, doses)
     shortfalls = needed - held
 
     plan = transfers.stock_transfer_plan(spark, folder, horizon_days=horizon).collect()
@@ -102,8 +157,8 @@ def test_a_transfer_plan_is_safe_lean_and_complete(spark, request, data, horizon
     assert plan
     largest = Counter()
     for move in plan:
-        shelf = (move.to_station, move.type_id)
-        assert spare.pop(move.batch_id) == (move.from_station, move.type_id, move.doses)
+        shelf, batch = (move.to_station, move.type_id), unmoved.pop(move.batch_id)
+        assert batch == (move.from_station, move.type_id, move.doses, move.expires_on, True)
         assert move.shortfall == shortfalls[shelf] > 0
         held[move.from_station, move.type_id] -= move.doses
         held[shelf] += move.doses
@@ -111,4 +166,8 @@ def test_a_transfer_plan_is_safe_lean_and_complete(spark, request, data, horizon
     still_short = needed - held
     assert set(still_short) <= set(shortfalls)
     assert all(held[shelf] - doses < needed[shelf] for shelf, doses in largest.items())
-    assert not {product for _, product in still_short} & {row[1] for row in spare.values()}
+    # While a product is short anywhere, no shelf can do without its longest-lasting batches.
+    for shelf in (shelf for shelf in held if shelf[1] in {product for _, product in still_short}):
+        own = [(*row[3:], row[2]) for row in unmoved.values() if row[:2] == shelf]
+        _, free, doses = max(own, default=(None, False, 0))
+        assert not free or sum(row[2] for row in own) - doses < needed[shelf]

@@ -53,13 +53,22 @@ batch_move AS (
     WHERE batch_id IS NOT NULL AND to_station IS NOT NULL AND from_station IS NOT NULL
       AND arrived_on IS NOT NULL AND departed_on IS NOT NULL
 ),
+-- Every move that has begun; one with no arrival on record never ends.
+departure AS (
+    SELECT batch_id, to_station, from_station, departed_on,
+           coalesce(max(arrived_on), DATE '9999-12-31') AS arrived_on
+    FROM transports
+    WHERE batch_id IS NOT NULL AND to_station IS NOT NULL AND from_station IS NOT NULL
+      AND departed_on IS NOT NULL
+    GROUP BY batch_id, to_station, from_station, departed_on
+),
 -- The unexpired batches with doses left on the morning of 1 November 2021, and where they are.
 usable_batch AS (
     SELECT * FROM (
         SELECT batch_id, type_id, expires_on, coalesce(
-            (SELECT last(to_station ORDER BY departed_on, arrived_on, to_station) FROM batch_move m
+            (SELECT last(to_station ORDER BY departed_on, arrived_on, to_station) FROM departure m
              WHERE m.batch_id = b.batch_id AND departed_on < DATE '2021-11-01'),
-            (SELECT first(from_station ORDER BY departed_on, from_station) FROM batch_move m
+            (SELECT first(from_station ORDER BY departed_on, from_station) FROM departure m
              WHERE m.batch_id = b.batch_id),
             station
         ) AS station, amount - (

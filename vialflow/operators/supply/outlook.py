@@ -11,6 +11,7 @@ from vialflow.functions.values import all_present
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
 from vialflow.operators.supply.stock import with_doses_left
+from vialflow.schema import TRANSPORTS
 from vialflow.sources.tables import Source, Tables, open_tables
 
 # A shelf is one product at one station.
@@ -59,13 +60,17 @@ def usable_stock(tables: Tables, as_of: date) -> DataFrame:
     """The unexpired batches with ``doses_left`` on the morning of ``as_of``, and where they are.
 
     A batch is at, or ``under_way`` to, the destination of its last departure. Before its first
-    it is where that one starts, and without any move it is where the register says.
+    it is where that one starts, and without any move it is where the register says. A move is
+    under way until the latest arrival logged for it, and for good if none is.
     """
     departed = F.col("departed_on") < as_of
     last = F.max(F.when(departed, F.struct("departed_on", "arrived_on", "to_station")))
     first = F.min(F.struct("departed_on", "from_station"))
     places = (
-        facts.move_records(tables)
+        tables["transports"]
+        .where(all_present(TRANSPORTS.key))
+        .groupBy(*TRANSPORTS.key)
+        .agg(F.coalesce(F.max("arrived_on"), F.lit(date.max)).alias("arrived_on"))
         .groupBy("batch_id")
         .agg(last.alias("last"), first["from_station"].alias("origin"))
     )

@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow import defaults
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup, semi_join
-from vialflow.operators.sequences import running_total, with_preceding_total
+from vialflow.operators.sequences import with_preceding_total
 from vialflow.operators.supply.outlook import SHELF, recent_use, usable_stock
 from vialflow.runtime import stage
 from vialflow.sources.tables import Source, Tables, open_tables
 
-# A station that needs more batches than this asks for the rest in the next pass.
-_BATCHES_PER_REQUEST = 1_000_000
+# A request meets its batches in blocks of this many places, so a large one is shared among tasks.
+_PLACES_PER_BLOCK = 64
 
 
 def stock_transfer_plan(
@@ -32,20 +32,22 @@ def stock_transfer_plan(
     covered. Its other batches are spare if they have arrived and outlast the horizon.
 
     Shortfalls are met first within a region, which is a supplier with the stations that it
-    usually serves, and then from anywhere, until none is left or the product has run out. No
-    batch moves twice, and none goes to a station that the plan has already covered.
+    usually serves. Only once that has no spare batch of the product are they met from anywhere,
+    until none is left or the product has run out. No batch moves twice, and none goes to a station
+    that the plan has already covered.
 
     Returns ``batch_id, type_id, from_station, to_station, doses, expires_on, shortfall,
     same_region``; ``shortfall`` is what the receiving station lacked before the plan.
     """
     spare, needs = _imbalances(open_tables(spark, source), as_of, horizon_days, history_days)
     plan = stage(_match(spare, needs, ["type_id", "region"]))
-    while True:
-        unmoved = spare.join(plan, "batch_id", "left_anti")
-        unmet = stage(semi_join(_still_short(needs, plan), unmoved, "type_id"))
-        if unmet.isEmpty():
-            break
-        plan = plan.unionByName(stage(_match(unmoved, unmet, ["type_id"])))
+    for pool in (["type_id", "region"], ["type_id"]):
+        while True:
+            unmoved = spare.join(plan, "batch_id", "left_anti")
+            unmet = stage(semi_join(_still_short(needs, plan), unmoved, pool))
+            if unmet.isEmpty():
+                break
+            plan = plan.unionByName(stage(_match(unmoved, unmet, pool)))
 
     return lookup(plan, needs, SHELF).select(
         "batch_id",
@@ -91,17 +93,18 @@ def _usual_suppliers(tables: Tables, as_of: date) -> DataFrame:
 
 
 def _spare_batches(stock: DataFrame, demand: DataFrame, horizon_end: date) -> DataFrame:
-    # Stock is added up by expiry date, so a depot's many batches never meet in one task.
-    sooner = running_total("doses", "expires_on", per=SHELF) - F.col("doses")
-    spare_dates = (
-        stock.groupBy(*SHELF, "expires_on")
-        .agg(F.sum("doses_left").alias("doses"))
-        .withColumn("sooner", sooner)
-        .join(demand, SHELF, "left")
-        .where((F.col("sooner") >= F.zeroifnull("demand")) & (F.col("expires_on") >= horizon_end))
+    """The movable batches that come after those which cover their station's demand."""
+    # Of batches with one expiry date, those that cannot move are the first to be kept.
+    queued = stock.withColumn("turn", F.struct("expires_on", ~F.col("under_way")))
+    queued = with_preceding_total(
+        queued, F.col("doses_left"), per=SHELF, order="turn", identity="batch_id", name="sooner"
+    )
+    return (
+        lookup(queued, demand, SHELF, "left")
+        .where(F.col("sooner") >= F.zeroifnull("demand"))
+        .where(~F.col("under_way") & (F.col("expires_on") >= horizon_end))
+        .select(stock.columns)
     )
-    arrived = stock.where(~F.col("under_way"))
-    return lookup(arrived, spare_dates, [*SHELF, "expires_on"], "left_semi")
 
 
 def _still_short(needs: DataFrame, batches: DataFrame) -> DataFrame:
@@ -121,16 +124,18 @@ def _match(spare: DataFrame, needs: DataFrame, pool: Sequence[str]) -> DataFrame
     Batches are sorted into sizes by powers of two. A station asks for one batch of the smallest
     size that surely covers it, or else for as many of the largest size as it surely needs. For
     each size the requests queue, least covered station first, and so do the batches, soonest
-    expiry first. Equal places in the two queues are matched.
+    expiry first. A request takes the batches whose places lie in its own range of places.
     """
     queue = [*pool, "size"]
     batches = spare.withColumn("size", F.floor(F.log2("doses_left")))
     sizes = batches.groupBy(queue).agg(
-        F.min("doses_left").alias("smallest"), F.max("doses_left").alias("largest")
+        F.min("doses_left").alias("smallest"),
+        F.max("doses_left").alias("largest"),
+        F.count("*").alias("offered"),
     )
     excess = F.col("smallest") - F.col("shortfall")
     wanted = F.ceil(F.col("shortfall") / F.col("largest"))
-    count = F.least(wanted, F.lit(_BATCHES_PER_REQUEST)).alias("count")
+    count = F.least(wanted, "offered").alias("count")
     cover_percent = F.floor(100 - 100 * F.col("shortfall") / F.col("demand")).alias("cover")
     requests = (
         lookup(needs, sizes, pool)
@@ -141,12 +146,19 @@ def _match(spare: DataFrame, needs: DataFrame, pool: Sequence[str]) -> DataFrame
     requests = with_preceding_total(
         requests, F.col("count"), per=queue, order="cover", identity="station", name="ahead"
     )
-    places = F.explode(F.sequence("ahead", F.col("ahead") + F.col("count") - 1)).alias("place")
+    first, last = F.col("ahead"), F.col("ahead") + F.col("count") - 1
+    blocks = F.explode(F.sequence(_block(first), _block(last))).alias("block")
     offers = with_preceding_total(
         batches, F.lit(1), per=queue, order="expires_on", identity="batch_id", name="place"
     ).withColumns({"from_station": F.col("station"), "from_region": F.col("region")})
     return (
         offers.drop("station")
-        .join(requests.select(*queue, "station", places), [*queue, "place"])
+        .withColumn("block", _block(F.col("place")))
+        .join(requests.select(*queue, "station", "ahead", "count", blocks), [*queue, "block"])
+        .where(F.col("place").between(first, last))
         .select("batch_id", "from_station", "from_region", *SHELF, "doses_left", "expires_on")
     )
+
+
+def _block(place: Column) -> Column:
+    return F.floor(place / _PLACES_PER_BLOCK)
