@@ -64,3 +64,27 @@ def test_exposure_in_a_crowd_is_counted_without_pairing_it(spark):
     tables = as_frames(spark, {"staff": staff(*codes), "shifts": shifts})
     counts = exposure.staff_exposure_counts(spark, tables).groupBy("colleagues_met").count()
     assert_rows(counts, [(29_999, 30_000)])
+
+
+def test_a_crowd_that_shares_twelve_slots_is_not_paired_either(spark):
+    codes = [f"W{number}" for number in range(30_000)]
+    shifts = [(hall, weekday, code) for code in codes for hall in "AB" for weekday in WEEKDAYS[:6]]
+    shifts += [(f"Van {number // 2}", "Sunday", code) for number, code in enumerate(codes)]
+    shifts.append(("Van 0", "Sunday", "porter"))
+    tables = as_frames(spark, {"staff": staff(*codes, "porter"), "shifts": shifts})
+    counts = exposure.staff_exposure_counts(spark, tables).groupBy("colleagues_met").count()
+    assert_rows(counts, [(29_999, 29_998), (30_000, 2), (2, 1)])
+
+
+def test_a_vaccinated_flag_is_held_against_the_dose_log(spark):
+    flags = {"right": 1, "claims": 1, "modest": 0, "waiting": 0}
+    tables = {
+        "staff": [(code, code, None, None, "nurse", flag, "A") for code, flag in flags.items()],
+        "doses": [
+            (day(on), "A", code, STAMP) for code in ("right", "modest") for on in ("03-01", "04-01")
+        ],
+    }
+    assert_rows(
+        rosters.staff_vaccination_mismatches(spark, as_frames(spark, tables)),
+        [("claims", "claims", "A", 1, None), ("modest", "modest", "A", 0, day("04-01"))],
+    )

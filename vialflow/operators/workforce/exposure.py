@@ -2,22 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialflow import defaults
+from vialflow.functions.values import sum_where
 from vialflow.operators import facts
 from vialflow.operators.graphs import connected_components
 from vialflow.operators.joins import lookup
+from vialflow.operators.sequences import with_row_index
 from vialflow.operators.workforce.rosters import SLOT, staffed_shifts
 from vialflow.operators.workforce.tracing import visits
 from vialflow.runtime import stage
 from vialflow.sources.tables import Source, open_tables
 
-# The combinations of this many of a person's slots are enumerated, 255 at most.
-# A roster that keeps its primary key gives nobody more than seven.
-_MAIN_SLOTS = 8
-
 _PERSON = ["person_id", "is_worker"]
 
 
@@ -29,10 +27,9 @@ def staff_exposure_counts(
 ) -> DataFrame:
     """How many different colleagues, and patients of a period, share a slot with each worker.
 
-    Pairing the people of a busy slot would be quadratic. Instead people are counted per
-    combination of slots, and inclusion-exclusion over a worker's combinations gives the exact
-    size of the union. The rare person with too many slots for that takes part with their busiest
-    ones, and is matched directly only in the quieter rest.
+    Pairing the people of a busy slot would be quadratic. Instead everyone is lined up by their
+    slots, busiest first, so that a busy slot is a few long runs of that line. The people whom a
+    worker meets are the union of their slots' runs, whose length follows from the ends alone.
 
     Returns ``staff_id, colleagues_met, patients_met``.
     """
@@ -41,16 +38,16 @@ def staff_exposure_counts(
     visitors = visits(tables, start, end).select("patient_id", *SLOT).distinct()
     patients = facts.registered(visitors, tables).select("patient_id", F.lit(False), *SLOT)
     presence = stage(workers.union(patients).toDF(*_PERSON, *SLOT))
-    people = stage(_main_slots(presence))
-    met = (
-        _met_in_main_slots(people)
-        .unionByName(_met_only_elsewhere(lookup(presence, people, _PERSON)))
-        .groupBy("staff_id")
-        .agg(
-            # Every worker with a slot has met themselves.
-            (F.sum("workers") - 1).alias("colleagues_met"),
-            F.sum("patients").alias("patients_met"),
-        )
+    line = with_row_index(_slot_lists(presence).orderBy("is_worker", "slots", "person_id"), "place")
+    # Workers with the same slots meet the same people, so each such roster is counted once.
+    in_line = line.where("is_worker")
+    rosters = stage(in_line.groupBy("slots").agg(F.min("place").alias("roster")))
+    counts = rosters.join(_people_in_any_slot(rosters, _run_ends(line)), "roster")
+    met = lookup(in_line, counts, "slots").select(
+        F.col("person_id").alias("staff_id"),
+        # Every worker with a slot has met themselves.
+        (F.col("workers") - 1).alias("colleagues_met"),
+        F.col("patients").alias("patients_met"),
     )
     return tables["staff"].select("staff_id").join(met, "staff_id", "left").fillna(0)
 
@@ -77,53 +74,37 @@ def staff_contact_groups(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(members, groups, "component").drop("component")
 
 
-def _head_counts() -> list[Column]:
-    is_worker = F.col("is_worker")
-    return [F.count_if(is_worker).alias("workers"), F.count_if(~is_worker).alias("patients")]
-
-
-def _main_slots(presence: DataFrame) -> DataFrame:
-    """Each person's busiest ``slots`` as a sorted list. For nearly everyone that is all of them."""
-    busiest_first = Window.partitionBy(_PERSON).orderBy(F.desc("count"), *SLOT)
-    return (
-        lookup(presence, presence.groupBy(SLOT).count(), SLOT)
-        .withColumn("place", F.row_number().over(busiest_first))
-        .where(F.col("place") <= _MAIN_SLOTS)
-        .groupBy(_PERSON)
-        .agg(F.sort_array(F.collect_list(F.struct(*SLOT))).alias("slots"))
-    )
+def _slot_lists(presence: DataFrame) -> DataFrame:
+    """The sorted ``slots`` that each person shares with anyone, numbered from the busiest."""
+    shared = presence.groupBy(SLOT).count().where(F.col("count") > 1)
+    numbers = with_row_index(shared.orderBy(F.desc("count"), *SLOT), "slot")
+    slots = F.sort_array(F.collect_list("slot")).alias("slots")
+    return lookup(presence, numbers, SLOT).groupBy(_PERSON).agg(slots)
 
 
-def _met_in_main_slots(people: DataFrame) -> DataFrame:
-    """Count the ``workers`` and ``patients`` who have a main slot in common with each worker."""
-    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size(slots)) - 1"))
-    chosen = F.filter("slots", lambda _, position: F.getbit("mask", position) == 1)
-    combinations = people.withColumn("mask", F.explode(masks)).withColumn("combination", chosen)
-    # Spark's size estimate misses the many combinations per person, so it must not broadcast.
-    crowds = combinations.groupBy("combination").agg(*_head_counts()).hint("merge")
-    sign = F.when(F.size("combination") % 2 == 1, 1).otherwise(-1)
+def _run_ends(line: DataFrame) -> DataFrame:
+    """Each ``place`` where a run of a slot's people starts (``step`` 1) or has ended (-1)."""
+    step = F.col("step")
     return (
-        lookup(combinations.where("is_worker"), crowds, "combination")
-        .groupBy(F.col("person_id").alias("staff_id"))
-        .agg(*(F.sum(sign * F.col(kind)).alias(kind) for kind in ("workers", "patients")))
-    )
-
-
-def _met_only_elsewhere(presence: DataFrame) -> DataFrame:
-    """The same counts for those who share a slot with the worker, but no main slot of both."""
-    people = presence.withColumn("minor", ~F.array_contains("slots", F.struct(*SLOT)))
-    hosts = people.where("is_worker").select(
-        F.col("person_id").alias("staff_id"), F.col("slots").alias("host_slots"), "minor", *SLOT
+        line.withColumn("slot", F.explode("slots"))
+        .withColumn("step", F.explode(F.lit([1, -1])))
+        .groupBy("slot", "is_worker", (F.col("place") + (step < 0).cast("int")).alias("place"))
+        .agg(F.sum(step).alias("step"))
+        .where(step != 0)
     )
 
-    def meetings(many: DataFrame, few: DataFrame) -> DataFrame:
-        uncounted = ~F.arrays_overlap("slots", "host_slots")
-        return lookup(many, few, SLOT).where(uncounted).select("staff_id", *_PERSON)
 
+def _people_in_any_slot(rosters: DataFrame, run_ends: DataFrame) -> DataFrame:
+    """The ``workers`` and ``patients`` at the places where a run of the roster's slots is open."""
+    along = Window.partitionBy("roster", "is_worker").orderBy("place")
+    covered = F.when(F.sum("step").over(along) > 0, F.lead("place").over(along) - F.col("place"))
+    is_worker = F.col("is_worker")
     return (
-        meetings(people, hosts.where("minor"))
-        .union(meetings(hosts, people.where("minor")))
-        .distinct()
-        .groupBy("staff_id")
-        .agg(*_head_counts())
+        lookup(rosters.select("roster", F.explode("slots").alias("slot")), run_ends, "slot")
+        .withColumn("covered", covered)
+        .groupBy("roster")
+        .agg(
+            sum_where("covered", is_worker).alias("workers"),
+            sum_where("covered", ~is_worker).alias("patients"),
+        )
     )
