@@ -1,11 +1,11 @@
 import hashlib
 import json
-from datetime import date
+from datetime import date, datetime
 from itertools import product
 
-from tests.programmes import day
-from tests.support import as_frames, assert_matches_definition, assert_rows, write_raw
-from vialflow.operators.quality import checks, duplicates
+from tests.programmes import STAMP, day
+from tests.support import as_frames, assert_matches_definition, assert_rows, sql_rows, write_raw
+from vialflow.operators.quality import checks, cleaning, duplicates, links, profiling, timeliness
 
 PLACEHOLDER = date(1900, 1, 1)
 
@@ -56,3 +56,56 @@ def test_every_pair_of_a_large_group_of_copies_appears_once(spark):
     found = duplicates.duplicate_patients(spark, as_frames(spark, {"patients": patients}))
     times_found = found.groupBy("patient_id", "other_id").count().toDF("a", "b", "times")
     assert_rows(times_found.groupBy("times").count(), [(1, 1300 * 1299 // 2)])
+
+
+def test_very_long_names_are_compared_whole_in_linear_time(spark):
+    name = "".join(hashlib.md5(str(number).encode()).hexdigest() for number in range(6000))
+    names = [name, name[:150_000] + name[150_001:], name[:-2] + "zz"]
+    patients = [(f"P{number}", name, PLACEHOLDER, None) for number, name in enumerate(names)]
+    found = duplicates.duplicate_patients(spark, as_frames(spark, {"patients": patients}))
+    assert_rows(found, [("P0", "P1", PLACEHOLDER, 1)])
+
+
+def test_further_date_formats_are_read_only_on_request(spark):
+    diagnoses = [("P1", "fever", typed, STAMP) for typed in ("Feb 3 2021", "2021.3.4", "soon")]
+    tables = as_frames(spark, {"diagnoses": diagnoses})
+    for formats, dates in (([], ["03-04"]), (["MMM d yyyy"], ["02-03", "03-04"])):
+        cleaned = cleaning.clean_diagnoses(spark, tables, formats)
+        assert_rows(cleaned, [("P1", "fever", day(on)) for on in dates])
+
+
+def test_a_misspelt_station_gets_a_suggestion_only_if_one_fits(spark):
+    written = ["North Hall", "north  hall ", "north  hall ", "twin", "Nowhere"]
+    tables = {
+        "stations": [(name, None, None) for name in ("North Hall", "Twin", "TWIN")],
+        "doses": [(day("05-01"), station, "P1", STAMP) for station in written],
+    }
+    assert_rows(
+        links.station_spelling_fixes(spark, as_frames(spark, tables)),
+        [("north  hall ", 2, "North Hall"), ("twin", 1, None), ("Nowhere", 1, None)],
+    )
+
+
+def test_the_profile_counts_cells_values_and_characters(spark):
+    tables = as_frames(spark, {"symptoms": [("ödem", 10), ("", 10), ("ödem", None)]})
+    profile = profiling.column_profile(spark, tables).collect()
+    filled = [("symptoms", "criticality", 2, 1, 4), ("symptoms", "symptom", 3, 2, 8)]
+    assert len(profile) == 49 and sorted(row for row in profile if row.filled) == filled
+
+
+def test_the_nowcast_divides_by_the_share_that_is_usually_in(spark):
+    sent = [("01-01", 1, 1), ("01-01", 1, 2), ("01-01", 1, 9), ("01-01", 1, 9), ("05-31", 6, 1)]
+    sent += [("06-01", 6, 1), ("06-01", 6, 2)]
+    doses = [(day(on), "A", f"P{n}", datetime(2021, *got)) for n, (on, *got) in enumerate(sent)]
+    nowcast = timeliness.dose_nowcast(spark, as_frames(spark, {"doses": doses}), day("06-01"))
+    assert_rows(nowcast, [(day("05-31"), 1, 0.5, 2.0), (day("06-01"), 1, 0.25, 4.0)])
+
+
+def test_the_nowcast_foretells_the_counts_that_arrive_later(spark, large_data):
+    final = dict(sql_rows(large_data, "SELECT held_on, count(*) FROM dose GROUP BY held_on"))
+    days = timeliness.dose_nowcast(spark, large_data).collect()
+    estimated, reported = (
+        sum(abs(row[count] - final[row.held_on]) for row in days)
+        for count in ("estimated", "reported")
+    )
+    assert estimated < min(reported, 0.03 * sum(final[row.held_on] for row in days))

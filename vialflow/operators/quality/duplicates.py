@@ -1,6 +1,6 @@
 """People who seem to be registered under two codes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialflow.functions.values import comparable_name
@@ -33,7 +33,7 @@ def duplicate_patients(spark: SparkSession, source: Source) -> DataFrame:
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     own_slice = F.pmod(F.xxhash64("other_patient_id"), "slices")
     left = lookup(people, links, "spelling").withColumn("slice", every_slice)
-    right = lookup(others, links, "other_spelling").withColumn("slice", own_slice)
+    right = lookup(others, links.drop("edit_at"), "other_spelling").withColumn("slice", own_slice)
     in_order = (F.col("spelling") < F.col("other_spelling")) | (
         F.col("patient_id") < F.col("other_patient_id")
     )
@@ -46,34 +46,44 @@ def duplicate_patients(spark: SparkSession, source: Source) -> DataFrame:
             F.least("patient_id", "other_patient_id").alias("patient_id"),
             F.greatest("patient_id", "other_patient_id").alias("other_id"),
             "born_on",
-            F.levenshtein("name", "other_name", threshold=1).alias("edits"),
+            _edits(F.col("name"), F.col("other_name"), F.col("edit_at")).alias("edits"),
         )
-        .where(F.col("edits") >= 0)
+        .where(F.col("edits").isNotNull())
     )
 
 
+def _edits(name: Column, other: Column, place: Column) -> Column:
+    """0 for equal names, 1 if they differ only at that place, and else null.
+
+    Spark's own edit distance takes time quadratic in the length, even with a threshold.
+    """
+    lengths = F.length(name), F.length(other)
+    after = F.greatest(*lengths) - place
+    same_before = F.left(name, place - 1) == F.left(other, place - 1)
+    same_after = F.right(name, after) == F.right(other, after)
+    one_edit = same_before & same_after & (F.abs(lengths[0] - lengths[1]) <= 1)
+    return F.when(name == other, 0).when(one_edit, 1)
+
+
 def _linked_spellings(people: DataFrame) -> DataFrame:
-    """Each ``spelling`` and ``other_spelling`` whose holders match, with the ``slices`` to use.
+    """Each ``spelling`` and ``other_spelling`` that match, with ``edit_at`` and ``slices``.
 
     Every name is listed whole and with each single character cut out. Two names are one edit
     apart exactly if they leave the same rest from the same cut, or one's rest is the other whole.
     So every pair that the join makes is a match.
     """
     cut, whole = F.col("cut"), F.col("cut") == 0
-    rest = F.when(whole, F.col("name")).otherwise(F.overlay("name", F.lit(""), cut, 1))
     # A rest can come from no more names than it has positions times possible characters.
     alike = Window.partitionBy("rest")
     others_leave_it = F.min("spelling").over(alike) < F.max("spelling").over(alike)
     shared = stage(
-        people.groupBy("spelling", "born_on", "name")
-        .agg(F.count("*").alias("holders"))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("name"))))
-        .select(F.xxhash64("born_on", rest).alias("rest"), "cut", "spelling", "holders")
+        _rests(people.groupBy("spelling", "born_on", "name").agg(F.count("*").alias("holders")))
         .withColumn("shared", others_leave_it | (whole & (F.col("holders") > 1)))
         .where("shared")
     )
     partners = shared.select(
         "rest",
+        cut.alias("edit_at"),
         F.explode(F.array(cut, F.lit(0))).alias("cut"),
         F.col("spelling").alias("partner"),
         F.col("holders").alias("partner_holders"),
@@ -85,5 +95,33 @@ def _linked_spellings(people: DataFrame) -> DataFrame:
             F.least("spelling", "partner").alias("spelling"),
             F.greatest("spelling", "partner").alias("other_spelling"),
         )
-        .agg(F.ceil(smaller_group / _HOLDERS_PER_SLICE).alias("slices"))
+        .agg(
+            F.max("edit_at").alias("edit_at"),
+            F.ceil(smaller_group / _HOLDERS_PER_SLICE).alias("slices"),
+        )
+    )
+
+
+def _rests(spellings: DataFrame) -> DataFrame:
+    """The hash ``rest`` of each birthday and name without character number ``cut``; 0 cuts none.
+
+    A text's hash is the XOR of those of its characters at their places. Characters before the cut
+    keep their place and those after it move up, so two running XORs give all rests in linear time.
+    """
+    cut = F.col("cut")
+    stays, moves = (F.when(cut > 0, F.xxhash64("character", cut - shift)) for shift in (0, 1))
+    name = Window.partitionBy("spelling").orderBy(cut)
+
+    def xor_up_to(last: int, hashes: Column) -> Column:
+        from_start = name.rowsBetween(Window.unboundedPreceding, last)
+        return F.zeroifnull(F.bit_xor(hashes).over(from_start))
+
+    end = Window.unboundedFollowing
+    after = xor_up_to(end, moves).bitwiseXOR(xor_up_to(0, moves))
+    rest = F.when(cut == 0, xor_up_to(end, stays)).otherwise(xor_up_to(-1, stays).bitwiseXOR(after))
+    characters = F.posexplode(F.array_prepend(F.split("name", ""), "")).alias("cut", "character")
+    return (
+        spellings.repartition("spelling")
+        .select("spelling", "born_on", "holders", characters)
+        .select(F.xxhash64("born_on", rest).alias("rest"), "cut", "spelling", "holders")
     )
