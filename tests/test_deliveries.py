@@ -1,7 +1,16 @@
 from datetime import date, datetime
 
+import pytest
+
 from tests.programmes import day
-from tests.support import as_frames, assert_matches_definition, assert_rows, sql_rows, stopping
+from tests.support import (
+    as_frames,
+    assert_matches_definition,
+    assert_rows,
+    rows_of,
+    sql_rows,
+    stopping,
+)
 from vialflow.plans.deliveries import append_dose_deliveries, upsert_transports
 from vialflow.plans.target import Target
 from vialflow.schema import DOSES, TRANSPORTS
@@ -34,13 +43,28 @@ def test_dose_deliveries_resume_without_touching_stored_rows(spark, messy_data,
     assert_incomplete_rows_are_quarantined(spark, target, DOSES, messy_data)
 
 
-def test_a_month_that_has_grown_is_applied_again(spark, tmp_path):
-    early = (day("05-01"), "North", "P1", datetime(2021, 5, 1))
-    late = (day("05-02"), "North", "P2", datetime(2021, 5, 30))
-    append_dose_deliveries(spark, as_frames(spark, {"doses": [early]}), str(tmp_path))
-    grown = as_frames(spark, {"doses": [early, late, late]})
-    receipts = append_dose_deliveries(spark, grown, str(tmp_path))
-    assert_rows(receipts, [(day("05-01"), 3, 0, 1, 1, 1, 2)])
+@pytest.mark.parametrize(
+    "job, table, row",
+    [
+        (append_dose_deliveries, DOSES, lambda code: (day("04-01"), "North", code)),
+        (upsert_transports, TRANSPORTS, lambda code: (code, "North", "South", None, day("04-01"))),
+    ],
+)
+def test_a_month_that_has_grown_ends_as_if_applied_once(spark, tmp_path, job, table, row):
+    received = [("A", 4, 9), ("B", 5, 1), (None, 5, 2), ("A", 5, 20), ("C", 5, 30), ("C", 5, 30)]
+    log = [(*row(code), datetime(2021, *stamp)) for code, *stamp in received]
+
+    def outcome(name, *instalments):
+        target = Target(spark, str(tmp_path / name))
+        for rows in instalments:
+            result = job(spark, as_frames(spark, {table.name: rows}), target.location)
+        return result, target.table(table).read(), target.quarantine(table).read()
+
+    for grown, at_once in zip(outcome("grown", log[:3], log), outcome("at_once", log)):
+        assert_rows(grown, rows_of(at_once))
+    if table is DOSES:
+        receipts = spark.read.parquet(f"{tmp_path}/grown/dose_receipts.parquet").drop("part")
+        assert_rows(receipts, [(day("04-01"), 1, 0, 0, 0, 1, 1), (day("05-01"), 5, 1, 1, 1, 2, 3)])
 
 
 def test_placeholder_and_missing_dates_do_not_stop_a_delivery(spark):

@@ -32,6 +32,16 @@ def anti_join(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> Da
     return lookup(rows, _distinct_keys(others, on), on, "left_anti")
 
 
+def on_dates_of(stored: DataFrame, rows: DataFrame, day: str) -> DataFrame:
+    """The stored rows on a date that ``rows`` has. Parquet statistics skip most of the others.
+
+    The calendar bounds the list of dates. They travel as text, because PySpark cannot make a
+    literal of a placeholder date before the year 1000.
+    """
+    dates = rows.select(day).distinct().select(F.col(day).cast("string")).collect()
+    return stored.where(F.col(day).isin([text for (text,) in dates if text]))
+
+
 def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Every row that holds its key's greatest value of ``order``, ties included."""
     latest = rows.groupBy(key).agg(F.max(order).alias(order))

@@ -1,5 +1,6 @@
 """Keeping stored logs current from monthly deliveries."""
 
+import re
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.dates import month_start
 from vialflow.functions.values import all_present, as_record, sum_where
+from vialflow.operators.joins import on_dates_of
 from vialflow.operators.quality import rules
 from vialflow.plans.target import Target
 from vialflow.runtime import run_together, stage
 from vialflow.schema import DOSES, RECEIVED_AT, TRANSPORTS, Table
+from vialflow.sources import files
 from vialflow.sources.store import AppendTable, UpsertTable, table_path
 from vialflow.sources.tables import Source, open_tables
 
+_DELIVERY_NAME = re.compile(r"\d{4}-\d\d-\d\d-\d{6}-\d+")
 _RECEIPT_COLUMNS = {
     "delivery_month": "date",
     "rows_read": "bigint",
@@ -40,13 +44,19 @@ class Delivery:
     month: date
     rows: DataFrame
 
+    @property
+    def month_name(self) -> str:
+        """Names the parts that describe the whole month, and are replaced when it has grown."""
+        return self.month.isoformat()[:7]
+
 
 def append_dose_deliveries(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Append the dose log to the stored ``doses`` month by month, never storing a key twice.
 
-    Running the job again applies only the deliveries that are new, changed or unfinished.
+    Running the job again applies only the deliveries that are new, changed or unfinished. A month
+    that has grown adds its new doses, and its quarantine and receipt replace the earlier ones.
 
     Returns each delivery's receipt: ``delivery_month``, ``rows_read``, how those divide into
     ``rows_incomplete, rows_known, rows_repeated, rows_appended``, and ``table_rows`` afterwards.
@@ -56,7 +66,7 @@ def append_dose_deliveries(
     deliveries = monthly_deliveries(open_tables(spark, source)["doses"])
     for delivery in deliveries:
         append_doses(delivery, into)
-    return _receipts(into).read(delivery.name for delivery in deliveries)
+    return _receipts(into).read(delivery.month_name for delivery in deliveries)
 
 
 def upsert_transports(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -91,42 +101,41 @@ def monthly_deliveries(log: DataFrame) -> list[Delivery]:
 
 def append_doses(delivery: Delivery, target: Target) -> None:
     """Append a delivery's new doses, quarantine its incomplete rows and store its receipt."""
-    doses, quarantine, receipts = target.table(DOSES), target.quarantine(DOSES), _receipts(target)
-    if all(table.has(delivery.name) for table in (doses, quarantine, receipts)):
+    doses, month = target.table(DOSES), delivery.month_name
+    if doses.has(delivery.name):
         return
     target.log.require_finished()
 
-    key, stored = list(DOSES.key), doses.read_without(delivery.name)
-    known = _on_dates_of(delivery, stored, "held_on").withColumn("known", F.lit(True))
-    keys = stage(
-        delivery.rows.groupBy(key).agg(F.count("*").alias("copies")).join(known, key, "left")
-    )
-    new = all_present(key) & F.col("known").isNull()
+    # Deliveries are named by date, and loads, which count as earlier than all of them, are not.
+    names = doses.parts()
+    not_earlier = [part for part in names if _DELIVERY_NAME.fullmatch(part) and part > month]
+    earlier = doses.read(part for part in names if part not in not_earlier)
+    stored = earlier.withColumn("known", F.lit(True))
+    stored = stored.union(doses.read(not_earlier).withColumn("known", F.lit(False)))
+
+    key, known = list(DOSES.key), F.col("known")
+    keys = delivery.rows.groupBy(key).agg(F.count("*").alias("copies"))
+    keys = stage(keys.join(on_dates_of(stored, delivery.rows, "held_on"), key, "left"))
+    new = all_present(key) & ~known.eqNullSafe(True)
     receipt = keys.agg(
         F.lit(delivery.month).alias("delivery_month"),
         F.zeroifnull(F.sum("copies")).alias("rows_read"),
         sum_where("copies", ~all_present(key)).alias("rows_incomplete"),
-        sum_where("copies", F.col("known")).alias("rows_known"),
+        sum_where("copies", known).alias("rows_known"),
         sum_where(F.col("copies") - 1, new).alias("rows_repeated"),
         F.count_if(new).alias("rows_appended"),
-    ).withColumn("table_rows", stored.agg(F.count("*")).scalar() + F.col("rows_appended"))
-    parts = [
-        (doses, keys.where(new)),
-        (quarantine, _incomplete(delivery, DOSES)),
-        (receipts, receipt),
-    ]
-    writes = {
-        table.path: partial(table.append, rows, delivery.name)
-        for table, rows in parts
-        if not table.has(delivery.name)
-    }
+    ).withColumn("table_rows", earlier.agg(F.count("*")).scalar() + F.col("rows_appended"))
+    parts = [(target.quarantine(DOSES), _incomplete(delivery, DOSES)), (_receipts(target), receipt)]
+    writes = {table.path: partial(table.append, rows, month) for table, rows in parts}
     run_together(target.spark, writes)
+    # Written last, this part marks the delivery as done.
+    doses.append(keys.where(all_present(key) & known.isNull()), delivery.name)
 
 
 def merge_transports(delivery: Delivery, target: Target) -> None:
     """Insert a delivery's new moves, update the stored ones and quarantine incomplete keys."""
-    moves, quarantine = _moves(target), target.quarantine(TRANSPORTS)
-    if quarantine.has(delivery.name):
+    moves, done = _moves(target), f"{target.location}/_merged_transports/{delivery.name}"
+    if files.exists(target.spark, done):
         return
 
     delivered = delivery.rows.where(all_present(TRANSPORTS.key)).withColumns(
@@ -136,7 +145,7 @@ def merge_transports(delivery: Delivery, target: Target) -> None:
         }
     )
     merged = (
-        _on_dates_of(delivery, moves.read(), "departed_on")
+        on_dates_of(moves.read(), delivery.rows, "departed_on")
         .unionByName(delivered, allowMissingColumns=True)
         .groupBy(*TRANSPORTS.key)
         .agg(
@@ -148,8 +157,9 @@ def merge_transports(delivery: Delivery, target: Target) -> None:
         .select(*TRANSPORTS.key, "arrival.*", "last_received_on")
     )
     moves.upsert(merged, moves.next_version())
-    # Written last, this part marks the delivery as done. Merging it twice would do no harm.
-    quarantine.append(_incomplete(delivery, TRANSPORTS), delivery.name)
+    target.quarantine(TRANSPORTS).append(_incomplete(delivery, TRANSPORTS), delivery.month_name)
+    # A stop before this has the delivery merged twice, which does no harm.
+    files.touch(target.spark, done)
 
 
 def _receipts(target: Target) -> AppendTable:
@@ -161,16 +171,6 @@ def _moves(target: Target) -> UpsertTable:
     return UpsertTable(target.spark, path, _MOVE_COLUMNS, TRANSPORTS.key)
 
 
-def _on_dates_of(delivery: Delivery, stored: DataFrame, day: str) -> DataFrame:
-    """The stored rows that the delivery could match. Parquet statistics skip most of the others.
-
-    The calendar bounds the list of dates. They travel as text, because PySpark cannot make a
-    literal of a placeholder date before the year 1000.
-    """
-    dates = delivery.rows.select(day).distinct().select(F.col(day).cast("string")).collect()
-    return stored.where(F.col(day).isin([text for (text,) in dates if text]))
-
-
 def _incomplete(delivery: Delivery, table: Table) -> DataFrame:
     return (
         delivery.rows.where(~all_present(table.key))
