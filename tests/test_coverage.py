@@ -1,8 +1,10 @@
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from tests.programmes import STAMP, day
-from tests.support import as_frames, assert_rows, rows_of, sql_rows
+from tests.support import as_frames, assert_rows, rows_of, settings, sql_rows
 from vialflow.operators.coverage import age_bands, completion, courses, uptake
 
 
@@ -110,3 +112,46 @@ def test_age_quantiles_are_within_a_hundredth_of_their_rank(spark, medium_data):
             assert age in ages[week]
             assert bisect_left(ages[week], age) / doses <= share + 0.01
             assert bisect_right(ages[week], age) / doses >= share - 0.01
+
+
+def test_dosing_errors_name_what_is_wrong_with_each_dose(spark):
+    given = [("03-01", "A"), ("03-01", "B"), ("03-14", "A"), ("03-28", "A")]
+    tables = {
+        "vaccine_types": [("V01", "One", 2, 2, 8)],
+        "batches": [("B1", 99, "V01", None, None, None, None)],
+        "sessions": [(day(on), "A", "B1") for on, _ in given],
+        "patients": [("P1", None, None, None)],
+        "doses": [(day(on), at, code, STAMP) for on, at in given for code in ("P1", "unknown")],
+    }
+    assert_rows(
+        courses.dosing_errors(spark, as_frames(spark, tables)),
+        [
+            ("P1", day("03-01"), "A", "V01", 1, True, False, False),
+            ("P1", day("03-01"), "B", None, 1, True, False, False),
+            ("P1", day("03-14"), "A", "V01", 2, False, True, False),
+            ("P1", day("03-28"), "A", "V01", 3, False, False, True),
+        ],
+    )
+
+
+def test_corrected_status_and_curve_count_a_person_with_three_doses_once(spark):
+    dates = [day("03-01"), day("04-01"), day("05-01")]
+    tables = {
+        "batches": [("B1", 99, "V01", None, None, None, None)],
+        "sessions": [(on, "A", "B1") for on in dates],
+        "patients": [(f"P{count}", None, None, None) for count in range(4)],
+        "doses": [(on, "A", f"P{count}", STAMP) for count in range(4) for on in dates[:count]],
+    }
+    tables = as_frames(spark, tables)
+    status = age_bands.patient_dose_status_corrected(spark, tables)
+    assert_rows(status.select("patient_id", "dose_count"), [(f"P{n}", min(n, 2)) for n in range(4)])
+    assert_rows(uptake.second_dose_curve_corrected(spark, tables), [(dates[1], "01-04-21", 2)])
+
+
+def test_the_pairs_of_one_patient_are_made_by_several_tasks(spark):
+    doses = [(day("01-01") + timedelta(days), "A", "P1", STAMP) for days in range(400)]
+    tables = as_frames(spark, {"patients": [("P1", None, None, None)], "doses": doses})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        by_task = courses.all_dose_pairs(tables).groupBy(F.spark_partition_id())
+        made = dict(by_task.count().collect())
+    assert sum(made.values()) == 400 * 399 // 2 > 2 * max(made.values())

@@ -16,6 +16,8 @@ from vialflow.sources.tables import Source, Tables, open_tables
 
 # Quantile estimates are off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 1000
+# A patient's row is repeated in blocks, so that no list grows with their number of pairs.
+_COPIES_PER_BLOCK = 1024
 
 
 def patient_age_groups(
@@ -35,10 +37,13 @@ def patient_dose_status(
 
     Returns ``patient_id, name, born_on, gender, age_group, dose_count``.
     """
+    block_starts = F.sequence(F.lit(0), F.col("entries") - 1, F.lit(_COPIES_PER_BLOCK))
+    in_block = F.least(F.col("entries") - F.col("before"), F.lit(_COPIES_PER_BLOCK))
     return (
         _entries_per_patient(open_tables(spark, source), as_of)
-        .withColumn("entry", F.explode(F.sequence(F.lit(1), "entries")))
-        .drop("entries", "entry")
+        .withColumn("before", F.explode(block_starts))
+        .withColumn("entry", F.explode(F.sequence(F.lit(1), in_block)))
+        .drop("entries", "before", "entry")
     )
 
 
@@ -205,7 +210,7 @@ def _entries_per_patient(tables: Tables, as_of: date) -> DataFrame:
     counts = (
         pair_counts(tables)
         .groupBy("patient_id")
-        .agg(F.sum("pairs").alias("pairs"), F.sum("products").alias("products"))
+        .agg(F.sum("pairs").alias("pairs"), F.count("*").alias("products"))
     )
     paired, dosed = F.col("pairs") > 0, F.col("products") > 0
     return (

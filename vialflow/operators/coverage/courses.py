@@ -1,6 +1,6 @@
 """Each patient's course of doses.
 
-Windows here run over one row per patient and date, or per patient, date and product. A code that
+Windows and lists here hold one entry per date of a patient, or per date and product. A code that
 many unidentified people share therefore costs no more than the calendar is long.
 """
 
@@ -11,10 +11,13 @@ from vialflow.functions.dates import month_start
 from vialflow.functions.values import all_present, any_of, count_present
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
-from vialflow.operators.sequences import running_total, with_row_index
+from vialflow.operators.sequences import with_row_index
 from vialflow.sources.store import replace_table
 from vialflow.sources.tables import Source, Tables, open_tables
 
+# A task pairs this many of a patient's doses with their later ones.
+_DOSES_PER_SLICE = 16
+
 
 def dose_pairs(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Save every earlier and later dose of each registered patient, with their products.
@@ -118,19 +121,18 @@ def dose_intervals(spark: SparkSession, source: Source) -> DataFrame:
 
 def all_dose_pairs(tables: Tables) -> DataFrame:
     """The rows of ``dose_pairs``, unsaved and unnumbered."""
-    histories = (
-        _dated_products(tables)
-        .groupBy("patient_id")
-        .agg(
-            F.collect_list(F.struct("held_on", "type_id")).alias("doses"),
-            (F.min("held_on") < F.max("held_on")).alias("several_dates"),
-        )
-    )
+    last = F.zeroifnull(F.array_size("doses") - 1)
+    first_on, last_on = (F.get("doses", position)["held_on"] for position in (0, last))
+    several_dates = (first_on < last_on).alias("several_dates")
+    slice_starts = F.sequence(F.lit(0), last, F.lit(_DOSES_PER_SLICE))
+    own_doses = F.slice("doses", F.col("slice_start") + 1, _DOSES_PER_SLICE)
     later_doses = F.filter("doses", lambda dose: dose["held_on"] > F.col("earlier.held_on"))
     return (
         tables["patients"]
-        .join(histories, "patient_id", "left")
-        .withColumn("earlier", F.explode_outer("doses"))
+        .join(dose_histories(tables), "patient_id", "left")
+        .select("patient_id", "doses", several_dates, F.explode(slice_starts).alias("slice_start"))
+        .repartition("patient_id", "slice_start")
+        .withColumn("earlier", F.explode_outer(own_doses))
         .withColumn("later", F.explode_outer(later_doses))
         .where(F.col("later").isNotNull() | ~F.col("several_dates").eqNullSafe(True))
         .select(
@@ -161,30 +163,32 @@ def first_two_doses(tables: Tables) -> DataFrame:
     )
 
 
+def dose_histories(tables: Tables) -> DataFrame:
+    """The sorted ``doses`` of each ``patient_id``: every ``held_on`` and ``type_id`` once.
+
+    The product is null where it is unknown.
+    """
+    doses = F.sort_array(F.collect_set(F.struct("held_on", "type_id"))).alias("doses")
+    return facts.with_batch(facts.doses(tables), tables, "left").groupBy("patient_id").agg(doses)
+
+
 def pair_counts(tables: Tables, known_products_only: bool = False) -> DataFrame:
     """Count the rows of ``dose_pairs`` without making them.
 
-    Returns, per ``patient_id`` and ``held_on``, the number of ``products`` given that day and
-    the number of ``pairs`` that end on it.
+    Returns each entry of ``dose_histories`` with its ``patient_id``, its ``position`` from 0, its
+    ``held_on`` and the number of ``pairs`` that end with it.
     """
-    doses = _dated_products(tables)
-    if known_products_only:
-        doses = doses.where(F.col("type_id").isNotNull())
-    earlier = running_total("products", "held_on", per=["patient_id"]) - F.col("products")
+    counts = F.col("type_id").isNotNull() if known_products_only else F.lit(True)
+    by_date = Window.partitionBy("patient_id", counts).orderBy("held_on")
+    pairs = F.when(counts, F.rank().over(by_date) - 1).otherwise(0).alias("pairs")
     return (
-        doses.repartition("patient_id")
-        .groupBy("patient_id", "held_on")
-        .agg(F.count("*").alias("products"))
-        .withColumn("pairs", F.col("products") * earlier)
+        dose_histories(tables)
+        .select("patient_id", F.posexplode("doses").alias("position", "dose"))
+        .select("patient_id", "position", "dose.*")
+        .select("patient_id", "position", "held_on", pairs)
     )
 
 
-def _dated_products(tables: Tables) -> DataFrame:
-    """Each ``patient_id, held_on, type_id`` once; the product is null where it is unknown."""
-    traced = facts.with_batch(facts.doses(tables), tables, "left")
-    return traced.select("patient_id", "held_on", "type_id").distinct()
-
-
 def _numbered_doses(tables: Tables) -> DataFrame:
     """Every dose with its batch's columns and the place of its date in the patient's course."""
     day = ["patient_id", "held_on"]

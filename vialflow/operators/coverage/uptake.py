@@ -10,7 +10,7 @@ from vialflow.operators import facts
 from vialflow.operators.coverage.courses import first_two_doses, pair_counts
 from vialflow.operators.sequences import running_total
 from vialflow.sources.store import replace_table
-from vialflow.sources.tables import Source, open_tables
+from vialflow.sources.tables import Source, Tables, open_tables
 
 
 def first_dose_curve(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,13 +30,8 @@ def second_dose_curve(spark: SparkSession, source: Source) -> DataFrame:
 
     Returns ``held_on, date_label, total``.
     """
-    tables = open_tables(spark, source)
-    pairs = (
-        pair_counts(tables, known_products_only=True)
-        .where(F.col("pairs") > 0)
-        .join(tables["patients"].select("patient_id"), "patient_id")
-    )
-    return _curve(pairs, rise=F.sum("pairs"))
+    doses = _starts_and_pairs(open_tables(spark, source))
+    return _curve(doses.where(F.col("pairs") > 0), rise=F.sum("pairs"))
 
 
 def second_dose_curve_corrected(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,8 +48,17 @@ def uptake_timeline(spark: SparkSession, source: Source) -> DataFrame:
 
     Returns ``held_on, first_total, second_total``.
     """
-    tables = open_tables(spark, source)
-    return align_curves(first_dose_curve(spark, tables), second_dose_curve(spark, tables))
+    return (
+        _starts_and_pairs(open_tables(spark, source))
+        .where(F.col("starts") + F.col("pairs") > 0)
+        .groupBy("held_on")
+        .agg(F.sum("starts").alias("starts"), F.sum("pairs").alias("pairs"))
+        .select(
+            "held_on",
+            running_total("starts", "held_on").alias("first_total"),
+            running_total("pairs", "held_on").alias("second_total"),
+        )
+    )
 
 
 def uptake_timeline_corrected(spark: SparkSession, source: Source) -> DataFrame:
@@ -143,6 +147,20 @@ def align_curves(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second).select("held_on", *totals).distinct()
 
 
+def _starts_and_pairs(tables: Tables) -> DataFrame:
+    """For each dose's ``held_on``, what it adds to the two curves: ``starts`` and ``pairs``."""
+    register = tables["patients"].select("patient_id", F.lit(True).alias("registered"))
+    return (
+        pair_counts(tables, known_products_only=True)
+        .join(register, "patient_id", "left")
+        .select(
+            "held_on",
+            (F.col("position") == 0).cast("int").alias("starts"),
+            F.when(F.col("registered"), F.col("pairs")).otherwise(0).alias("pairs"),
+        )
+    )
+
+
 def _curve(events: DataFrame, rise: Column) -> DataFrame:
     per_day = events.groupBy("held_on").agg(rise.alias("rise"))
     return per_day.select(

@@ -31,8 +31,8 @@ def with_row_index(rows: DataFrame, name: str = "row_index") -> DataFrame:
     )
     sizes = placed.groupBy("_file").agg(F.count("*").alias("_size"))
     rows_before = F.sum("_size").over(Window.orderBy("_file")) - F.col("_size")
-    # One short row per staged file: no larger than Spark's own listing of those files.
-    offsets = F.broadcast(sizes.select("_file", rows_before.alias("_offset")))
+    # Once staged, the offsets have a measured size, by which Spark decides to broadcast them.
+    offsets = stage(sizes.select("_file", rows_before.alias("_offset")))
     index = (F.col("_offset") + F.col("_position")).alias(name)
     return placed.join(offsets, "_file").select(index, *rows.columns)
 
