@@ -88,6 +88,20 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Stage the rows so that any number of joins on ``key`` read them without a shuffle."""
+    spark = rows.sparkSession
+    folder, name = scratch_folder(spark, "buckets"), f"vialflow_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+    writer.sortBy(key).saveAsTable(name, path=folder)
+    files.remove_at_exit(spark, folder)
+    staged = spark.table(name)
+    # Only a catalog can record buckets. The frame now knows them, and the files outlive the entry.
+    spark.sql(f"DROP TABLE {name}")
+    return staged
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as part of the plan, so that reading them starts no Python worker."""
     fields = StructType.fromDDL(schema)

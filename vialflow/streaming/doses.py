@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.values import all_present
 from vialflow.operators import facts
+from vialflow.operators.joins import on_dates_of
 from vialflow.operators.supply.demand import utilisation_of
+from vialflow.runtime import stage
 from vialflow.schema import DOSES
 from vialflow.sources.tables import Source
 from vialflow.streaming.jobs import Pace, append_streams, open_streams, upsert_stream
@@ -37,7 +39,8 @@ def stream_session_utilisation(
 ) -> DataFrame:
     """Keep ``session_utilisation`` current in the table ``live_utilisation``.
 
-    Only the sessions whose attendance changed are looked up in the static tables.
+    The sessions are staged by date when the job starts, and a micro-batch reads only the dates on
+    which attendance changed.
 
     Returns the stored ``held_on, station, attendees, amount, utilisation``.
     """
@@ -48,14 +51,15 @@ def stream_session_utilisation(
         .groupBy(facts.SESSION)
         .agg(F.count("*").alias("attendees"))
     )
-    return upsert_stream(
-        facts.with_batch(attendance, tables, "left"),
-        "live_utilisation",
-        facts.SESSION,
-        output,
-        pace,
-        finish=lambda changes: utilisation_of(changes.where(F.col("batch_id").isNotNull())),
-    )
+    sessions = facts.session_batches(tables).select(*facts.SESSION, "amount")
+    sessions = stage(sessions.orderBy("held_on", "station"))
+
+    def finish(changes: DataFrame) -> DataFrame:
+        changes = stage(changes)
+        of_those_days = on_dates_of(sessions, changes, "held_on")
+        return utilisation_of(changes.join(of_those_days, facts.SESSION))
+
+    return upsert_stream(attendance, "live_utilisation", facts.SESSION, output, pace, finish)
 
 
 def stream_dose_status(

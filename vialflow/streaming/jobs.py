@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from vialflow.runtime import scratch_folder, supply_settings
+from vialflow.runtime import literal_rows, scratch_folder, supply_settings
 from vialflow.schema import Table
 from vialflow.sources.store import UpsertTable, table_path
 from vialflow.sources.tables import Source, Tables, open_tables
@@ -86,7 +86,8 @@ def upsert_stream(
     """
     spark = aggregates.sparkSession
     output = output or scratch_folder(spark, "stream")
-    table = UpsertTable(spark, table_path(output, name), dict(finish(aggregates).dtypes), key)
+    no_changes = literal_rows(spark, [], aggregates.schema.toDDL())
+    table = UpsertTable(spark, table_path(output, name), dict(finish(no_changes).dtypes), key)
     writer = aggregates.writeStream.outputMode("update").foreachBatch(
         lambda changes, batch_number: table.upsert(finish(changes), batch_number)
     )
@@ -102,7 +103,7 @@ def _run(
     with ExitStack() as stop_all:
         running = []
         # A query copies the settings at its start, so the session can have its own back at once.
-        with _state_settings(spark):
+        with state_settings(spark):
             for name, writer in writers.items():
                 checkpoint = f"{output}/checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -112,7 +113,8 @@ def _run(
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """The settings that a stream starts with, where the session leaves them open."""
     supplied = supply_settings(spark, _STATE_SETTINGS)
     try:
         yield

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from vialflow import defaults
 from vialflow.functions.dates import week_start
 from vialflow.operators import facts
+from vialflow.runtime import stage_in_buckets
 from vialflow.schema import DIAGNOSES, DOSES
 from vialflow.sources.tables import Source
-from vialflow.streaming.jobs import Pace, append_streams, open_streams, upsert_stream
+from vialflow.streaming.jobs import (
+    Pace,
+    append_streams,
+    open_streams,
+    state_settings,
+    upsert_stream,
+)
 from vialflow.streaming.repeats import thin_repeats
 
 
@@ -46,14 +53,17 @@ def stream_critical_alerts(
 ) -> DataFrame:
     """Append one alert to ``critical_alerts`` for each critical symptom soon after a dose.
 
-    The patient must be registered. Either record may arrive first, and repeats raise nothing.
+    The patient must be registered when the job starts. Either record may arrive first, and repeats
+    raise nothing.
 
     Returns the stored ``patient_id, held_on, station, symptom, diagnosed_on, days_after``.
     """
     tables = open_streams(spark, source, pace, DOSES, DIAGNOSES)
     critical = thin_repeats(facts.critical(facts.diagnosis_records(tables), tables)).distinct()
+    with state_settings(spark):
+        register = stage_in_buckets(tables["patients"].select("patient_id"), "patient_id")
     # Unregistered patients drop out by having no days to watch.
-    register = tables["patients"].select("patient_id", F.lit(within_days).alias("watched_days"))
+    register = register.withColumn("watched_days", F.lit(within_days))
     # Each diagnosis names the days its dose could have been on. The join's state is then keyed
     # by patient and day, so a row is compared only with its matches.
     suspect_days = (
@@ -61,11 +71,10 @@ def stream_critical_alerts(
         .withColumn("days_after", F.explode(F.sequence(F.lit(0), "watched_days")))
         .withColumn("held_on", F.date_sub("diagnosed_on", "days_after"))
     )
-    # Dropping repeated alerts rather than repeated doses spares a second copy of all doses.
     alerts = (
         thin_repeats(facts.dose_records(tables))
+        .distinct()
         .join(suspect_days, ["patient_id", "held_on"])
         .select("patient_id", "held_on", "station", "symptom", "diagnosed_on", "days_after")
-        .distinct()
     )
     return append_streams({"critical_alerts": alerts}, output, pace)["critical_alerts"]
