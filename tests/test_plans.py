@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.programmes import day
 from tests.support import plan_of, settings
 from vialflow.catalogue import JOBS
+from vialflow.operators.coverage.courses import dose_histories
 from vialflow.operators.workforce.tracing import visits
+from vialflow.runtime import stage_in_buckets
+from vialflow.schema import TABLES
 from vialflow.sources.tables import open_tables
 
 LOG_FILE = re.compile(r"/(doses|diagnoses|transports|sessions|shifts)\.parquet")
@@ -39,6 +43,10 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if re.search(rf"FileScan.*/{table}\.parquet", line)]
 
 
+def children_of(node):
+    return [node.children().apply(index) for index in range(node.children().size())]
+
+
 def shuffled_unreduced(node, above=None):
     """The log scans whose rows reach a shuffle without passing an aggregation first."""
     name = node.nodeName()
@@ -47,8 +55,7 @@ def shuffled_unreduced(node, above=None):
         return [is_log[1]] if is_log and above == "Exchange" else []
     if name.endswith(("Exchange", "Aggregate")):
         above = name
-    children = (node.children().apply(index) for index in range(node.children().size()))
-    return [log for child in children for log in shuffled_unreduced(child, above)]
+    return [log for child in children_of(node) for log in shuffled_unreduced(child, above)]
 
 
 def first_plan(frame):
@@ -83,3 +90,56 @@ def test_each_log_is_read_once_and_its_dates_are_parsed_once(spark, medium_data,
 def test_tracing_one_worker_does_not_shuffle_the_registers(spark, medium_data):
     plan = plan_of(JOBS["contact_trace_corrected"](spark, medium_data, end=day("05-06")))
     assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"] * 2
+
+
+def test_the_timeline_reads_the_dose_log_once_and_shuffles_it_three_times(spark, medium_data):
+    plan = executed_plan(JOBS["uptake_timeline"](spark, medium_data))
+    assert len(scans(plan, "doses")) == 1
+    by_patient = dose_histories(open_tables(spark, medium_data))
+    assert shuffles_above(first_plan(by_patient), "doses") == [3]
+
+
+def shuffles_above(node, table):
+    """For each scan of a table, the number of shuffles that its rows pass."""
+    if node.nodeName().startswith("Scan"):
+        return [0] if f"/{table}.parquet" in node.simpleString(100) else []
+    below = (count for child in children_of(node) for count in shuffles_above(child, table))
+    return [count + (node.nodeName() == "Exchange") for count in below]
+
+
+def shuffled_bytes(node):
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return shuffled_bytes(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+    own = node.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+    return own + sum(map(shuffled_bytes, children_of(node)))
+
+
+def test_the_estimate_shuffles_far_less_than_the_exact_report(spark, large_data):
+    def moved(name):
+        frame = JOBS[name](spark, large_data)
+        frame.collect()
+        return shuffled_bytes(frame._jdf.queryExecution().executedPlan())
+
+    assert moved("approx_symptom_frequency") < 0.7 * moved("symptom_frequency")
+
+
+@pytest.mark.parametrize("name", ["run_sql_reports", "run_analytics", "load_with_quarantine"])
+def test_a_job_of_many_steps_reads_each_raw_log_once(spark, tidy_data, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    JOBS[name](spark, tidy_data)
+    for table in TABLES if name.startswith("load") else ("doses", "diagnoses"):
+        assert sum(tidy_data in scan for plan in plans for scan in scans(plan, table)) == 1, table
+
+
+def test_a_register_staged_in_buckets_is_joined_without_a_shuffle(spark, medium_data):
+    tables = open_tables(spark, medium_data)
+    register = stage_in_buckets(tables["patients"], "patient_id")
+    assert executed_plan(tables["doses"].join(register, "patient_id")).count("Exchange") == 1
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]

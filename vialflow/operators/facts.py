@@ -5,18 +5,32 @@ input for an aggregation that repeats cannot change, such as a minimum. They mus
 that shuffles: copies of one row compress so well that Spark does not see their key as hot.
 """
 
-from pyspark.sql import DataFrame
+from collections import ChainMap
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialflow.functions.dates import parse_typed_date
 from vialflow.functions.values import all_present
 from vialflow.operators.joins import lookup
+from vialflow.runtime import run_together, stage
 from vialflow.schema import DIAGNOSES, DOSES, SESSIONS, TRANSPORTS, Table
 from vialflow.sources.tables import Tables
 
 SESSION = list(SESSIONS.key)
 CRITICAL = 1
 
+# The names under which a set of tables may carry facts that are already worked out.
+_DOSES, _DIAGNOSES, _SESSION_BATCHES = "distinct doses", "distinct diagnoses", "session batches"
+
+
+def with_shared_facts(spark: SparkSession, tables: Tables) -> Tables:
+    """The tables with their doses, diagnoses and session batches staged once, for many queries."""
+    wanted = {"doses": doses, "diagnoses": diagnoses, _SESSION_BATCHES: session_batches}
+    staged = run_together(spark, {name: partial(stage, of(tables)) for name, of in wanted.items()})
+    return ChainMap({_DOSES: staged["doses"], _DIAGNOSES: staged["diagnoses"]}, staged, tables)
+
 
 def with_parsed_dates(rows: DataFrame, table: Table) -> DataFrame:
     """Turn the table's hand-typed dates into dates, unless a load has already done so."""
@@ -40,7 +54,7 @@ def dose_records(tables: Tables) -> DataFrame:
 
 def doses(tables: Tables) -> DataFrame:
     """One row per dose: a patient's attendance at a station on a day."""
-    return dose_records(tables).distinct()
+    return tables[_DOSES] if _DOSES in tables else dose_records(tables).distinct()
 
 
 def dose_days(tables: Tables) -> DataFrame:
@@ -62,6 +76,8 @@ def sessions(tables: Tables) -> DataFrame:
 
 def session_batches(tables: Tables) -> DataFrame:
     """The sessions whose batch is registered, with that batch's columns."""
+    if _SESSION_BATCHES in tables:
+        return tables[_SESSION_BATCHES]
     batches = tables["batches"].withColumnRenamed("station", "recorded_station")
     return lookup(sessions(tables), batches, "batch_id")
 
@@ -93,7 +109,7 @@ def diagnosis_records(tables: Tables) -> DataFrame:
 
 def diagnoses(tables: Tables) -> DataFrame:
     """One row per patient, symptom and date, in however many forms the date was typed."""
-    return diagnosis_records(tables).distinct()
+    return tables[_DIAGNOSES] if _DIAGNOSES in tables else diagnosis_records(tables).distinct()
 
 
 def registered(rows: DataFrame, tables: Tables) -> DataFrame:

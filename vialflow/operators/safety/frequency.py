@@ -22,20 +22,48 @@ def symptom_frequency(spark: SparkSession, source: Source) -> DataFrame:
     Returns ``type_id, symptom, frequency``, sorted by product and symptom.
     """
     tables = open_tables(spark, source)
-    counted = _cases_and_recipients(tables, person=F.col("patient_id"), cases=F.count("*"))
+    first_doses = (
+        lookup(facts.doses(tables), _session_products(tables), facts.SESSION)
+        .groupBy(F.col("patient_id").alias("person"), "type_id")
+        .agg(F.min("held_on").alias("first_on"))
+    )
+    last_reports = (
+        facts.catalogued(facts.diagnosis_records(tables), tables)
+        .groupBy(F.col("patient_id").alias("person"), "symptom")
+        .agg(F.max("diagnosed_on").alias("last_on"))
+    )
+    # Counting the dates rather than the rows lets Spark reuse the shuffle of the first doses.
+    counted = _cases_and_recipients(first_doses, last_reports, people=F.count("first_on"))
     return counted.select("type_id", "symptom", "frequency").orderBy("type_id", "symptom")
 
 
 def approx_symptom_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate ``symptom_frequency``, with the counts behind it, to within a few per cent.
 
-    Patients are told apart by a 64-bit hash instead of their codes, and cases are counted with
-    sketches.
+    Patients, sessions and symptoms travel as hashes, and people are counted with sketches. Repeated
+    doses are not removed first and each log is shuffled by patient only once, so far fewer bytes
+    move than for the exact report. Every row is still read.
 
     Returns ``type_id, symptom, cases, recipients, frequency``.
     """
-    cases = F.hll_sketch_estimate(distinct_sketch("person"))
-    return _cases_and_recipients(open_tables(spark, source), F.xxhash64("patient_id"), cases)
+    tables = open_tables(spark, source)
+    person = F.xxhash64("patient_id").alias("person")
+    session = F.xxhash64(*facts.SESSION).alias("session")
+    doses = lookup(
+        facts.dose_records(tables).select(session, person, "held_on"),
+        _session_products(tables).select(session, "type_id"),
+        "session",
+    )
+    reports = facts.catalogued(facts.diagnosis_records(tables), tables)
+    reports = reports.select(person, F.xxhash64("symptom").alias("symptom"), "diagnosed_on")
+    counted = _cases_and_recipients(
+        _per_person(doses, "type_id", F.min("held_on").alias("first_on")),
+        _per_person(reports, "symptom", F.max("diagnosed_on").alias("last_on")),
+        people=F.hll_sketch_estimate(distinct_sketch("person")),
+    )
+    names = tables["symptoms"].select(F.xxhash64("symptom").alias("hashed"), "symptom")
+    named = counted.withColumnRenamed("symptom", "hashed").join(names, "hashed")
+    return named.select(counted.columns)
 
 
 def symptom_frequency_labels(
@@ -63,31 +91,34 @@ def label_frequencies(
     return catalogue.join(labels, "symptom", "left").fillna(UNSEEN)
 
 
-def _cases_and_recipients(tables: Tables, person: Column, cases: Column) -> DataFrame:
+def _session_products(tables: Tables) -> DataFrame:
+    products = tables["vaccine_types"].select("type_id")
+    return lookup(facts.session_batches(tables), products, "type_id", "left_semi")
+
+
+def _per_person(events: DataFrame, kind: str, day: Column) -> DataFrame:
+    """Aggregate by person and kind, leaving the rows partitioned by person for the join.
+
+    A person's events travel as a set, which the calendar and the catalogue bound.
+    """
+    details = F.struct(*events.drop("person").columns)
+    gathered = events.groupBy("person").agg(F.collect_set(details).alias("events"))
+    return gathered.select("person", F.inline("events")).groupBy("person", kind).agg(day)
+
+
+def _cases_and_recipients(
+    first_doses: DataFrame, last_reports: DataFrame, people: Column
+) -> DataFrame:
     """Count the ``cases`` of each product and symptom, and each product's recipients.
 
     Only a person's first dose of a product and last report of a symptom matter. Both logs are
     reduced to those before they meet, so the catalogues bound what one person adds to the join.
     """
-    products = tables["vaccine_types"].select("type_id")
-    sessions = lookup(facts.session_batches(tables), products, "type_id", "left_semi")
-    first_doses = (
-        lookup(facts.doses(tables), sessions, facts.SESSION)
-        .groupBy(person.alias("person"), "type_id")
-        .agg(F.min("held_on").alias("first_on"))
-    )
-    last_reports = (
-        facts.catalogued(facts.diagnosis_records(tables), tables)
-        .groupBy(person.alias("person"), "symptom")
-        .agg(F.max("diagnosed_on").alias("last_on"))
-    )
-    # Counting the dates rather than the rows lets Spark reuse the shuffle of the first doses.
-    recipients = first_doses.groupBy("type_id").agg(F.count("first_on").alias("recipients"))
     return (
         first_doses.join(last_reports, "person")
         .where(F.col("last_on") >= F.col("first_on"))
         .groupBy("type_id", "symptom")
-        .agg(cases.alias("cases"))
-        .join(recipients, "type_id")
+        .agg(people.alias("cases"))
+        .join(first_doses.groupBy("type_id").agg(people.alias("recipients")), "type_id")
         .withColumn("frequency", F.col("cases") / F.col("recipients"))
     )

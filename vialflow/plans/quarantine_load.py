@@ -1,5 +1,6 @@
 """The lenient load: every valid row is stored, and the rest is set aside with a reason."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.values import as_record
 from vialflow.operators import facts
+from vialflow.operators.joins import lookup
 from vialflow.operators.quality import rules
+from vialflow.operators.quality.cleaning import with_date_formats
 from vialflow.operators.stacking import union_all
 from vialflow.plans.target import Target, load_id_of
-from vialflow.runtime import run_together
+from vialflow.runtime import run_together, stage
 from vialflow.schema import TABLES, Table
 from vialflow.sources.tables import Source, Tables, open_tables
 
@@ -18,14 +21,19 @@ LOADED = "loaded"
 
 
 def load_with_quarantine(
-    spark: SparkSession, source: Source, target: str | None = None, load_id: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    load_id: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Append the valid rows of the twelve raw tables to ``target`` and quarantine the others.
 
     A row gets the first outcome that fits: ``dropped`` (an incomplete or unreadable diagnosis),
     ``missing``, ``too_long``, ``check``, ``orphan``, ``duplicate`` or else ``loaded``. Foreign
     keys are tested against loaded rows, so rejections cascade. Of rows that share a key, a
-    stored one stays, and otherwise the one with the least values.
+    stored one stays, and otherwise the one with the least values. ``date_formats`` are Spark
+    patterns for diagnosis dates that fit no standard form.
 
     Running the same load again finishes it if it had stopped, and otherwise changes nothing.
     Loads are told apart by ``load_id``, which by default follows from the source's files.
@@ -35,6 +43,7 @@ def load_with_quarantine(
     tables, into = open_tables(spark, source), Target.at(spark, target)
     load_id = load_id or load_id_of(spark, tables)
     if not into.log.is_finished(load_id):
+        tables = with_date_formats(tables, date_formats)
         jobs = {
             name: partial(_load_table, tables[name], table, into, load_id)
             for name, table in TABLES.items()
@@ -54,46 +63,57 @@ def _load_table(
     # The quarantine is written last, so a resumed load skips the tables that have theirs.
     if not quarantine.has(load_id):
         judged = _judge(raw, table, dict(zip(table.foreign_keys.values(), parents)))
-        valid = _least_per_key(judged.where(F.col("reason").isNull()), table)
-        stored.append(valid.join(stored.read_without(load_id), list(table.key), "anti"), load_id)
-        quarantine.append(_not_loaded(judged, stored.read([load_id]), table), load_id)
+        settled = _settle(judged, stored.read_without(load_id), table)
+        stored.append(settled.where("loads"), load_id)
+        quarantine.append(_not_loaded(settled, table), load_id)
     return stored.read()
 
 
 def _judge(raw: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """The typed rows; those that break a row rule have its ``reason`` and their raw ``record``."""
-    typed = facts.with_parsed_dates(raw.withColumn("_raw", F.struct(*table.columns)), table)
+    """Each typed row with its ``copies``, and a broken rule's ``reason`` and raw ``record``."""
+    declared = raw.select(*table.columns, F.struct(*table.columns).alias("_raw"))
+    typed = facts.with_parsed_dates(declared, table)
     rows, row_rules = rules.prepare_row_rules(typed, table, parents)
     reason = F.coalesce(*(F.when(rule.broken, rule.reason) for rule in row_rules))
     record = as_record(f"_raw.{name}" for name in table.columns)
-    return (
+    judged = (
         rows.withColumn("reason", reason)
         .withColumn("record", F.when(F.col("reason").isNotNull(), record))
         .select(*table.columns, "reason", "record", "copies")
     )
-
-
-def _least_per_key(rows: DataFrame, table: Table) -> DataFrame:
+    if table.foreign_keys:
+        # The copies were counted before the keys were looked up.
+        return judged
+    return judged.groupBy(*table.columns, "reason", "record").agg(F.sum("copies").alias("copies"))
+
+
+def _settle(judged: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Stage the rows and add ``loads``: whether a copy of the row is to be stored under its key."""
+    key = list(table.key)
+    claims = F.col("reason").isNull() & F.col("taken").isNull()
+    rows = lookup(judged, stored.select(*key, F.lit(True).alias("taken")), key, "left")
+    rows = stage(rows.select(*judged.columns, claims.alias("loads")))
     if not table.non_key:
-        return rows.select(*table.key).distinct()
-    least = rows.groupBy(*table.key).agg(F.min(F.struct(*table.non_key)).alias("least"))
-    return least.select(*table.key, "least.*")
-
-
-def _not_loaded(judged: DataFrame, loaded: DataFrame, table: Table) -> DataFrame:
-    """Subtract the loaded rows from all rows, so that each raw row is accounted for once."""
-    return (
-        judged.unionByName(loaded.withColumn("copies", F.lit(-1)), allowMissingColumns=True)
-        .groupBy(*table.columns, "reason", "record")
-        .agg(F.sum("copies").alias("copies"))
-        .where(F.col("copies") > 0)
-        .select(
-            F.lit(table.name).alias("table_name"),
-            F.coalesce("reason", F.lit(rules.DUPLICATE)).alias("reason"),
-            F.coalesce("record", as_record(table.columns)).alias("record"),
-            "copies",
-        )
+        return rows
+    values = F.struct(*table.non_key)
+    contested = stage(
+        rows.where("loads")
+        .groupBy(key)
+        .agg(F.min(values).alias("least"), F.count("*").alias("claims"))
+        .where(F.col("claims") > 1)
     )
+    wins = F.coalesce(values == F.col("least"), F.lit(True))
+    return lookup(rows, contested, key, "left").withColumn("loads", F.col("loads") & wins)
+
+
+def _not_loaded(settled: DataFrame, table: Table) -> DataFrame:
+    """The copies that are not stored, so that each raw row is accounted for once."""
+    return settled.select(
+        F.lit(table.name).alias("table_name"),
+        F.coalesce("reason", F.lit(rules.DUPLICATE)).alias("reason"),
+        F.coalesce("record", as_record(table.columns)).alias("record"),
+        (F.col("copies") - F.col("loads").cast("int")).alias("copies"),
+    ).where(F.col("copies") > 0)
 
 
 def _outcomes(target: Target, load_id: str) -> DataFrame:

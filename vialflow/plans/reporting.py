@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vialflow import defaults
 from vialflow.operators.coverage import age_bands, completion, courses, uptake
+from vialflow.operators.facts import with_shared_facts
 from vialflow.operators.safety import frequency, reactions, reports
 from vialflow.operators.sequences import with_row_index
 from vialflow.operators.stacking import count_rows
@@ -59,7 +60,7 @@ def run_sql_reports(
 
     Returns ``report, row_count`` of the stored results.
     """
-    steps = _report_steps(spark, open_tables(spark, source), parameters)
+    steps = _report_steps(spark, with_shared_facts(spark, open_tables(spark, source)), parameters)
     return count_rows(_store_all(spark, steps, output), "report")
 
 
@@ -75,7 +76,7 @@ def run_analytics(
 
     Returns ``analysis, row_count`` of the results stored under ``output``.
     """
-    steps = _analysis_steps(spark, open_tables(spark, source), parameters)
+    steps = _analysis_steps(spark, with_shared_facts(spark, open_tables(spark, source)), parameters)
     results = _store_all(spark, steps, output)
     require_whole_bands(results["coverage_totals"])
     return count_rows(results, "analysis")
@@ -89,6 +90,7 @@ def load_and_report(
     load_id: str | None = None,
     report_parameters: ReportParameters = ReportParameters(),
     analysis_parameters: AnalysisParameters = AnalysisParameters(),
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Go from raw tables to finished results: load with a quarantine, then run everything.
 
@@ -98,8 +100,8 @@ def load_and_report(
     Returns the ``symptom_frequency`` report stored under ``output``.
     """
     target = target or scratch_folder(spark, "tables")
-    load_with_quarantine(spark, source, target, load_id)
-    loaded = open_tables(spark, target)
+    load_with_quarantine(spark, source, target, load_id, date_formats)
+    loaded = with_shared_facts(spark, open_tables(spark, target))
     steps = _report_steps(spark, loaded, report_parameters)
     steps |= _analysis_steps(spark, loaded, analysis_parameters)
     results = _store_all(spark, steps, output or f"{target}/results")
