@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from vialflow import runtime
+from vialflow.sources import files
 
 
 def session_with(master, setting):
@@ -46,3 +47,15 @@ def test_a_failure_is_raised_and_holds_back_only_the_jobs_that_need_it(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.run_together(spark, jobs, needs={"child": ["bad"]})
     assert ran == ["other"]
+
+
+def test_a_block_keeps_only_its_result_and_what_was_there_before(spark, tmp_path):
+    before = runtime.stage(spark.range(1))
+    with runtime.keeping_last_stage(spark):
+        on_the_way = runtime.stage(before)
+        result = runtime.stage(on_the_way)
+    left = [files.exists(spark, table.inputFiles()[0]) for table in (before, on_the_way, result)]
+    assert left == [True, False, True]
+
+    files.remove_now(spark, str(tmp_path))
+    assert tmp_path.exists()

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -32,6 +34,8 @@ _QUERY_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session tuned for the jobs. They give the same results in any other."""
@@ -55,6 +59,23 @@ def supply_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[st
     return unset
 
 
+@contextmanager
+def supplied_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``supply_settings`` for the length of a block."""
+    supplied = supply_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for name in supplied:
+            spark.conf.unset(name)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session's shuffles are cut, as ``supply_settings`` would have it."""
+    with supplied_settings(spark, {}):
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session's tasks all run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -85,14 +106,29 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     folder = scratch_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(folder)
     files.remove_at_exit(spark, folder)
+    _staged_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def keeping_last_stage(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread stages inside the block, but for the last: its result."""
+    folders: list[str] = []
+    outer = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(outer)
+    for folder in folders[:-1]:
+        files.remove_now(spark, folder)
+    _staged_in_block.get([]).extend(folders[-1:])
+
+
 def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """Stage the rows so that any number of joins on ``key`` read them without a shuffle."""
     spark = rows.sparkSession
     folder, name = scratch_folder(spark, "buckets"), f"vialflow_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = shuffle_partitions(spark)
     writer = rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
     writer.sortBy(key).saveAsTable(name, path=folder)
     files.remove_at_exit(spark, folder)

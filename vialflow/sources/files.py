@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of what Spark takes a path to mean, with the scheme of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -32,3 +38,10 @@ def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Have a scratch folder that this application has just written removed when it ends."""
     file_system, location = _resolve(spark, folder)
     file_system.deleteOnExit(location)
+
+
+def remove_now(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder early, but only if it was due to go when the application ends."""
+    file_system, location = _resolve(spark, folder)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

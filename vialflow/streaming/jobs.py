@@ -1,14 +1,14 @@
 """What the streaming jobs share: sources, sinks, checkpoints and pace."""
 
 from collections import ChainMap
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from vialflow.runtime import literal_rows, scratch_folder, supply_settings
+from vialflow.runtime import literal_rows, scratch_folder, supplied_settings
 from vialflow.schema import Table
 from vialflow.sources.store import UpsertTable, table_path
 from vialflow.sources.tables import Source, Tables, open_tables
@@ -103,21 +103,10 @@ def _run(
     with ExitStack() as stop_all:
         running = []
         # A query copies the settings at its start, so the session can have its own back at once.
-        with state_settings(spark):
+        with supplied_settings(spark, _STATE_SETTINGS):
             for name, writer in writers.items():
                 checkpoint = f"{output}/checkpoints/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
                 stop_all.callback(running[-1].stop)
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
-
-
-@contextmanager
-def state_settings(spark: SparkSession) -> Iterator[None]:
-    """The settings that a stream starts with, where the session leaves them open."""
-    supplied = supply_settings(spark, _STATE_SETTINGS)
-    try:
-        yield
-    finally:
-        for name in supplied:
-            spark.conf.unset(name)
