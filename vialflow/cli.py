@@ -10,10 +10,12 @@ from dataclasses import is_dataclass
 from datetime import date
 from pathlib import Path
 
-from vialflow.catalogue import JOBS, SUBJECTS
+from vialflow.catalogue import SUBJECTS
 from vialflow.runtime import build_session
 from vialflow.sources.database import Database
 
+Subjects = Mapping[str, Sequence[Callable]]
+
 
 def iso_date(text: str) -> date:
     """A date such as ``2021-05-10``. Error messages quote this function's name."""
@@ -40,11 +42,11 @@ _READERS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, subjects: Subjects = SUBJECTS) -> None:
     """Run the job that the command line names, and show or save what it returns."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(subjects).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    job = JOBS[options.job]
+    job = _by_name(subjects)[options.job]
     result = job(build_session(), **_arguments(job, options))
     if options.save:
         result.write.parquet(options.save)
@@ -52,17 +54,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand for each job in the catalogue."""
+def build_parser(subjects: Subjects = SUBJECTS) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each job, by default those in the catalogue."""
     as_written = argparse.RawDescriptionHelpFormatter
     lines = (
         f"{subject}: {', '.join(job.__name__ for job in jobs)}"
-        for subject, jobs in SUBJECTS.items()
+        for subject, jobs in subjects.items()
     )
     listing = "\n".join(textwrap.fill(line, subsequent_indent="  ") for line in lines)
     parser = argparse.ArgumentParser("vialflow", epilog=listing, formatter_class=as_written)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in _by_name(subjects).items():
         command = commands.add_parser(
             name, description=inspect.getdoc(job), formatter_class=as_written
         )
@@ -72,6 +74,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _by_name(subjects: Subjects) -> dict[str, Callable]:
+    return {job.__name__: job for jobs in subjects.values() for job in jobs}
+
+
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter for parameter in parameters if parameter.name != "spark"]
