@@ -27,18 +27,20 @@ def _keep_freed_memory() -> None:
     np.empty(_LARGEST_REUSED_BLOCK, np.uint8)
 
 
-def text_chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts into chunks of about a megabyte; a longer text is never cut."""
+def text_chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch between texts into chunks of about so many bytes; a longer text is never cut."""
     _keep_freed_memory()
     first = size = 0
     for last, length in enumerate(pc.binary_length(texts).fill_null(0).to_numpy().tolist(), 1):
         size += length
-        if size >= _CHUNK_BYTES or last - first == _CHUNK_ROWS or last == len(texts):
+        if size >= chunk_bytes or last - first == _CHUNK_ROWS or last == len(texts):
             yield slice(first, last)
             first, size = last, 0
 
 
-def per_text(compute: Callable[..., Sequence], fields: str, *extra: Column) -> Column:
+def per_text(
+    compute: Callable[..., Sequence], fields: str, *extra: Column, chunk_bytes: int = _CHUNK_BYTES
+) -> Column:
     """A struct of ``fields``, computed from the column ``text`` and any ``extra`` ones.
 
     ``compute`` takes one Arrow array for each input and returns one sequence for each field.
@@ -50,7 +52,7 @@ def per_text(compute: Callable[..., Sequence], fields: str, *extra: Column) -> C
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             inputs = batch.flatten()
-            for chunk in text_chunks(inputs[0]):
+            for chunk in text_chunks(inputs[0], chunk_bytes):
                 columns = compute(*(column[chunk] for column in inputs))
                 yield pa.record_batch(list(columns), schema).to_struct_array()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vialflow.llm.batches import per_text
 from vialflow.llm.frames import materialise
-from vialflow.llm.tokens import shared_encoder
+from vialflow.llm.tokens import CHUNK_BYTES, shared_encoder
 from vialflow.runtime import literal_rows
 
 _SALTS = 1024
@@ -39,9 +39,9 @@ def cut_pieces(
         limits = ([*range(start, end, capacity), end] for start, end in pairwise(bounds.tolist()))
         return [[[ids[a:b].tobytes() for a, b in pairwise(cuts)] for cuts in limits]]
 
-    piece = F.col("piece")
+    encoded, piece = per_text(cut, "pieces array<binary>", chunk_bytes=CHUNK_BYTES), F.col("piece")
     return (
-        documents.select("doc_id", per_text(cut, "pieces array<binary>").alias("encoded"))
+        documents.select("doc_id", encoded.alias("encoded"))
         .select("doc_id", F.posexplode("encoded.pieces").alias("piece", "ids"))
         .select(
             "doc_id",

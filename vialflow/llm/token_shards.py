@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from vialflow.llm.batches import map_rows, text_chunks
 from vialflow.llm.frames import document_key
-from vialflow.llm.tokens import ID_TYPE, Encoder, shared_encoder
+from vialflow.llm.tokens import CHUNK_BYTES, ID_TYPE, Encoder, shared_encoder
 from vialflow.llm.wavelet import BitPlane, WaveletMatrix
 
 _MAGIC = b"VWM1"
@@ -192,7 +192,8 @@ def _fill_shards(
     def close() -> Shard:
         return Shard(np.array(documents, _DOCUMENT), WaveletMatrix.of(np.concatenate(pieces)))
 
-    for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
+    chunks = (batch[cut] for batch in batches for cut in text_chunks(batch["text"], CHUNK_BYTES))
+    for rows in chunks:
         ids, bounds = encoder.encode(rows["text"], end_id)
         for doc_id, piece in zip(rows["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
             documents.append((doc_id or 0, doc_id is None, len(piece)))

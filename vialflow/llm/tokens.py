@@ -17,10 +17,12 @@ from vialflow.llm.batches import broadcast_object
 from vialflow.llm.words import AS_WRITTEN, Words, join_texts, split_joined
 
 ID_TYPE = np.dtype("<u4")
+# The more text is encoded at once, the fewer of its words are distinct.
+CHUNK_BYTES = 3 * 2**20
 
 _DEFAULT_FILE = "word_bpe_49k.json"
-_CACHE_BYTES = 96 * 2**20
-_ENTRY_OVERHEAD = 130
+_CACHED_WORDS = 1_300_000
+_LONGEST_CACHED_WORD = 32
 
 # The settings of lower-casing vocabularies with word ends, whose tokens never span white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -34,11 +36,11 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Those settings leave a word of lower-case Latin-1 letters whole, and only respell its bytes:
+# Those settings leave a word of Latin-1 letters whole. They lower-case it and respell its bytes:
 # the ones that do not print are given the characters from U+0100 on.
-_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+_PLAIN_WORD_AND_STOPS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@]*)")
 _UNPRINTED = [*range(33), *range(127, 161), 173]
-_BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate(_UNPRINTED)}
+_BYTE_SPELLING = [256 + _UNPRINTED.index(n) if n in _UNPRINTED else n for n in range(256)]
 _FIRST_MARK_BYTE = 0xCC
 
 
@@ -56,16 +58,15 @@ class Encoder:
             and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
             and all(token["special"] for token in settings["added_tokens"])
         )
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of each among them."""
         if self._by_words:
             words = _independent_words(texts)
-            parts, firsts = self._word_ids(words.vocabulary).take(words.codes), words.bounds
+            distinct = list(map(self._word_ids.__getitem__, words.vocabulary))
+            parts, firsts = pa.array(distinct, pa.large_binary()).take(words.codes), words.bounds
         else:
-            whole = [self._text_ids(text or "") for text in texts.to_pylist()]
+            whole = [_text_ids(self._tokenizer, text or "") for text in texts.to_pylist()]
             parts, firsts = pa.array(whole, pa.large_binary()), np.arange(len(texts) + 1)
         _, limits, data = parts.buffers()
         bounds = np.frombuffer(limits, np.int64, len(parts) + 1)[firsts] // ID_TYPE.itemsize
@@ -80,23 +81,30 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _text_ids(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _word_ids(self, vocabulary: list[bytes]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found, merge = list(map(self._known.get, vocabulary)), self._tokenizer.model.tokenize
-        for number in [number for number, ids in enumerate(found) if ids is None]:
-            word = vocabulary[number]
-            if not _PLAIN_WORD.fullmatch(text := word.decode()):
-                ids = self._text_ids(text)
-            else:
-                spelt = text if text.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
-                ids = _packed([token.id for token in merge(spelt)])
-            found[number] = self._known[word] = ids
-            self._known_bytes += len(word) + len(ids) + _ENTRY_OVERHEAD
-        return pa.array(found, pa.large_binary())
+    @cached_property
+    def _word_ids(self) -> "_WordIds":
+        return _WordIds(self._tokenizer)
+
+
+class _WordIds(dict):
+    """The packed ids of any word. Short words are remembered, and all forgotten when it is full."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():
+            ids = _packed([token.id for token in self._merge(word.decode().lower())])
+        elif plain := _PLAIN_WORD_AND_STOPS.fullmatch(word.decode()):
+            spelt = plain[1].lower().encode().decode("latin-1").translate(_BYTE_SPELLING)
+            ids = _packed([token.id for token in self._merge(spelt)]) + self[plain[2].encode()]
+        else:
+            ids = _text_ids(self._tokenizer, word.decode())
+        if len(self) == _CACHED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = ids
+        return ids
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:
@@ -110,6 +118,10 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Br
     return broadcast_object(spark, Encoder(Path(path).read_text(encoding="utf-8")))
 
 
+def _text_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
