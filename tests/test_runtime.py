@@ -51,7 +51,7 @@ def test_a_failure_is_raised_and_holds_back_only_the_jobs_that_need_it(spark):
 
 def test_a_block_keeps_only_its_result_and_what_was_there_before(spark, tmp_path):
     before = runtime.stage(spark.range(1))
-    with runtime.keeping_last_stage(spark):
+    with runtime.temporary_stages(spark, keep_last=True):
         on_the_way = runtime.stage(before)
         result = runtime.stage(on_the_way)
     left = [files.exists(spark, table.inputFiles()[0]) for table in (before, on_the_way, result)]

@@ -111,17 +111,21 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def keeping_last_stage(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that this thread stages inside the block, but for the last: its result."""
+def temporary_stages(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """When the block has ended, remove the tables that this thread staged inside it.
+
+    With ``keep_last``, the last of them stays as the block's result.
+    """
     folders: list[str] = []
     outer = _staged_in_block.set(folders)
     try:
         yield
     finally:
         _staged_in_block.reset(outer)
-    for folder in folders[:-1]:
+    if keep_last and folders:
+        _staged_in_block.get([]).append(folders.pop())
+    for folder in folders:
         files.remove_now(spark, folder)
-    _staged_in_block.get([]).extend(folders[-1:])
 
 
 def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:

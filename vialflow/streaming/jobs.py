@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from vialflow.runtime import literal_rows, scratch_folder, supplied_settings
+from vialflow.runtime import literal_rows, scratch_folder, supplied_settings, temporary_stages
 from vialflow.schema import Table
 from vialflow.sources.store import UpsertTable, table_path
 from vialflow.sources.tables import Source, Tables, open_tables
@@ -88,9 +88,12 @@ def upsert_stream(
     output = output or scratch_folder(spark, "stream")
     no_changes = literal_rows(spark, [], aggregates.schema.toDDL())
     table = UpsertTable(spark, table_path(output, name), dict(finish(no_changes).dtypes), key)
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(
-        lambda changes, batch_number: table.upsert(finish(changes), batch_number)
-    )
+
+    def store(changes: DataFrame, batch_number: int) -> None:
+        with temporary_stages(spark):
+            table.upsert(finish(changes), batch_number)
+
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
     _run(spark, {name: writer}, output, pace)
     return table.read()
 
