@@ -53,8 +53,9 @@ def with_clashes(frame):
 
 
 def corpus(spark, rows):
-    """Documents with clashing columns."""
-    return with_clashes(literal_rows(spark, rows, "doc_id long, text string"))
+    """Documents with clashing columns, and a copy of the text as it was ``given``."""
+    documents = literal_rows(spark, rows, "doc_id long, text string")
+    return with_clashes(documents.withColumn("given", F.col("text")))
 
 
 def assert_other_columns_stay(rows, added):

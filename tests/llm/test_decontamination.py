@@ -44,7 +44,7 @@ def by_trying_every_window(text, items, window):
 @given(st.lists(st.text("abc", max_size=12), max_size=5), st.text("abcd", max_size=30))
 def test_the_automaton_finds_the_longest_match_that_ends_at_each_token(items, text):
     def longest(end):
-        return max((n for n in range(end + 1) for i in items if text[end - n : end] in i), default=0)
+        return max(n for n in range(end + 1) for i in ["", *items] if text[end - n : end] in i)
 
     lengths = [length for _, length in SuffixAutomaton(items).stream(text)]
     assert lengths == [longest(end) for end in range(1, len(text) + 1)]
@@ -65,17 +65,13 @@ def test_hits_match_trying_every_window(spark, options):
     rows = with_odd_rows(numbered([text() for _ in range(80)]), long_words=20_000)
     found = decontaminate(corpus(spark, rows), benchmark(spark, items), 6, **options).collect()
     assert len(found) == len(rows) and {row.contaminated for row in found if row.n_hit} == {0, 1}
-    for row, given in zip(sorted(found, key=by_id_and_size), sorted(rows, key=by_id_and_size)):
-        expected = by_trying_every_window(given[1], items, 6)
+    for row in found:
+        expected = by_trying_every_window(row.given, items, 6)
         assert (row.n_words, row.n_hit, row.item_ids, normal_words(row.text)) == expected
         assert row.contaminated == (row.n_hit > 0 and 20 * row.n_hit >= row.n_words)
     assert_other_columns_stay(found, ["n_words", "spans"])
 
 
-def by_id_and_size(row):
-    return str(row[0]), row.n_words if len(row) > 2 else len(normal_words(row[1]))
-
-
 def test_a_span_is_cut_out_and_the_rest_stays_as_written(spark):
     rows = [(1, "Sí: Two, THREE\nfour five!  " + "x " * 75), (2, "two three four five" + " x" * 77)]
     rows += [(3, "two three"), (4, "four"), (5, None)]

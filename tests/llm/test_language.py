@@ -16,7 +16,8 @@ SYLLABLES = {"aa": ["ka", "lo", "mi", "É", "字"], "bb": ["sz", "rk", "lo", "ß
 
 
 def sentence(rng, lang, count):
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(count))
+    words = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(count))
+    return " ".join(map("".join, words))
 
 
 def profile_of(texts, size):

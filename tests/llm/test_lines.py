@@ -14,7 +14,7 @@ from tests.llm.corpora import (
     with_odd_rows,
     words_of,
 )
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 from vialflow.llm import lines
 from vialflow.llm.lines import remove_similar_lines
 
@@ -54,9 +54,7 @@ def rows():
 )
 def test_removals_match_comparing_all_lines(spark, rows, threshold, options):
     expected = by_comparing_all(earliest_first(spark, rows), Fraction(threshold))
-    documents = corpus(spark, rows)
-    documents = documents.withColumn("given", documents.text)
-    found = remove_similar_lines(documents, float(threshold), **options).collect()
+    found = remove_similar_lines(corpus(spark, rows), float(threshold), **options).collect()
     assert len(found) == len(rows)
     assert {(r.doc_id, r.given): (r.text, r.n_lines, r.n_removed) for r in found} == expected
     assert_other_columns_stay(found, ["n_removed"])
@@ -67,5 +65,6 @@ def test_a_removed_line_still_removes_later_ones_and_no_step_leaves_the_jvm(spar
     monkeypatch.setattr(lines, "materialise", lambda r: plans.append(plan_of(r)) or materialise(r))
     rows = [(1, "a b c d"), (2, "a b c d e\n\nnew"), (3, "a b c d e f\nnew\nb c d")]
     cleaned = remove_similar_lines(corpus(spark, rows), counter_bits=8)
-    assert dict(cleaned.select("doc_id", "text").collect()) == {1: "a b c d", 2: "\nnew", 3: "b c d"}
+    assert_rows(cleaned.select("doc_id", "text"), [(1, "a b c d"), (2, "\nnew"), (3, "b c d")])
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join(plans))
+    assert not any("AS levels" in plan for plan in plans), "the counters are copied into each row"

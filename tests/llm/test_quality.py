@@ -46,7 +46,7 @@ def test_unseen_documents_are_put_in_the_order_of_their_grades(spark):
     for row in (row for row in graded if row.doc_id in range(240, 280)):
         assert round(row.expected_grade) == row.doc_id % 4
         assert (row.tail_probability > 0.5) == (row.doc_id % 4 >= 2)
-    assert len({row.expected_grade for row in graded if not row.text}) == 1
+    assert {(r.expected_grade, r.tail_probability) for r in graded if not r.text} == {(0, 0)}
     assert_other_columns_stay(graded, ["expected_grade"])
     assert grade_documents(corpus(spark, []), model, good_from=2).collect() == []
 

@@ -6,7 +6,9 @@ import duckdb
 import pytest
 
 from tests.support import SPARK_TYPES, assert_rows
+from vialflow.cli import main
 from vialflow.llm import queries
+from vialflow.llm.__main__ import SUBJECTS
 
 STATEMENTS = sorted(Path(queries.__file__).parent.glob("*.sql"))
 
@@ -22,3 +24,9 @@ def test_a_query_matches_its_statement(spark, small_data, statement):
     found = getattr(queries, statement.stem)(spark, small_data)
     assert found.dtypes == [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind in columns]
     assert_rows(found, expected.fetchall())
+
+
+def test_a_query_runs_from_the_command_line(spark, small_data, tmp_path):
+    main(["url_verdicts", small_data, "--save", f"{tmp_path}/verdicts"], SUBJECTS)
+    pages = queries.read_table(spark, small_data, "pages")
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == pages.count()

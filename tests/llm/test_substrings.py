@@ -20,7 +20,8 @@ from vialflow.llm.recompression import choose_anchors, parse
 from vialflow.llm.substrings import remove_repeated_passages
 from vialflow.llm.words import scramble
 
-FEW_SYMBOLS = st.lists(st.integers(1, 3), max_size=12)
+WINDOWS = st.integers(1, 40).flatmap(lambda size: st.tuples(*[st.integers(1, 3)] * size))
+SURROUNDINGS = st.lists(st.integers(1, 3), max_size=12)
 
 
 def hashed(symbols):
@@ -41,7 +42,7 @@ def by_remembering_every_window(documents, window):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.integers(1, 3), min_size=1, max_size=40), FEW_SYMBOLS, FEW_SYMBOLS, st.integers(0, 99))
+@given(WINDOWS, SURROUNDINGS, SURROUNDINGS, st.integers(0, 99))
 def test_a_window_has_the_same_anchor_in_any_surroundings(window, before, after, shift):
     def anchor(symbols, start):
         chosen, names = choose_anchors(hashed([s + shift for s in symbols]), len(window))
@@ -71,11 +72,11 @@ def test_removals_match_remembering_every_window(spark, window):
     texts = [rng.choice([" ", "\n", " \t"]).join(words) for words in texts]
     rows = with_odd_rows(numbered([*texts, texts[0], texts[0].upper()]))
 
-    documents = corpus(spark, rows)
-    found = remove_repeated_passages(documents.withColumn("given", documents.text), window).collect()
+    found = remove_repeated_passages(corpus(spark, rows), window).collect()
     expected = by_remembering_every_window(earliest_first(spark, rows), window)
     assert len(found) == len(rows)
-    assert {(r.doc_id, r.given): (r.n_words, r.n_removed, words_of(r.text)) for r in found} == expected
+    for row in found:
+        assert (row.n_words, row.n_removed, words_of(row.text)) == expected[row.doc_id, row.given]
     assert_other_columns_stay(found, ["n_words", "n_removed", "spans"])
 
 

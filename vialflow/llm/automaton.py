@@ -47,10 +47,10 @@ class SuffixAutomaton:
 
     def _exact_target(self, state: int, token: Hashable) -> int:
         """The state that a move leads to, once any longer strings have been split off from it."""
-        target = self.moves[state][token]
-        if self.longest[target] == self.longest[state] + 1:
+        target, length = self.moves[state][token], self.longest[state] + 1
+        if self.longest[target] == length:
             return target
-        clone = self._add_state(dict(self.moves[target]), self.link[target], self.longest[state] + 1)
+        clone = self._add_state(dict(self.moves[target]), self.link[target], length)
         self.link[target] = clone
         while state >= 0 and self.moves[state].get(token) == target:
             self.moves[state][token] = clone

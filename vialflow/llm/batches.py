@@ -1,4 +1,4 @@
-"""Running numpy code on executors, over Arrow batches that are small enough to work on in memory."""
+"""Running numpy code on executors, over Arrow batches small enough to work on in memory."""
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vialflow.runtime import stage, supply_settings
+from vialflow.runtime import stage, supplied_settings
 
 _LAST_ID = 2**63 - 1
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -15,10 +15,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 def document_key() -> Column:
     """The struct ``document``, which tells documents apart and puts earlier ones first."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(
-        F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"), F.hash(doc_id, "text").alias("variant")
-    ).alias("document")
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("variant")).alias("document")
 
 
 def document_id(key: Column) -> Column:
@@ -58,13 +56,8 @@ def one_row_each(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Stage the rows in the shared folder and free the shuffle files that it took to make them."""
-    spark = rows.sparkSession
-    supplied = supply_settings(spark, _FREE_SHUFFLES)
-    try:
+    with supplied_settings(rows.sparkSession, _FREE_SHUFFLES):
         return stage(rows)
-    finally:
-        for name in supplied:
-            spark.conf.unset(name)
 
 
 def slice_of(identity: Column | str, slices: Column | str) -> Column:

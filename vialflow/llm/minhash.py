@@ -59,7 +59,8 @@ class Resemblance:
 
         bands = _SAMPLES // self.band_rows
         buckets = samples[:, : bands * self.band_rows].reshape(len(sets), bands, -1).sum(axis=2)
-        bits = (samples % _SKETCH_BITS).view(np.int64) + _SKETCH_BITS * np.arange(len(sets))[:, None]
+        bits = (samples % _SKETCH_BITS).view(np.int64)
+        bits += _SKETCH_BITS * np.arange(len(sets))[:, None]
         odd = np.bincount(bits.ravel(), minlength=len(sets) * _SKETCH_BITS) % 2 == 1
         return (
             sizes,

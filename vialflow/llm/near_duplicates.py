@@ -34,7 +34,7 @@ from vialflow.llm.minhash import SIGNATURE, Resemblance, differing_bits, stack_s
 from vialflow.operators.graphs import connected_components
 from vialflow.operators.joins import lookup
 
-_DOCUMENT = "struct<id:long,variant:int>"
+_DOCUMENT = "struct<id:long,variant:long>"
 _SIGNATURE_BYTES = 512
 _BLOCK_BYTES = 2**20
 _TILE_ROWS = 2048
@@ -85,12 +85,13 @@ def drop_near_duplicates(
 def _roots(
     documents: DataFrame, threshold: float, shingle_words: int, block_bytes: int, tile_rows: int
 ) -> DataFrame:
-    """Each row's ``document``, ``n_shingles`` and ``root``, the earliest document it is linked to."""
+    """Each row's ``document``, ``n_shingles`` and ``root``, the earliest of its component."""
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
-    test = Resemblance(exact_share(threshold), shingle_words)
+    measure = Resemblance(exact_share(threshold), shingle_words)
     size = (F.octet_length("text") + _SIGNATURE_BYTES).alias("size")
-    signed = documents.select(document_key(), size, per_text(test.sign, SIGNATURE).alias("signature"))
+    signature = per_text(measure.sign, SIGNATURE).alias("signature")
+    signed = documents.select(document_key(), size, signature)
     signed = materialise(signed.select("document", "size", "signature.*"))
     distinct = materialise(
         signed.where(F.col("n_shingles") > 0)
@@ -101,7 +102,7 @@ def _roots(
     members = materialise(_in_blocks(distinct, block_bytes))
     texts = documents.select(document_key(), F.col("text").cast("string"))
     members = materialise(members.join(texts, "document").dropDuplicates(["document"]))
-    roots = _least_connected(members, test, tile_rows)
+    roots = _least_connected(members, measure, tile_rows)
 
     root = F.coalesce("root", "document").alias("root")
     by_set = distinct.join(roots, "document", "left").select("fingerprint", root)
@@ -136,29 +137,30 @@ def _in_blocks(distinct: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _least_connected(members: DataFrame, test: Resemblance, tile_rows: int) -> DataFrame:
+def _least_connected(members: DataFrame, measure: Resemblance, tile_rows: int) -> DataFrame:
     """Each member's ``root``: the earliest document of its component."""
 
     def merge(labels: DataFrame, meetings: DataFrame) -> DataFrame:
         rows = meetings.select("meeting", "component", "buckets", "sketch", "text")
         fields = f"src {_DOCUMENT}, dst {_DOCUMENT}"
-        links = map_groups(rows, ["meeting"], partial(_spanning_links, test), fields)
+        links = map_groups(rows, ["meeting"], partial(_spanning_links, measure), fields)
         merged = connected_components(links).toDF("component", "merged")
         component = F.coalesce("merged", "component").alias("component")
-        return materialise(lookup(labels, merged, "component", "left").select("document", component))
+        relabelled = lookup(labels, merged, "component", "left").select("document", component)
+        return materialise(relabelled)
 
     alone = members.withColumn("component", F.col("document"))
     with_next = F.explode(F.array_distinct(F.array("block", "next")))
     labels = merge(alone, alone.withColumn("meeting", with_next))
     labelled = members.join(labels, "document")
-    meetings = materialise(_open_meetings(labelled, test, tile_rows))
+    meetings = materialise(_open_meetings(labelled, measure, tile_rows))
     if not meetings.isEmpty():
         labels = merge(labels, labelled.join(meetings, "document"))
     roots = labels.groupBy("component").agg(F.min("document").alias("root"))
     return lookup(labels, roots, "component").select("document", "root")
 
 
-def _open_meetings(members: DataFrame, test: Resemblance, tile_rows: int) -> DataFrame:
+def _open_meetings(members: DataFrame, measure: Resemblance, tile_rows: int) -> DataFrame:
     """The pairs of blocks (``meeting``) between which links may be missing, by ``document``."""
     entries = members.select(
         "document", "component", "block", "sketch", F.explode("buckets").alias("bucket")
@@ -193,16 +195,16 @@ def _open_meetings(members: DataFrame, test: Resemblance, tile_rows: int) -> Dat
     close = map_groups(
         tiles.select(*tile, "asks", "document", "component", "block", "sketch"),
         tile,
-        partial(_close_by_sketch, test),
+        partial(_close_by_sketch, measure),
         f"meeting array<long>, documents array<{_DOCUMENT}>",
     )
     return map_groups(close, ["meeting"], _invited, f"meeting array<long>, document {_DOCUMENT}")
 
 
-def _close_by_sketch(test: Resemblance, tile: list) -> Iterator[tuple]:
-    """For each two blocks, their documents that are close to one of another component in the other."""
+def _close_by_sketch(measure: Resemblance, tile: list) -> Iterator[tuple]:
+    """For each two blocks, the documents in close pairs across them and across components."""
     asked = [entry for entry in tile if not entry.asks]
-    sketches, limit = stack_sketches(entry.sketch for entry in asked), test.sketch_limit
+    sketches, limit = stack_sketches(entry.sketch for entry in asked), measure.sketch_limit
     blocks = np.array([entry.block for entry in asked])
     components = np.array([_as_tuple(entry.component) for entry in asked]).reshape(-1, 2)
     involved, close_to_block = defaultdict(set), defaultdict(bool)
@@ -223,14 +225,14 @@ def _invited(lists: list) -> Iterator[tuple]:
     return ((lists[0].meeting, document) for document in documents)
 
 
-def _spanning_links(test: Resemblance, members: list) -> Iterator[tuple]:
+def _spanning_links(measure: Resemblance, members: list) -> Iterator[tuple]:
     """Link components to the least one that they reach. Connected members are not compared."""
     components = sorted({_as_tuple(member.component) for member in members})
     numbers = {component: number for number, component in enumerate(components)}
     own = [numbers[_as_tuple(member.component)] for member in members]
-    reached, limit = np.array(own), test.sketch_limit
+    reached, limit = np.array(own), measure.sketch_limit
     sketches = stack_sketches(member.sketch for member in members)
-    shingles = cache(lambda number: test.shingles(members[number].text))
+    shingles = cache(lambda number: measure.shingles(members[number].text))
 
     for this in range(1, len(members)):
         buckets = set(members[this].buckets)
@@ -240,7 +242,7 @@ def _spanning_links(test: Resemblance, members: list) -> Iterator[tuple]:
         while len(close):
             other, close = int(close[0]), close[1:]
             shares_band = not buckets.isdisjoint(members[other].buckets)
-            if shares_band and test.confirms(shingles(this), shingles(other)):
+            if shares_band and measure.confirms(shingles(this), shingles(other)):
                 lesser, greater = sorted(reached[[this, other]])
                 reached[reached == greater] = lesser
                 close = close[reached[close] != lesser]

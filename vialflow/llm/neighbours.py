@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vialflow.llm.frames import every_slice, materialise, slice_of
+from vialflow.runtime import shuffle_partitions
 
 _CODE_LIMIT = 127
 _TILE_ROWS = 512
@@ -59,7 +60,7 @@ def nearest_neighbours(
     queries = queries.withColumns({"row": slice_of(identity, rows), "column": every_slice(columns)})
     corpus = corpus.withColumns({"row": every_slice(rows), "column": slice_of(identity, columns)})
     # A stated count keeps Spark from merging blocks, which are small in bytes but not in work.
-    tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(corpus.sparkSession)
     block = "dimensions", "row", "column"
     left, right = (side.repartition(tasks, *block).groupBy(*block) for side in (queries, corpus))
 
@@ -78,8 +79,9 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
+    not_zero = F.exists(vector, lambda value: value != 0)
     return (
-        rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
+        rows.where(F.col("vec_id").isNotNull() & finite & not_zero)
         .select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
         .distinct()
         .withColumn("dimensions", F.size("vector"))

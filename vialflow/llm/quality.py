@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,9 +74,9 @@ def fit_quality_model(
 def grade_documents(documents: DataFrame, model: OrdinalModel, good_from: float) -> DataFrame:
     """Add ``expected_grade``, and ``tail_probability``: that of a grade of ``good_from`` or more.
 
-    A null text is graded as an empty one. Both columns are null if the model saw no ratings. Each
-    row is judged by its whole text alone, so repeats and null ids do not matter. Other columns are
-    kept, unless they have one of the two names.
+    A null or empty text has the lowest grade for certain. Both columns are null if the model saw no
+    ratings. Each row is judged by its whole text alone, so repeats and null ids do not matter.
+    Other columns are kept, unless they have one of the two names.
     """
     shared = broadcast_object(documents.sparkSession, model)
 
@@ -84,6 +85,7 @@ def grade_documents(documents: DataFrame, model: OrdinalModel, good_from: float)
         if not len(grades):
             return [[None] * len(texts)] * 2
         tails = shared.value.tails(text_features(texts))
+        tails[pc.binary_length(texts).fill_null(0).to_numpy() == 0, 1:] = 0
         expected = (tails * np.diff(grades, prepend=0)).sum(axis=1)
         return expected, tails[:, grades >= good_from].max(axis=1, initial=0)
 

@@ -40,7 +40,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """Whether a document is in the fifth of the corpus that no model learns from."""
+    """Whether a document is in the fifth of the corpus that no model learns from.
+
+    This is null for a null id, from which no model learns either.
+    """
     return (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
 
 
@@ -52,7 +55,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's expected grade (junk 0, toxic 1, clean 2), and whether it is likely clean."""
+    """Every document's expected grade (junk 0, toxic 1, clean 2); the likely clean are kept."""
     documents = read_table(spark, folder, "documents")
     quality, toxic = F.col("quality"), F.col("toxic")
     grade = (
@@ -67,7 +70,7 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's host and path, and what ``URL_RULES`` say of it; without a rule it is allowed."""
+    """Every page's host and path, and what ``URL_RULES`` say of it. The default is to allow."""
     rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
     judged = judge_urls(read_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -5,7 +5,7 @@ A name is a hash of what it stands for and a side is a bit of that name, so all
 grammar without exchanging a dictionary.
 
 Whether a symbol forms depends on its neighbours. Each symbol therefore carries its *context*: the
-words that it covers and those that decided its edges. Wherever these words recur, so does the symbol.
+words that it covers and those that decided its edges. Where these recur, so does the symbol.
 """
 
 from collections.abc import Iterator

@@ -85,8 +85,9 @@ def _first_windows(texts: DataFrame, unshared: DataFrame, window: int) -> DataFr
         .groupBy("anchor", "windows")
         .agg(earliest(F.col("start")))
     )
+    each_window = F.posexplode("windows").alias("offset", "name")
     return (
-        distinct_stretches.select("anchor", "first.*", F.posexplode("windows").alias("offset", "name"))
+        distinct_stretches.select("anchor", "first.*", each_window)
         .groupBy("name", "anchor")
         .agg(earliest(F.col("start") + F.col("offset")))
         .select("first.*")
@@ -95,7 +96,7 @@ def _first_windows(texts: DataFrame, unshared: DataFrame, window: int) -> DataFr
 
 
 def _lists_by_document(rows: DataFrame, **columns: str) -> DataFrame:
-    """A document's rows are scattered over all tasks, so they are gathered before they are listed."""
+    """A document's rows are scattered over all tasks, so partial lists would save nothing."""
     lists = (F.collect_list(column).alias(name) for name, column in columns.items())
     listed = rows.repartition("id", "variant").groupBy("id", "variant").agg(*lists)
     return listed.select(F.struct("id", "variant").alias("document"), *columns)

@@ -30,6 +30,8 @@ from vialflow.llm.batches import map_rows, text_chunks
 from vialflow.llm.frames import document_key
 from vialflow.llm.tokens import CHUNK_BYTES, ID_TYPE, Encoder, shared_encoder
 from vialflow.llm.wavelet import BitPlane, WaveletMatrix
+from vialflow.runtime import shuffle_partitions
+from vialflow.sources import files
 
 _MAGIC = b"VWM1"
 _HEADER = "<4s3Q"
@@ -104,7 +106,8 @@ class TokenStore:
             pieces = [piece.tobytes() for piece in np.split(ids, bounds[1:-1])]
             return shard.doc_ids(), entry.start + bounds[:-1], np.diff(bounds), pieces
 
-        return self._ask(self.shards(), decode, "doc_id long, start long, n_tokens long, ids binary")
+        fields = "doc_id long, start long, n_tokens long, ids binary"
+        return self._ask(self.shards(), decode, fields)
 
     def tokens_between(self, start: int, end: int) -> DataFrame:
         """The ``position`` and ``token_id`` in a half-open range. Only its shards are opened."""
@@ -137,15 +140,14 @@ class TokenStore:
         return self._ask(self.shards(), find, "position long, doc_id long, offset long")
 
     def _ask(self, shards: DataFrame, question: Callable, fields: str) -> DataFrame:
-        folder = self.folder
+        folder = files.qualified(self.spark, self.folder)
 
         def answers(entries: Iterator) -> Iterator[Sequence]:
             for entry in entries:
                 yield question(Shard.read(f"{folder}/shards/{entry.file}"), entry)
 
         # A stated count keeps Spark from merging these short rows, each a file's worth of work.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return map_rows(shards.repartition(tasks, "file"), answers, fields)
+        return map_rows(shards.repartition(shuffle_partitions(self.spark), "file"), answers, fields)
 
 
 def write_token_shards(
@@ -163,7 +165,7 @@ def write_token_shards(
     """
     spark = documents.sparkSession
     encoder = shared_encoder(spark, tokenizer_file)
-    folder = folder.rstrip("/") if ":/" in folder else f"file://{os.path.abspath(folder)}"
+    folder = files.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
