@@ -14,6 +14,7 @@ from vialflow.llm.lines import remove_similar_lines
 from vialflow.llm.near_duplicates import drop_near_duplicates
 from vialflow.llm.packing import cut_pieces, pack_pieces
 from vialflow.llm.queries import read_table
+from vialflow.runtime import temporary_stages
 
 # Below this score a text has next to nothing in common with any language of the corpus.
 LEAST_LANGUAGE_SCORE = 0.2
@@ -67,7 +68,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, writing each one's result and rereading it."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = materialise(apply(spark, docs, sf_dir))
+        with temporary_stages(spark, keep_last=True):
+            docs = materialise(apply(spark, docs, sf_dir))
     return docs
 
 
@@ -80,7 +82,8 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 def _restore(rows: DataFrame, docs: DataFrame, rewritten: bool = False) -> DataFrame:
     restored = rows.select("text", "others.*").select(*map(_column, docs.columns))
     if rewritten and "n_chars" in docs.columns:
-        return restored.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        return restored.withColumn("n_chars", n_chars)
     return restored
 
 
