@@ -226,7 +226,9 @@ def _may_match(share: Fraction) -> Column:
     by_length = F.least(size, other_size)
     by_position = F.least(size - position, other_size - other_position)
     by_bitmap = F.shiftright(size + other_size - low - high, 1)
-    return _enough(F.least(by_length, by_position, by_bitmap), share)
+    # Half a bitmap, against the most words that any match can differ by, settles most pairs sooner.
+    near = low * share.numerator <= size * (share.denominator - share.numerator)
+    return near & _enough(F.least(by_length, by_position, by_bitmap), share)
 
 
 def _earlier_candidate(share: Fraction) -> Column:
