@@ -21,7 +21,8 @@ ID_TYPE = np.dtype("<u4")
 CHUNK_BYTES = 3 * 2**20
 
 _DEFAULT_FILE = "word_bpe_49k.json"
-_CACHED_WORDS = 1_300_000
+# About 100 MB for each worker.
+_CACHED_WORDS = 690_000
 _LONGEST_CACHED_WORD = 32
 
 # The settings of lower-casing vocabularies with word ends, whose tokens never span white space.
