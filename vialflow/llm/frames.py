@@ -48,10 +48,11 @@ def with_findings(
 
 def one_row_each(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of each document whose key ``document`` is among the chosen ones."""
-    own = _spare_name()
-    keys = chosen.select(F.col("document").alias(own))
-    keyed = documents.withColumn(own, document_key())
-    return keyed.join(keys, own, "left_semi").dropDuplicates([own]).drop(own)
+    own, wanted = _spare_name(), _spare_name()
+    keys = chosen.select(F.col("document").alias(wanted)).distinct()
+    joined = documents.withColumn(own, document_key()).join(keys, F.col(own) == F.col(wanted))
+    # The join casts the documents' own key, so only the other one describes its partitions.
+    return joined.dropDuplicates([wanted]).drop(own, wanted)
 
 
 def materialise(rows: DataFrame) -> DataFrame:

@@ -20,11 +20,13 @@ from vialflow.llm.frames import (
     with_findings,
 )
 from vialflow.operators.joins import lookup
+from vialflow.runtime import temporary_stages
 
 # A token is a word's frequency level above this many bits of its hash, so rare words sort first.
 _HASH_BITS = 40
 _HASH_MASK = 2**_HASH_BITS - 1
 _LEVELS_PER_DOUBLING = 2
+_MOST_COUNTER_BITS = 22
 _LEAD_TOKENS = 2
 _SUMMARY = ("place", "size", "low_bits", "high_bits")
 
@@ -51,8 +53,18 @@ def remove_similar_lines(
     lines with one token in their prefix are shared among tasks.
     """
     share = exact_share(threshold)
+    if counter_bits is None:
+        counter_bits = min(max(documents.count().bit_length() - 2, 12), _MOST_COUNTER_BITS)
+    with temporary_stages(documents.sparkSession, keep_last=True):
+        kept = materialise(_kept_lines(documents, share, counter_bits, slice_rows))
+    return with_findings(documents, document_key(), kept, _rebuilt_text)
+
+
+def _kept_lines(
+    documents: DataFrame, share: Fraction, counter_bits: int, slice_rows: int
+) -> DataFrame:
+    """For each ``document``, the ``numbers`` of its lines with words that match no earlier line."""
     lines = _lines(documents)
-    counter_bits = counter_bits or min(max(documents.count().bit_length() - 2, 12), 22)
     distinct = materialise(_summarise(_with_tokens(lines, documents, counter_bits), share))
     suspects = materialise(_suspects(distinct, share, slice_rows))
     suspects = materialise(suspects.join(lines, "place").dropDuplicates(["place"]))
@@ -61,13 +73,11 @@ def remove_similar_lines(
     settled = materialise(_matches_on_lead_tokens(suspects, share))
     unsettled = suspects.join(settled, "place", "left_anti")
     removed = settled.union(_matches_on_all_tokens(unsettled, suspects, share))
-
-    kept = (
+    return (
         distinct.join(removed, "place", "left_anti")
         .groupBy(F.struct("place.id", "place.variant").alias("document"))
         .agg(F.collect_list("place.number").alias("numbers"))
     )
-    return with_findings(documents, document_key(), materialise(kept), _rebuilt_text)
 
 
 def _lines(documents: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from vialflow.llm.frames import (
 from vialflow.llm.minhash import SIGNATURE, Resemblance, differing_bits, stack_sketches
 from vialflow.operators.graphs import connected_components
 from vialflow.operators.joins import lookup
+from vialflow.runtime import temporary_stages
 
 _DOCUMENT = "struct<id:long,variant:long>"
 _SIGNATURE_BYTES = 512
@@ -89,6 +90,13 @@ def _roots(
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
     measure = Resemblance(exact_share(threshold), shingle_words)
+    with temporary_stages(documents.sparkSession, keep_last=True):
+        return materialise(_search_roots(documents, measure, block_bytes, tile_rows))
+
+
+def _search_roots(
+    documents: DataFrame, measure: Resemblance, block_bytes: int, tile_rows: int
+) -> DataFrame:
     size = (F.octet_length("text") + _SIGNATURE_BYTES).alias("size")
     signature = per_text(measure.sign, SIGNATURE).alias("signature")
     signed = documents.select(document_key(), size, signature)
