@@ -27,6 +27,12 @@ def _keep_freed_memory() -> None:
     np.empty(_LARGEST_REUSED_BLOCK, np.uint8)
 
 
+def _return_freed_memory() -> None:
+    """Give back what Arrow and the C allocator have kept, since a worker outlives its task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch between texts into chunks of about so many bytes; a longer text is never cut."""
     _keep_freed_memory()
@@ -36,6 +42,7 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[sl
         if size >= chunk_bytes or last - first == _CHUNK_ROWS or last == len(texts):
             yield slice(first, last)
             first, size = last, 0
+    _return_freed_memory()
 
 
 def per_text(
@@ -77,6 +84,7 @@ def map_rows(
         )
         for columns in compute(records):
             yield pa.record_batch(list(columns), schema)
+        _return_freed_memory()
 
     return rows.mapInArrow(over_partition, fields)
 

@@ -18,11 +18,11 @@ from vialflow.llm.words import AS_WRITTEN, Words, join_texts, split_joined
 
 ID_TYPE = np.dtype("<u4")
 # The more text is encoded at once, the fewer of its words are distinct.
-CHUNK_BYTES = 3 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 _DEFAULT_FILE = "word_bpe_49k.json"
-# About 100 MB for each worker.
-_CACHED_WORDS = 690_000
+# About 50 MB for each worker.
+_CACHED_WORDS = 345_000
 _LONGEST_CACHED_WORD = 32
 
 # The settings of lower-casing vocabularies with word ends, whose tokens never span white space.
