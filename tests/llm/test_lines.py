@@ -60,6 +60,20 @@ def test_removals_match_comparing_all_lines(spark, rows, threshold, options):
     assert_other_columns_stay(found, ["n_removed"])
 
 
+@pytest.mark.parametrize("longer_first", [False, True])
+def test_lines_at_the_threshold_match_on_the_last_token_of_the_longer_prefix(spark, longer_first):
+    # The added words are the rarest, so they fill the prefix up to its last place. One more of them
+    # ends the match. The sizes lie on both sides of the change to a bitmap of two words.
+    rows, expected = [], []
+    for spare in range(1, 40):
+        for added in (spare, spare + 1):
+            words = [f"w{len(rows)}_{n}" for n in range(4 * spare + added)]
+            pair = [" ".join(words[: 4 * spare]), "\t".join(words)]
+            expected.append((len(rows), int(added == spare)))
+            rows.append((len(rows), "\n".join(sorted(pair, key=len, reverse=longer_first))))
+    assert_rows(remove_similar_lines(corpus(spark, rows)).select("doc_id", "n_removed"), expected)
+
+
 def test_a_removed_line_still_removes_later_ones_and_no_step_leaves_the_jvm(spark, monkeypatch):
     plans, materialise = [], lines.materialise
     monkeypatch.setattr(lines, "materialise", lambda r: plans.append(plan_of(r)) or materialise(r))

@@ -7,6 +7,8 @@ of one line have the same 64-bit hash. Every match is verified on the words them
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +26,13 @@ from vialflow.runtime import temporary_stages
 
 # A token is a word's frequency level above this many bits of its hash, so rare words sort first.
 _HASH_BITS = 40
-_HASH_MASK = 2**_HASH_BITS - 1
-_LEVELS_PER_DOUBLING = 2
+_LEVELS_PER_DOUBLING = 4
 _MOST_COUNTER_BITS = 22
 _LEAD_TOKENS = 2
-_SUMMARY = ("place", "size", "low_bits", "high_bits")
+# One word of parities tells lines apart as long as a match may lack no more words than this.
+_MOST_SPARE_FOR_ONE_WORD = 12
+_FILTERED_BY = ("size", "bits", "upper_bits")
+_SUMMARY = ("place", *_FILTERED_BY)
 
 
 def remove_similar_lines(
@@ -64,10 +68,10 @@ def _kept_lines(
     documents: DataFrame, share: Fraction, counter_bits: int, slice_rows: int
 ) -> DataFrame:
     """For each ``document``, the ``numbers`` of its lines with words that match no earlier line."""
-    lines = _lines(documents)
-    distinct = materialise(_summarise(_with_tokens(lines, documents, counter_bits), share))
+    keyed = documents.select(document_key(), "text")
+    distinct = materialise(_summarise(_with_tokens(_lines(keyed), counter_bits), share))
     suspects = materialise(_suspects(distinct, share, slice_rows))
-    suspects = materialise(suspects.join(lines, "place").dropDuplicates(["place"]))
+    suspects = materialise(_with_line(suspects, keyed))
 
     # Most variants of a line meet an earlier one at once, and are never paired with the others.
     settled = materialise(_matches_on_lead_tokens(suspects, share))
@@ -75,53 +79,67 @@ def _kept_lines(
     removed = settled.union(_matches_on_all_tokens(unsettled, suspects, share))
     return (
         distinct.join(removed, "place", "left_anti")
-        .groupBy(F.struct("place.id", "place.variant").alias("document"))
+        .groupBy(_document_of_place())
         .agg(F.collect_list("place.number").alias("numbers"))
     )
 
 
-def _lines(documents: DataFrame) -> DataFrame:
+def _lines(keyed: DataFrame) -> DataFrame:
+    # Generated code puts off a projection until its first use, which would hash the whole text
+    # again for every line. A generator is evaluated on the spot.
     return (
-        documents.select(document_key(), "text")
+        keyed.select(F.explode(F.array("document")).alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(_has_words(F.col("line")))
         .select(F.struct("document.id", "document.variant", "number").alias("place"), "line")
     )
 
 
+def _document_of_place() -> Column:
+    return F.struct("place.id", "place.variant").alias("document")
+
+
+def _with_line(suspects: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Add the ``line`` at each place, splitting only the documents that hold one."""
+    wanted = suspects.groupBy(_document_of_place()).agg(F.collect_list("place").alias("places"))
+    lines = (
+        keyed.join(materialise(wanted), "document")
+        .select("places", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+        .select(F.explode("places").alias("place"), "lines")
+        .select("place", F.col("lines")[F.col("place.number")].alias("line"))
+    )
+    return suspects.join(lines.dropDuplicates(["place"]), "place")
+
+
 def _has_words(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
 def _words(line: str) -> Column:
     """The words of a line, and empty strings. Splitting at one character needs no regex engine."""
-    spaced = F.col(line)
-    for blank in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    return F.split(spaced, " ")
-
+    other_blanks = reduce(or_, (F.col(line).contains(blank) for blank in "\t\v\f\r"))
+    return F.when(other_blanks, F.split(line, r"\s")).otherwise(F.split(line, " "))
 
-def _word_set(line: str) -> Column:
-    return F.array_except(_words(line), F.array(F.lit("")))
 
-
-def _with_tokens(lines: DataFrame, documents: DataFrame, counter_bits: int) -> DataFrame:
+def _with_tokens(lines: DataFrame, counter_bits: int) -> DataFrame:
     """Add the ``tokens`` of each line's set, by looking its words up in an array of counters."""
     last_counter = 2**counter_bits - 1
-    in_order = F.sort_array(F.collect_list(F.col("counter") * 128 + F.col("level")))
-    levels = (
-        documents.select(F.explode(_words("text")).alias("word"))
-        .select(F.xxhash64("word").bitwiseAND(last_counter).alias("counter"))
-        .union(lines.sparkSession.range(last_counter + 1))
-        .groupBy("counter")
+    counted = (
+        lines.select(F.explode(_words("line")).alias("word"))
+        .groupBy(F.xxhash64("word").bitwiseAND(last_counter).alias("id"))
         .agg(F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING).alias("level"))
-        .select(F.transform(in_order, lambda entry: (entry % 128).cast("byte")))
+    )
+    in_order = F.sort_array(F.collect_list(F.col("id") * 256 + F.zeroifnull("level")))
+    levels = (
+        lines.sparkSession.range(last_counter + 1)
+        .join(counted, "id", "left")
+        .select(F.transform(in_order, lambda entry: F.shiftleft(entry % 256, _HASH_BITS)))
     )
 
     def token(hashed: Column) -> Column:
         # As long as the array is named only here, Spark does not copy it into every row.
         level = F.col("levels")[hashed.bitwiseAND(last_counter)]
-        return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(hashed.bitwiseAND(_HASH_MASK))
+        return level.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
     hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
     hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
@@ -130,31 +148,35 @@ def _with_tokens(lines: DataFrame, documents: DataFrame, counter_bits: int) -> D
 
 
 def _summarise(lines: DataFrame, share: Fraction) -> DataFrame:
-    """The first place of each distinct line, with its set's size, parity bitmap and prefix."""
+    """The first place of each distinct line, with a ``serial``, its set's size, bitmap and prefix.
 
-    def parity(include) -> Column:
-        def flip(bits: Column, item: Column) -> Column:
-            place = item.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", include(item), place))
+    The bitmap holds the parities of 128 classes of tokens. ``bits`` is its halves folded into one
+    word. ``upper_bits`` is the upper half, and null for a line short enough to do without.
+    """
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def parity(first_class: int) -> Column:
+        one = F.lit(1).cast("long")
+        flips = F.array(*(F.shiftleft(one * int(n >= first_class), n % 64) for n in range(128)))
+        return F.aggregate(
+            "tokens",
+            F.lit(0).cast("long"),
+            lambda bits, token: bits.bitwiseXOR(flips[token.bitwiseAND(127)]),
+        )
 
     size = F.size("tokens").cast("long")
     spare = F.floor(size * (share.denominator - share.numerator) / share.denominator)
     summary = F.struct(
         "place",
         size.alias("size"),
-        parity(lambda _: F.lit(1).cast("long")).alias("all_bits"),
-        parity(lambda item: F.shiftright(item, 6).bitwiseAND(1)).alias("high_bits"),
+        parity(0).alias("bits"),
+        F.when(spare > _MOST_SPARE_FOR_ONE_WORD, parity(64)).alias("upper_bits"),
         F.slice(F.sort_array("tokens"), 1, spare.cast("int") + 1).alias("prefix"),
     )
     return (
         lines.select(F.unhex(F.sha1("line")).alias("digest"), summary.alias("summary"))
         .groupBy("digest")
         .agg(F.min("summary").alias("first"))
-        .select("first.*")
-        .withColumn("low_bits", F.col("all_bits").bitwiseXOR(F.col("high_bits")))
-        .select(*_SUMMARY, "prefix")
+        .select(F.monotonically_increasing_id().alias("serial"), "first.*")
     )
 
 
@@ -164,7 +186,8 @@ def _suspects(distinct: DataFrame, share: Fraction, slice_rows: int) -> DataFram
     An entry is a token, its ``position`` in the set, and the number of ``slices`` that the token's
     lines make. Tokens of several slices are let through unexamined.
     """
-    entries = distinct.select(*_SUMMARY, F.posexplode("prefix").alias("position", "token"))
+    prefix = F.posexplode("prefix").alias("position", "token")
+    entries = distinct.select("serial", *_FILTERED_BY, prefix)
     least_crowded = math.floor(math.log2(slice_rows) * _LEVELS_PER_DOUBLING) << _HASH_BITS
     crowded = materialise(
         entries.where(F.col("token") >= least_crowded)
@@ -173,15 +196,32 @@ def _suspects(distinct: DataFrame, share: Fraction, slice_rows: int) -> DataFram
         .where(F.col("slices") > 1)
     )
     sparse = entries.join(crowded.toDF("taken", "slices"), F.expr("token = taken"), "left_anti")
-    partner = _same("token") & _may_match(share) & ~_same("place")
-    return (
-        sparse.alias("this")
-        .join(sparse.alias("other"), partner, "left_semi")
+    met = (
+        _entries_that_meet(sparse, share)
         .withColumn("slices", F.lit(1))
         .unionByName(lookup(entries, crowded, "token"))
-        .groupBy(*_SUMMARY)
-        .agg(F.sort_array(F.collect_list(F.struct("token", "position", "slices"))).alias("entries"))
+        .groupBy("serial")
+        .agg(F.sort_array(F.collect_set(F.struct("token", "position", "slices"))).alias("entries"))
     )
+    return distinct.join(met, "serial").select(*_SUMMARY, "entries")
+
+
+def _entries_that_meet(entries: DataFrame, share: Fraction) -> DataFrame:
+    """The entries that pass the filters with another line's entry of the same token.
+
+    Of two lines that match, the shorter has their first common token so early that it could match
+    a line of its own size there. Only those entries are indexed: about half, and the rarer half.
+    """
+
+    def meeting(these: DataFrame, others: DataFrame) -> DataFrame:
+        partner = _same("token") & _may_match(share) & ~_same("serial")
+        return these.alias("this").join(others.alias("other"), partner, "left_semi")
+
+    size = F.col("size")
+    early = _reaches(size - F.col("position"), size * 2, share)
+    index = entries.where(early)
+    found = materialise(meeting(entries, index))
+    return found.union(meeting(index, materialise(found.where(~early))))
 
 
 def _matches_on_lead_tokens(suspects: DataFrame, share: Fraction) -> DataFrame:
@@ -223,21 +263,27 @@ def _same(name: str) -> Column:
     return this == other
 
 
+def _reaches(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
+    return overlap * (share.numerator + share.denominator) >= both_sizes * share.numerator
+
+
 def _enough(overlap: Column, share: Fraction) -> Column:
     """Whether so many words in common bring two lines to the threshold."""
     size, other_size = _both("size")
-    return overlap * (share.numerator + share.denominator) >= (size + other_size) * share.numerator
+    return _reaches(overlap, size + other_size, share)
 
 
 def _may_match(share: Fraction) -> Column:
     """Whether two lines pass the filters, if the token they meet on is their first common one."""
     (size, other_size), (position, other_position) = _both("size"), _both("position")
-    low, high = (F.bit_count(a.bitwiseXOR(b)) for a, b in map(_both, ("low_bits", "high_bits")))
+    folded, upper = (a.bitwiseXOR(b) for a, b in map(_both, ("bits", "upper_bits")))
+    upper = F.zeroifnull(upper)
+    unshared = F.bit_count(folded.bitwiseXOR(upper)) + F.bit_count(upper)
     by_length = F.least(size, other_size)
     by_position = F.least(size - position, other_size - other_position)
-    by_bitmap = F.shiftright(size + other_size - low - high, 1)
-    # Half a bitmap, against the most words that any match can differ by, settles most pairs sooner.
-    near = low * share.numerator <= size * (share.denominator - share.numerator)
+    by_bitmap = F.shiftright(size + other_size - unshared, 1)
+    # The folded bitmap, against the most words that any match can differ by, settles most pairs.
+    near = F.bit_count(folded) * share.numerator <= size * (share.denominator - share.numerator)
     return near & _enough(F.least(by_length, by_position, by_bitmap), share)
 
 
@@ -246,7 +292,7 @@ def _earlier_candidate(share: Fraction) -> Column:
 
 
 def _similar(share: Fraction) -> Column:
-    common = F.array_intersect(_word_set("this.line"), _words("other.line"))
+    common = F.array_intersect(F.array_remove(_words("this.line"), ""), _words("other.line"))
     return _enough(F.size(common).cast("long"), share)
 
 
