@@ -10,6 +10,7 @@ from tests.support import plan_of, settings
 from vialflow.catalogue import JOBS
 from vialflow.operators.coverage.courses import dose_histories
 from vialflow.operators.workforce.tracing import visits
+from vialflow.plans import reporting
 from vialflow.runtime import stage_in_buckets
 from vialflow.schema import TABLES
 from vialflow.sources.tables import open_tables
@@ -143,3 +144,26 @@ def test_a_register_staged_in_buckets_is_joined_without_a_shuffle(spark, medium_
     register = stage_in_buckets(tables["patients"], "patient_id")
     assert executed_plan(tables["doses"].join(register, "patient_id")).count("Exchange") == 1
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def written_plans(monkeypatch):
+    """Gather the plan of every table that is written from now on, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans[path] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def shuffles_by_patient(plan):
+    return re.findall(r"Exchange hashpartitioning\(.*(?:patient_id|person)#.*", plan)
+
+
+def test_no_report_shuffles_the_shared_facts_by_patient(spark, tidy_data, monkeypatch):
+    plans = written_plans(monkeypatch)
+    reporting.run_sql_reports(spark, tidy_data)
+    assert sum("/results-" in path for path in plans) == 9
+    assert shuffles_by_patient("\n".join(plans.values())) == []

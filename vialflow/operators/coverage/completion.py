@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vialflow import defaults
 from vialflow.operators import facts
 from vialflow.operators.joins import lookup
+from vialflow.runtime import stage
 from vialflow.sources.tables import Source, Tables, open_tables
 
 
@@ -24,7 +25,8 @@ def fully_vaccinated(
     """
     tables = open_tables(spark, source)
     # Counting the sessions first keeps a dose from being paired with every station of its day.
-    sessions_per_day = (
+    # Once staged, the counts have a measured size, so the doses are not shuffled to meet them.
+    sessions_per_day = stage(
         _session_requirements(tables)
         .groupBy("held_on", "required_doses")
         .agg(F.count("*").alias("sessions"))

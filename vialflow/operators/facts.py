@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vialflow.functions.dates import parse_typed_date
 from vialflow.functions.values import all_present
 from vialflow.operators.joins import lookup
-from vialflow.runtime import run_together, stage
+from vialflow.runtime import partitions_for, run_together, stage, stage_in_buckets
 from vialflow.schema import DIAGNOSES, DOSES, SESSIONS, TRANSPORTS, Table
 from vialflow.sources.tables import Tables
 
@@ -23,13 +23,45 @@ CRITICAL = 1
 
 # The names under which a set of tables may carry facts that are already worked out.
 _DOSES, _DIAGNOSES, _SESSION_BATCHES = "distinct doses", "distinct diagnoses", "session batches"
+_DOSES_BY_SESSION = "doses by session"
 
 
 def with_shared_facts(spark: SparkSession, tables: Tables) -> Tables:
-    """The tables with their doses, diagnoses and session batches staged once, for many queries."""
-    wanted = {"doses": doses, "diagnoses": diagnoses, _SESSION_BATCHES: session_batches}
-    staged = run_together(spark, {name: partial(stage, of(tables)) for name, of in wanted.items()})
-    return ChainMap({_DOSES: staged["doses"], _DIAGNOSES: staged["diagnoses"]}, staged, tables)
+    """The tables with their doses, diagnoses and session batches staged once, for many queries.
+
+    Doses are shuffled by session, which removes their repeats and finds their products. They then
+    go into the same buckets as the diagnoses and the patient register, so that no query has to
+    shuffle any of the three to group or join them by patient.
+    """
+    largest = max(tables[name].count() for name in ("doses", "diagnoses", "patients"))
+    parts = partitions_for(spark, largest)
+    by_patient = partial(stage_in_buckets, key="patient_id", buckets=parts)
+
+    def by_session(batches: DataFrame) -> DataFrame:
+        given = dose_records(tables).repartition(parts, *SESSION).distinct()
+        products = batches.select(*SESSION, "type_id").hint("merge")
+        return stage(given.join(products, SESSION, "left"))
+
+    jobs = {
+        _SESSION_BATCHES: partial(stage, session_batches(tables)),
+        _DOSES_BY_SESSION: by_session,
+        _DOSES: by_patient,
+        _DIAGNOSES: lambda: by_patient(stage(diagnosis_records(tables)), distinct=True),
+        "patients": partial(by_patient, tables["patients"]),
+    }
+    needs = {_DOSES_BY_SESSION: [_SESSION_BATCHES], _DOSES: [_DOSES_BY_SESSION]}
+    staged = run_together(spark, jobs, needs)
+    logs = {"doses": staged[_DOSES].drop("type_id"), "diagnoses": staged[_DIAGNOSES]}
+    return ChainMap(logs, staged, tables)
+
+
+def lookup_patient(
+    rows: DataFrame, register: DataFrame, tables: Tables, how: str = "inner"
+) -> DataFrame:
+    """``lookup`` by ``patient_id``, without its shuffle where the tables are already in buckets."""
+    if _DOSES in tables:
+        return rows.join(register.hint("merge"), "patient_id", how)
+    return lookup(rows, register, "patient_id", how)
 
 
 def with_parsed_dates(rows: DataFrame, table: Table) -> DataFrame:
@@ -54,7 +86,14 @@ def dose_records(tables: Tables) -> DataFrame:
 
 def doses(tables: Tables) -> DataFrame:
     """One row per dose: a patient's attendance at a station on a day."""
-    return tables[_DOSES] if _DOSES in tables else dose_records(tables).distinct()
+    return tables["doses"] if _DOSES in tables else dose_records(tables).distinct()
+
+
+def dose_products(tables: Tables) -> DataFrame:
+    """One row per dose with the ``type_id`` of its session's batch, null where that is unknown."""
+    if _DOSES in tables:
+        return tables[_DOSES]
+    return with_batch(doses(tables), tables, "left").select(*DOSES.columns, "type_id")
 
 
 def dose_days(tables: Tables) -> DataFrame:
@@ -65,7 +104,8 @@ def dose_days(tables: Tables) -> DataFrame:
 
 def attendance(tables: Tables) -> DataFrame:
     """The number of ``attendees`` for each day and station with doses."""
-    return doses(tables).groupBy(SESSION).agg(F.count("*").alias("attendees"))
+    given = tables[_DOSES_BY_SESSION] if _DOSES_BY_SESSION in tables else doses(tables)
+    return given.groupBy(SESSION).agg(F.count("*").alias("attendees"))
 
 
 def sessions(tables: Tables) -> DataFrame:
@@ -84,7 +124,11 @@ def session_batches(tables: Tables) -> DataFrame:
 
 def with_batch(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
     """Add the columns of the batch used at each row's day and station."""
-    return lookup(rows, session_batches(tables), SESSION, how)
+    batches = session_batches(tables)
+    if _SESSION_BATCHES in tables:
+        # The staged files look small enough for every query to send them through the driver.
+        batches = batches.hint("merge")
+    return lookup(rows, batches, SESSION, how)
 
 
 def attended_sessions(tables: Tables) -> DataFrame:

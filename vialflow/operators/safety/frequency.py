@@ -22,8 +22,9 @@ def symptom_frequency(spark: SparkSession, source: Source) -> DataFrame:
     Returns ``type_id, symptom, frequency``, sorted by product and symptom.
     """
     tables = open_tables(spark, source)
+    products = tables["vaccine_types"].select("type_id")
     first_doses = (
-        lookup(facts.doses(tables), _session_products(tables), facts.SESSION)
+        lookup(facts.dose_products(tables), products, "type_id", "left_semi")
         .groupBy(F.col("patient_id").alias("person"), "type_id")
         .agg(F.min("held_on").alias("first_on"))
     )

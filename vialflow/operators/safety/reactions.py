@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vialflow import defaults
 from vialflow.operators import facts
-from vialflow.operators.joins import flag_events_in_window, lookup, semi_join
+from vialflow.operators.joins import flag_events_in_window, lookup
 from vialflow.sources.tables import Source, Tables, open_tables
 
 
@@ -22,7 +22,8 @@ def critical_case_doses(
     """
     tables = open_tables(spark, source)
     recent = facts.diagnosis_records(tables).where(F.col("diagnosed_on") > after)
-    doses = semi_join(facts.doses(tables), facts.critical(recent, tables), "patient_id")
+    cases = facts.critical(recent, tables).select("patient_id").distinct()
+    doses = facts.lookup_patient(facts.doses(tables), cases, tables, "left_semi")
     traced = facts.with_batch(doses, tables)
     return traced.select("patient_id", "batch_id", "type_id", "held_on", "station")
 

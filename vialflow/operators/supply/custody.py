@@ -1,13 +1,19 @@
 """Where batches are, according to the register and according to the transport log."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialflow.functions.values import any_of
 from vialflow.operators import facts
 from vialflow.operators.joins import latest_per_key, lookup
+from vialflow.runtime import stage
 from vialflow.sources.tables import Source, Tables, open_tables
 
+# The name under which a set of tables may carry the latest arrivals, already worked out.
+_ARRIVALS = "latest arrivals"
+
 
 def batches_in_place(spark: SparkSession, source: Source) -> DataFrame:
     """The batches whose latest logged arrival is at their recorded station.
@@ -112,7 +118,14 @@ def expired_dose_recall(spark: SparkSession, source: Source) -> DataFrame:
     return contacts.select(*doses.columns, "name", "phone", dosed_again)
 
 
+def with_shared_arrivals(tables: Tables) -> Tables:
+    """The tables with each batch's latest arrivals staged once, for several reports."""
+    return ChainMap({_ARRIVALS: stage(_latest_arrivals(tables))}, tables)
+
+
 def _latest_arrivals(tables: Tables) -> DataFrame:
+    if _ARRIVALS in tables:
+        return tables[_ARRIVALS]
     latest = latest_per_key(facts.moves(tables), "batch_id", "arrived_on")
     return lookup(latest, tables["batches"], "batch_id").select("batch_id", "station", "to_station")
 

@@ -18,7 +18,7 @@ from vialflow.operators.stacking import count_rows
 from vialflow.operators.supply import custody, demand, stock
 from vialflow.operators.workforce import rosters, tracing
 from vialflow.plans.quarantine_load import load_with_quarantine
-from vialflow.runtime import run_together, scratch_folder
+from vialflow.runtime import narrow_rows, run_together, scratch_folder
 from vialflow.sources.store import replace_table
 from vialflow.sources.tables import Source, Tables, open_tables
 
@@ -60,8 +60,10 @@ def run_sql_reports(
 
     Returns ``report, row_count`` of the stored results.
     """
-    steps = _report_steps(spark, with_shared_facts(spark, open_tables(spark, source)), parameters)
-    return count_rows(_store_all(spark, steps, output), "report")
+    with narrow_rows(spark):
+        tables = with_shared_facts(spark, open_tables(spark, source))
+        results = _store_all(spark, _report_steps(spark, tables, parameters), output)
+    return count_rows(results, "report")
 
 
 def run_analytics(
@@ -117,7 +119,7 @@ def require_whole_bands(coverage_totals: DataFrame) -> None:
 
 
 def _report_steps(spark: SparkSession, tables: Tables, ask: ReportParameters) -> dict[str, _Step]:
-    query = partial(_from_tables, spark, tables)
+    query = partial(_from_tables, spark, custody.with_shared_arrivals(tables))
     return {
         "staff_on_duty": query(rosters.staff_on_duty, ask.duty_day),
         "staff_by_role_and_weekday": query(

@@ -1,10 +1,11 @@
 """What the jobs need from the cluster: a session, shared scratch space and concurrency."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
 
@@ -33,6 +34,14 @@ _QUERY_SETTINGS = {
     # The rows are narrow and compress well, so even small shuffles are worth sharing out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
+_NARROW_ROW_SETTINGS = {
+    # Codes and names hardly repeat, and Spark's default codec finds nothing but repeats.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # The rows take many times their stored size in a sort or a hash table.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+_ROWS_PER_TASK = 500_000
 
 _staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
 
@@ -76,6 +85,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def narrow_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give a block small tasks and compact files, where the session has not chosen otherwise."""
+    return supplied_settings(spark, _NARROW_ROW_SETTINGS)
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """How many parts keep every core busy with so many narrow rows, and each part in memory."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session's tasks all run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -128,13 +147,19 @@ def temporary_stages(spark: SparkSession, keep_last: bool = False) -> Iterator[N
         files.remove_now(spark, folder)
 
 
-def stage_in_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """Stage the rows so that any number of joins on ``key`` read them without a shuffle."""
+def stage_in_buckets(
+    rows: DataFrame, key: str, buckets: int | None = None, distinct: bool = False
+) -> DataFrame:
+    """Stage the rows so that any number of joins on ``key`` read them without a shuffle.
+
+    With ``distinct``, the shuffle that fills the buckets also removes repeated rows.
+    """
     spark = rows.sparkSession
     folder, name = scratch_folder(spark, "buckets"), f"vialflow_{uuid.uuid4().hex}"
-    buckets = shuffle_partitions(spark)
-    writer = rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
-    writer.sortBy(key).saveAsTable(name, path=folder)
+    buckets = buckets or shuffle_partitions(spark)
+    dealt = rows.repartition(buckets, key)
+    writer = (dealt.distinct() if distinct else dealt).write.bucketBy(buckets, key).sortBy(key)
+    writer.format("parquet").saveAsTable(name, path=folder)
     files.remove_at_exit(spark, folder)
     staged = spark.table(name)
     # Only a catalog can record buckets. The frame now knows them, and the files outlive the entry.
