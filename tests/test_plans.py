@@ -167,3 +167,12 @@ def test_no_report_shuffles_the_shared_facts_by_patient(spark, tidy_data, monkey
     reporting.run_sql_reports(spark, tidy_data)
     assert sum("/results-" in path for path in plans) == 9
     assert shuffles_by_patient("\n".join(plans.values())) == []
+
+
+def test_the_analyses_move_only_long_histories_and_dose_counts(spark, tidy_data, monkeypatch):
+    plans = written_plans(monkeypatch)
+    reporting.run_analytics(spark, tidy_data)
+    without_tracing = [plan for plan in plans.values() if "staff_id" not in plan]
+    pairs, statuses = filter(shuffles_by_patient, without_tracing)
+    assert len(shuffles_by_patient(pairs)) == len(shuffles_by_patient(statuses)) == 1
+    assert re.search(r"Filter \(slice_start#\d+ > 0\)", pairs)

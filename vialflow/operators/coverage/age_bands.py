@@ -170,7 +170,7 @@ def approx_age_at_dose(spark: SparkSession, source: Source) -> DataFrame:
 def status_of_pairs(pairs: DataFrame, banded: DataFrame) -> DataFrame:
     """Derive ``patient_dose_status`` from the rows of ``dose_pairs`` and ``patient_age_groups``."""
     dose_count = count_present(["date1", "date2"]).alias("dose_count")
-    return lookup(pairs, banded, "patient_id").select(*banded.columns, dose_count)
+    return banded.join(pairs.select("patient_id", dose_count).hint("merge"), "patient_id")
 
 
 def band_percentages(statuses: DataFrame, weight: str | None = None) -> DataFrame:

@@ -127,11 +127,16 @@ def all_dose_pairs(tables: Tables) -> DataFrame:
     slice_starts = F.sequence(F.lit(0), last, F.lit(_DOSES_PER_SLICE))
     own_doses = F.slice("doses", F.col("slice_start") + 1, _DOSES_PER_SLICE)
     later_doses = F.filter("doses", lambda dose: dose["held_on"] > F.col("earlier.held_on"))
-    return (
+    slices = (
         tables["patients"]
-        .join(dose_histories(tables), "patient_id", "left")
+        .join(dose_histories(tables).hint("merge"), "patient_id", "left")
         .select("patient_id", "doses", several_dates, F.explode(slice_starts).alias("slice_start"))
-        .repartition("patient_id", "slice_start")
+    )
+    # Nearly every history is a single slice, and only the further slices are worth moving.
+    further = slices.where(F.col("slice_start") > 0).repartition("patient_id", "slice_start")
+    return (
+        slices.where(F.col("slice_start") == 0)
+        .unionByName(further)
         .withColumn("earlier", F.explode_outer(own_doses))
         .withColumn("later", F.explode_outer(later_doses))
         .where(F.col("later").isNotNull() | ~F.col("several_dates").eqNullSafe(True))
@@ -169,7 +174,7 @@ def dose_histories(tables: Tables) -> DataFrame:
     The product is null where it is unknown.
     """
     doses = F.sort_array(F.collect_set(F.struct("held_on", "type_id"))).alias("doses")
-    return facts.with_batch(facts.doses(tables), tables, "left").groupBy("patient_id").agg(doses)
+    return facts.dose_products(tables).groupBy("patient_id").agg(doses)
 
 
 def pair_counts(tables: Tables, known_products_only: bool = False) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from vialflow import defaults
 from vialflow.operators import facts
-from vialflow.operators.joins import lookup
 from vialflow.operators.sequences import with_row_index
 from vialflow.runtime import stage
 from vialflow.sources.store import replace_table
@@ -99,7 +98,7 @@ def symptom_profiles(tables: Tables) -> DataFrame:
 
 def diagnoses_with_patient(tables: Tables) -> DataFrame:
     """The rows of ``patient_symptoms``, unsaved and unnumbered."""
-    joined = lookup(facts.diagnoses(tables), tables["patients"], "patient_id")
+    joined = facts.lookup_patient(facts.diagnoses(tables), tables["patients"], tables)
     return joined.select("patient_id", "gender", "born_on", "symptom", "diagnosed_on")
 
 

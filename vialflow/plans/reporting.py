@@ -78,8 +78,9 @@ def run_analytics(
 
     Returns ``analysis, row_count`` of the results stored under ``output``.
     """
-    steps = _analysis_steps(spark, with_shared_facts(spark, open_tables(spark, source)), parameters)
-    results = _store_all(spark, steps, output)
+    with narrow_rows(spark):
+        tables = with_shared_facts(spark, open_tables(spark, source))
+        results = _store_all(spark, _analysis_steps(spark, tables, parameters), output)
     require_whole_bands(results["coverage_totals"])
     return count_rows(results, "analysis")
 
@@ -140,13 +141,15 @@ def _analysis_steps(
 ) -> dict[str, _Step]:
     query = partial(_from_tables, spark, tables)
     percentages = age_bands.band_percentages
+    # Unlike its stored copy, this is still in the patients' buckets when it is joined.
+    banded = age_bands.patient_age_groups(spark, tables, ask.as_of)
     return {
         "patient_symptoms": _Step(lambda: with_row_index(reports.diagnoses_with_patient(tables))),
         "dose_pairs": _Step(lambda: with_row_index(courses.all_dose_pairs(tables))),
         "top_symptoms_by_gender": _Step(reports.most_reported, ["patient_symptoms"]),
-        "patient_age_groups": query(age_bands.patient_age_groups, ask.as_of),
+        "patient_age_groups": _Step(lambda: banded),
         "patient_dose_status": _Step(
-            age_bands.status_of_pairs, ["dose_pairs", "patient_age_groups"]
+            partial(age_bands.status_of_pairs, banded=banded), ["dose_pairs"]
         ),
         "coverage_by_age": _Step(
             lambda rows: age_bands.one_column_per_band(percentages(rows)), ["patient_dose_status"]
