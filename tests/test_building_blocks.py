@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tests.programmes import day
 from tests.support import assert_rows, plan_of, rows_of, settings
 from vialflow.operators.graphs import connected_components, shortest_paths
-from vialflow.operators.joins import anti_join, flag_events_in_window, latest_per_key, lookup
+from vialflow.operators.joins import (
+    anti_join,
+    flag_events_in_window,
+    latest_per_key,
+    lookup,
+    split_off_repeats,
+)
 from vialflow.operators.sequences import with_preceding_total, with_row_index
 from vialflow.runtime import literal_rows
 
@@ -46,6 +52,17 @@ def test_latest_per_key_keeps_ties(spark):
     assert_rows(latest_per_key(frame, "key", "version"), rows[1:])
 
 
+@pytest.mark.parametrize("words, fewest_single", [(1, 0), (1 << 19, 890)])
+def test_no_repeated_key_passes_as_single(spark, monkeypatch, words, fewest_single):
+    monkeypatch.setattr("vialflow.operators.joins._BITMAP_WORDS", words)
+    rows = list(enumerate([*range(1000), *range(100), None, None]))
+    frame = literal_rows(spark, rows, "item int, key int")
+    single, others = split_off_repeats(frame, ["key"])
+    assert_rows(single.union(others), rows)
+    keys = {key for _, key in rows_of(single)}
+    assert keys <= set(range(100, 1000)) and len(keys) >= fewest_single
+
+
 @pytest.mark.parametrize("days", [1, 2, 8, 14])
 def test_window_flags_agree_with_testing_every_event(spark, days):
     rng = random.Random(days)

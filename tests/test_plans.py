@@ -176,3 +176,11 @@ def test_the_analyses_move_only_long_histories_and_dose_counts(spark, tidy_data,
     pairs, statuses = filter(shuffles_by_patient, without_tracing)
     assert len(shuffles_by_patient(pairs)) == len(shuffles_by_patient(statuses)) == 1
     assert re.search(r"Filter \(slice_start#\d+ > 0\)", pairs)
+
+
+def test_a_load_does_not_shuffle_whole_tables_to_find_copies(spark, tidy_data, monkeypatch):
+    plans = written_plans(monkeypatch)
+    JOBS["load_with_quarantine"](spark, tidy_data)
+    for table in ("patients", "doses", "diagnoses", "transports"):
+        (plan,) = (plan for plan in plans.values() if f"{tidy_data}/{table}.parquet" in plan)
+        assert "Exchange hashpartitioning" not in plan, table

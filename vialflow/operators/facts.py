@@ -42,11 +42,16 @@ def with_shared_facts(spark: SparkSession, tables: Tables) -> Tables:
         products = batches.select(*SESSION, "type_id").hint("merge")
         return stage(given.join(products, SESSION, "left"))
 
+    def distinct_diagnoses() -> DataFrame:
+        records = diagnosis_records(tables)
+        loaded = dict(tables["diagnoses"].dtypes)["diagnosed_on"] == "date"
+        return by_patient(records if loaded else stage(records), distinct=True)
+
     jobs = {
         _SESSION_BATCHES: partial(stage, session_batches(tables)),
         _DOSES_BY_SESSION: by_session,
         _DOSES: by_patient,
-        _DIAGNOSES: lambda: by_patient(stage(diagnosis_records(tables)), distinct=True),
+        _DIAGNOSES: distinct_diagnoses,
         "patients": partial(by_patient, tables["patients"]),
     }
     needs = {_DOSES_BY_SESSION: [_SESSION_BATCHES], _DOSES: [_DOSES_BY_SESSION]}

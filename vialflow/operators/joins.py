@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vialflow.runtime import stage
+
+# The size of the bitmap of repeated keys, in 64-bit words: 4 MB for a table of any size.
+_BITMAP_WORDS = 1 << 19
+
 
 def lookup(
     rows: DataFrame, register: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -48,6 +53,23 @@ def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return lookup(rows, latest, [key, order], "left_semi")
 
 
+def split_off_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide stored rows into those that surely have their key to themselves, and all others.
+
+    Only the keys' hashes are shuffled. Those that repeat are marked in a bitmap of fixed size,
+    which is broadcast. The fuller it gets, the more single rows fall among the others.
+    Nulls count as equal.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(_BITMAP_WORDS)).alias("_word")
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    bitmap = stage(repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    probed = hashed.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    marked = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return probed.where(~marked).select(rows.columns), probed.where(marked).select(rows.columns)
+
+
 def flag_events_in_window(
     rows: DataFrame,
     events: DataFrame,

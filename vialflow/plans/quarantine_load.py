@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from vialflow.functions.values import as_record
 from vialflow.operators import facts
-from vialflow.operators.joins import lookup
+from vialflow.operators.joins import lookup, split_off_repeats
 from vialflow.operators.quality import rules
 from vialflow.operators.quality.cleaning import with_date_formats
 from vialflow.operators.stacking import union_all
 from vialflow.plans.target import Target, load_id_of
-from vialflow.runtime import run_together, stage
+from vialflow.runtime import narrow_rows, run_together, stage
 from vialflow.schema import TABLES, Table
 from vialflow.sources.tables import Source, Tables, open_tables
 
@@ -50,7 +50,7 @@ def load_with_quarantine(
         }
         parents = {name: table.foreign_keys.values() for name, table in TABLES.items()}
         into.create_tables()
-        with into.log.loading(load_id):
+        with into.log.loading(load_id), narrow_rows(spark):
             run_together(spark, jobs, needs=parents)
     return _outcomes(into, load_id)
 
@@ -71,39 +71,52 @@ def _load_table(
 
 def _judge(raw: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """Each typed row with its ``copies``, and a broken rule's ``reason`` and raw ``record``."""
-    declared = raw.select(*table.columns, F.struct(*table.columns).alias("_raw"))
+    declared, as_typed = raw.select(*table.columns), list(table.columns)
+    if table.typed_dates:
+        declared = declared.withColumn("_raw", F.struct(*table.columns))
+        as_typed = [f"_raw.{name}" for name in table.columns]
     typed = facts.with_parsed_dates(declared, table)
     rows, row_rules = rules.prepare_row_rules(typed, table, parents)
     reason = F.coalesce(*(F.when(rule.broken, rule.reason) for rule in row_rules))
-    record = as_record(f"_raw.{name}" for name in table.columns)
-    judged = (
+    record = as_record(as_typed)
+    return (
         rows.withColumn("reason", reason)
         .withColumn("record", F.when(F.col("reason").isNotNull(), record))
         .select(*table.columns, "reason", "record", "copies")
     )
-    if table.foreign_keys:
-        # The copies were counted before the keys were looked up.
-        return judged
-    return judged.groupBy(*table.columns, "reason", "record").agg(F.sum("copies").alias("copies"))
 
 
 def _settle(judged: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Stage the rows and add ``loads``: whether a copy of the row is to be stored under its key."""
+    """Each row once, with ``loads``: whether a copy of it is to be stored under its key.
+
+    Most keys occur once, and their rows are not shuffled in search of copies and rivals.
+    """
     key = list(table.key)
-    claims = F.col("reason").isNull() & F.col("taken").isNull()
-    rows = lookup(judged, stored.select(*key, F.lit(True).alias("taken")), key, "left")
-    rows = stage(rows.select(*judged.columns, claims.alias("loads")))
+
+    def with_claims(rows: DataFrame) -> DataFrame:
+        claims = F.col("reason").isNull() & F.col("taken").isNull()
+        rows = lookup(rows, stored.select(*key, F.lit(True).alias("taken")), key, "left")
+        return rows.select(*judged.columns, claims.alias("loads"))
+
+    single, shared = split_off_repeats(stage(judged), key)
+    shared = shared.groupBy(*table.columns, "reason", "record").agg(F.sum("copies").alias("copies"))
+    return with_claims(single).unionByName(_least_claims(stage(with_claims(shared)), table))
+
+
+def _least_claims(rows: DataFrame, table: Table) -> DataFrame:
+    """Of the different rows that claim one key, let only that with the least values load."""
     if not table.non_key:
         return rows
-    values = F.struct(*table.non_key)
-    contested = stage(
+    key, values = list(table.key), F.struct(*table.non_key)
+    contested = (
         rows.where("loads")
         .groupBy(key)
         .agg(F.min(values).alias("least"), F.count("*").alias("claims"))
         .where(F.col("claims") > 1)
     )
     wins = F.coalesce(values == F.col("least"), F.lit(True))
-    return lookup(rows, contested, key, "left").withColumn("loads", F.col("loads") & wins)
+    settled = lookup(rows, contested, key, "left").withColumn("loads", F.col("loads") & wins)
+    return settled.select(rows.columns)
 
 
 def _not_loaded(settled: DataFrame, table: Table) -> DataFrame:
