@@ -125,7 +125,13 @@ def misfits(rows: DataFrame, layouts: DataFrame, date_formats: Sequence[str] = (
     def is_stray(cell: Column, position: Column) -> Column:
         return (cell != "") & (F.coalesce(F.get("headers", position), F.lit("")) == "")
 
-    strays = lookup(rows, layouts.where(F.isnotnull("table_name")), "sheet_id").select(
+    # Only a row that reaches the first column without a header needs its cells looked at.
+    blanks = F.transform("headers", lambda header: F.coalesce(header, F.lit("")) == "")
+    known = layouts.where(F.isnotnull("table_name")).withColumn(
+        "first_blank", F.array_position(F.array_append(blanks, True), True)
+    )
+    wide = lookup(rows, known, "sheet_id").where(F.size("cells") >= F.col("first_blank"))
+    strays = wide.select(
         "sheet_id", F.lit("no_header"), F.lit(None), F.explode(F.filter("cells", is_stray))
     )
     report = ["sheet_id", "problem", "column_name", "raw_value"]

@@ -1,15 +1,19 @@
 """Reading a folder of .xlsx workbooks, spread over the executors file by file."""
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vialflow.sources import xlsx
 
 _ROWS_PER_BATCH = 10_000
+_ZIPPED_BYTES_PER_TASK = 8 << 20
+_TASKS_PER_CORE = 4
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -18,7 +22,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every sheet of the workbooks in a folder and below it.
 
-    A task decodes one workbook, whose sheets the file format limits to 1,048,576 rows.
+    A task decodes one workbook at a time, whose sheets the file format limits to 1,048,576 rows.
 
     Returns ``workbook, sheet, is_header, cells``, the last being an array of text.
     """
@@ -42,8 +46,17 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
     # Names that start with a tilde are the lock files of workbooks that someone has open.
     reader = spark.read.options(pathGlobFilter="[!~]*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    workbooks = reader.format("binaryFile").load(folder).select("path", "content")
+    workbooks = reader.format("binaryFile").load(folder)
     # Decoding costs far more than moving the zipped bytes, of which Spark would give a task many.
-    return workbooks.repartitionByRange(max(workbooks.count(), 1), "path").mapInArrow(
+    tasks = _decoding_tasks(workbooks)
+    dealt = workbooks.select("path", "content").repartitionByRange(tasks, F.xxhash64("path"))
+    return dealt.mapInArrow(
         decode, "workbook string, sheet string, is_header boolean, cells array<string>"
     )
+
+
+def _decoding_tasks(workbooks: DataFrame) -> int:
+    """Enough tasks to share the work evenly, without paying for one with every small file."""
+    count, size = workbooks.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    fewest = _TASKS_PER_CORE * workbooks.sparkSession.sparkContext.defaultParallelism
+    return min(max(count, 1), max(fewest, math.ceil(size / _ZIPPED_BYTES_PER_TASK)))
