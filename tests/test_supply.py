@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.programmes import STAMP, day
-from tests.support import as_frames, assert_rows, sql_rows
+from tests.support import as_frames, assert_rows, plan_of, sql_rows
 from vialflow.operators.supply import custody, demand, outlook, routes, stock, transfers
 
 
@@ -100,6 +100,23 @@ def test_a_region_serves_its_own_until_it_has_nothing_left(spark):
     assert_rows(plan.select("batch_id", "same_region"), [("small", True), ("large", True)])
 
 
+def test_matching_within_regions_sends_no_table_through_the_driver(spark, monkeypatch):
+    plans, stage = [], transfers.stage
+
+    def record(rows):
+        if "region" in rows.columns or "from_region" in rows.columns:
+            plans.append(plan_of(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(transfers, "stage", record)
+    batches = [lot("small", 12, "Hub"), lot("large", 16, "Hub")]
+    plan = transfers.stock_transfer_plan(spark, clinics_ten_short(spark, ["A", "B"], batches))
+    assert_rows(plan.select("batch_id"), [("small",), ("large",)])
+    *regional, across_regions = plans
+    assert regional and "BroadcastExchange" not in "".join([*regional, plan_of(plan)])
+    assert across_regions.count("BroadcastExchange") == 1
+
+
 def test_a_departure_without_an_arrival_is_under_way(spark):
     transports = [
         ("gone", "Port", "Hub", None, day("10-25"), STAMP),

@@ -53,4 +53,5 @@ def with_preceding_total(
     offsets = totals.select(*bucket, (across - F.col("_total")).alias("_offset"))
     inside = F.sum(value).over(Window.partitionBy(bucket).orderBy(identity))
     total = (F.col("_offset") + inside - value).alias(name)
-    return bucketed.join(offsets, bucket).select(*rows.columns, total)
+    # There can be as many buckets as rows, and the sums inside them need this shuffle anyway.
+    return bucketed.join(offsets.hint("merge"), bucket).select(*rows.columns, total)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vialflow import defaults
 from vialflow.operators import facts
-from vialflow.operators.joins import lookup, semi_join
+from vialflow.operators.joins import lookup
 from vialflow.operators.sequences import with_preceding_total
 from vialflow.operators.supply.outlook import SHELF, recent_use, usable_stock
 from vialflow.runtime import stage
@@ -41,15 +41,17 @@ def stock_transfer_plan(
     """
     spare, needs = _imbalances(open_tables(spark, source), as_of, horizon_days, history_days)
     plan = stage(_match(spare, needs, ["type_id", "region"]))
+    unmoved = _unmoved(spare, plan)
     for pool in (["type_id", "region"], ["type_id"]):
         while True:
-            unmoved = spare.join(plan, "batch_id", "left_anti")
-            unmet = stage(semi_join(_still_short(needs, plan), unmoved, pool))
+            stocked = _per_pool(unmoved.select(pool).distinct(), pool)
+            unmet = stage(lookup(_still_short(needs, plan), stocked, pool, "left_semi"))
             if unmet.isEmpty():
                 break
-            plan = plan.unionByName(stage(_match(unmoved, unmet, pool)))
+            moves = stage(_match(unmoved, unmet, pool))
+            plan, unmoved = plan.unionByName(moves), _unmoved(unmoved, moves)
 
-    return lookup(plan, needs, SHELF).select(
+    return lookup(plan, _shuffled(needs), SHELF).select(
         "batch_id",
         "type_id",
         "from_station",
@@ -72,10 +74,11 @@ def _imbalances(
     # A hub gives to the stations that it serves, but takes from its own supplier's region.
     hubs = suppliers.select(F.col("supplier").alias("station"), F.col("supplier").alias("hub"))
     spare = _spare_batches(stock, demand, as_of + timedelta(days=horizon_days))
-    spare = lookup(lookup(spare, suppliers, "station", "left"), hubs.distinct(), "station", "left")
+    spare = lookup(spare, _shuffled(suppliers), "station", "left")
+    spare = lookup(spare, _shuffled(hubs.distinct()), "station", "left")
     spare = stage(spare.withColumn("region", F.coalesce("hub", "supplier")))
     needs = _still_short(demand.withColumn("shortfall", F.col("demand")), stock)
-    needs = lookup(needs, suppliers, "station", "left")
+    needs = lookup(needs, _shuffled(suppliers), "station", "left")
     needs = stage(needs.withColumnRenamed("supplier", "region"))
     return spare, needs
 
@@ -100,18 +103,23 @@ def _spare_batches(stock: DataFrame, demand: DataFrame, horizon_end: date) -> Da
         queued, F.col("doses_left"), per=SHELF, order="turn", identity="batch_id", name="sooner"
     )
     return (
-        lookup(queued, demand, SHELF, "left")
+        lookup(queued, _shuffled(demand), SHELF, "left")
         .where(F.col("sooner") >= F.zeroifnull("demand"))
         .where(~F.col("under_way") & (F.col("expires_on") >= horizon_end))
         .select(stock.columns)
     )
 
 
+def _unmoved(spare: DataFrame, moves: DataFrame) -> DataFrame:
+    """The spare batches that the moves leave, staged because a matching reads them many times."""
+    return stage(spare.join(_shuffled(moves), "batch_id", "left_anti"))
+
+
 def _still_short(needs: DataFrame, batches: DataFrame) -> DataFrame:
     """The needs that remain once the given batches are on their stations' shelves."""
     supply = batches.groupBy(SHELF).agg(F.sum("doses_left").alias("supply"))
     return (
-        needs.join(supply, SHELF, "left")
+        needs.join(_shuffled(supply), SHELF, "left")
         .withColumn("shortfall", F.col("shortfall") - F.zeroifnull("supply"))
         .where(F.col("shortfall") > 0)
         .drop("supply")
@@ -138,7 +146,7 @@ def _match(spare: DataFrame, needs: DataFrame, pool: Sequence[str]) -> DataFrame
     count = F.least(wanted, "offered").alias("count")
     cover_percent = F.floor(100 - 100 * F.col("shortfall") / F.col("demand")).alias("cover")
     requests = (
-        lookup(needs, sizes, pool)
+        lookup(needs, _per_pool(sizes, pool), pool)
         .groupBy(*pool, "station", cover_percent)
         .agg(F.min(F.struct(excess < 0, F.abs(excess), "size", count)).alias("best"))
         .select(*pool, "station", "cover", "best.size", "best.count")
@@ -148,17 +156,31 @@ def _match(spare: DataFrame, needs: DataFrame, pool: Sequence[str]) -> DataFrame
     )
     first, last = F.col("ahead"), F.col("ahead") + F.col("count") - 1
     blocks = F.explode(F.sequence(_block(first), _block(last))).alias("block")
+    claims = _shuffled(requests.select(*queue, "station", "ahead", "count", blocks))
     offers = with_preceding_total(
         batches, F.lit(1), per=queue, order="expires_on", identity="batch_id", name="place"
     ).withColumns({"from_station": F.col("station"), "from_region": F.col("region")})
     return (
         offers.drop("station")
         .withColumn("block", _block(F.col("place")))
-        .join(requests.select(*queue, "station", "ahead", "count", blocks), [*queue, "block"])
+        .join(claims, [*queue, "block"])
         .where(F.col("place").between(first, last))
         .select("batch_id", "from_station", "from_region", *SHELF, "doses_left", "expires_on")
     )
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep a table that grows with the stations or batches from being broadcast in a join.
+
+    Its files look small, so Spark would send it through the driver again in every matching.
+    """
+    return rows.hint("merge")
+
+
+def _per_pool(rows: DataFrame, pool: Sequence[str]) -> DataFrame:
+    """Prepare a few rows per pool for a join. Regions grow in number, whereas products do not."""
+    return _shuffled(rows) if "region" in pool else rows
+
+
 def _block(place: Column) -> Column:
     return F.floor(place / _PLACES_PER_BLOCK)
