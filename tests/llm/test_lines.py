@@ -14,7 +14,7 @@ from tests.llm.corpora import (
     with_odd_rows,
     words_of,
 )
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, settings
 from vialflow.llm import lines
 from vialflow.llm.lines import remove_similar_lines
 
@@ -82,3 +82,22 @@ def test_a_removed_line_still_removes_later_ones_and_no_step_leaves_the_jvm(spar
     assert_rows(cleaned.select("doc_id", "text"), [(1, "a b c d"), (2, "\nnew"), (3, "b c d")])
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join(plans))
     assert not any("AS levels" in plan for plan in plans), "the counters are copied into each row"
+
+
+def test_word_sets_and_prefixes_are_each_made_and_shuffled_once(spark, monkeypatch):
+    reused, materialise = set(), lines.materialise
+
+    def noting_reuse(frame):
+        frame.collect()
+        # The plans of subqueries count too, and ``plan_of`` stops at the end of the first.
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        reused.update(re.findall(r"ReusedExchange .*hashpartitioning\((\w+)#\w+, \d+\)", plan))
+        return materialise(frame)
+
+    monkeypatch.setattr(lines, "materialise", noting_reuse)
+    # Sets of seven and of eight words lie in different bands of sizes.
+    rows = [(1, "a b c d e f g\n1 2 3 4 5 6 7 8"), (2, "a\vb\fc\td e f g h\r\n\f\n1 2 3 4 5 6 7")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = remove_similar_lines(corpus(spark, rows))
+    assert_rows(cleaned.select("doc_id", "text"), [rows[0], (2, "\f")])
+    assert reused >= {"digest", "token"}

@@ -22,17 +22,21 @@ from vialflow.llm.frames import (
     with_findings,
 )
 from vialflow.operators.joins import lookup
-from vialflow.runtime import temporary_stages
+from vialflow.runtime import supplied_settings, temporary_stages
 
 # A token is a word's frequency level above this many bits of its hash, so rare words sort first.
 _HASH_BITS = 40
+_TOKEN_BITS = _HASH_BITS + 8
 _LEVELS_PER_DOUBLING = 4
 _MOST_COUNTER_BITS = 22
 _LEAD_TOKENS = 2
+_OTHER_BLANKS = "\t\v\f\r"
 # One word of parities tells lines apart as long as a match may lack no more words than this.
 _MOST_SPARE_FOR_ONE_WORD = 12
 _FILTERED_BY = ("size", "bits", "upper_bits")
 _SUMMARY = ("place", *_FILTERED_BY)
+# The staged tables hold hashes, for which Parquet would build dictionaries only to discard them.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 
 def remove_similar_lines(
@@ -59,7 +63,8 @@ def remove_similar_lines(
     share = exact_share(threshold)
     if counter_bits is None:
         counter_bits = min(max(documents.count().bit_length() - 2, 12), _MOST_COUNTER_BITS)
-    with temporary_stages(documents.sparkSession, keep_last=True):
+    spark = documents.sparkSession
+    with temporary_stages(spark, keep_last=True), supplied_settings(spark, _NO_DICTIONARIES):
         kept = materialise(_kept_lines(documents, share, counter_bits, slice_rows))
     return with_findings(documents, document_key(), kept, _rebuilt_text)
 
@@ -69,41 +74,63 @@ def _kept_lines(
 ) -> DataFrame:
     """For each ``document``, the ``numbers`` of its lines with words that match no earlier line."""
     keyed = documents.select(document_key(), "text")
-    distinct = materialise(_summarise(_with_tokens(_lines(keyed), counter_bits), share))
-    suspects = materialise(_suspects(distinct, share, slice_rows))
-    suspects = materialise(_with_line(suspects, keyed))
+    sets = _distinct_sets(_lines(keyed))
+    distinct = materialise(_summarise(_with_tokens(sets, counter_bits), share))
+    suspects = materialise(_suspects(distinct, share, counter_bits, slice_rows))
+    suspects = materialise(_with_line(suspects, keyed, counter_bits))
 
     # Most variants of a line meet an earlier one at once, and are never paired with the others.
     settled = materialise(_matches_on_lead_tokens(suspects, share))
     unsettled = suspects.join(settled, "place", "left_anti")
     removed = settled.union(_matches_on_all_tokens(unsettled, suspects, share))
+    return _numbers_left(distinct, removed)
+
+
+def _numbers_left(distinct: DataFrame, removed: DataFrame) -> DataFrame:
+    """For each ``document``, the ``numbers`` of its places in ``distinct`` but not ``removed``."""
+    places = distinct.select("place.*").unionByName(
+        removed.select("place.*").withColumnRenamed("number", "gone"), allowMissingColumns=True
+    )
+    # A document's lines are scattered, so lists begun before the shuffle would hold one each.
     return (
-        distinct.join(removed, "place", "left_anti")
-        .groupBy(_document_of_place())
-        .agg(F.collect_list("place.number").alias("numbers"))
+        places.repartition("id", "variant")
+        .groupBy("id", "variant")
+        .agg(F.array_except(F.collect_list("number"), F.collect_list("gone")).alias("numbers"))
+        .select(F.struct("id", "variant").alias("document"), "numbers")
     )
 
 
 def _lines(keyed: DataFrame) -> DataFrame:
-    # Generated code puts off a projection until its first use, which would hash the whole text
-    # again for every line. A generator is evaluated on the spot.
+    """The ``place`` of every ``line`` with words. Its only white space is the space."""
+    numbered = F.posexplode(F.split(_spaced("text"), "\n")).alias("number", "line")
     return (
-        keyed.select(F.explode(F.array("document")).alias("document"), "text")
-        .select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(_has_words(F.col("line")))
+        keyed.select(_pinned("document"), "text")
+        .select("document", numbered)
+        .where(F.ltrim("line") != "")
         .select(F.struct("document.id", "document.variant", "number").alias("place"), "line")
     )
 
 
+def _pinned(name: str) -> Column:
+    """A column as it is, but evaluated on the spot, since it passes through a generator.
+
+    Spark would otherwise move its expression to where it is used, and a filter on it to the scan.
+    """
+    return F.explode(F.array(name)).alias(name)
+
+
 def _document_of_place() -> Column:
     return F.struct("place.id", "place.variant").alias("document")
 
 
-def _with_line(suspects: DataFrame, keyed: DataFrame) -> DataFrame:
+def _with_line(suspects: DataFrame, keyed: DataFrame, counter_bits: int) -> DataFrame:
     """Add the ``line`` at each place, splitting only the documents that hold one."""
-    wanted = suspects.groupBy(_document_of_place()).agg(F.collect_list("place").alias("places"))
+    wanted = materialise(
+        suspects.groupBy(_document_of_place()).agg(F.collect_list("place").alias("places"))
+    )
     lines = (
-        keyed.join(materialise(wanted), "document")
+        keyed.where(_may_be_in(wanted, F.col("document.variant"), counter_bits))
+        .join(wanted, "document")
         .select("places", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select(F.explode("places").alias("place"), "lines")
         .select("place", F.col("lines")[F.col("place.number")].alias("line"))
@@ -115,40 +142,76 @@ def _has_words(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
+def _spaced(text: str) -> Column:
+    """A text with spaces for its white space, line feeds aside. Most need no regex engine."""
+    other_blanks = reduce(or_, (F.col(text).contains(blank) for blank in _OTHER_BLANKS))
+    replaced = F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")
+    return F.when(other_blanks, replaced).otherwise(F.col(text))
+
+
 def _words(line: str) -> Column:
-    """The words of a line, and empty strings. Splitting at one character needs no regex engine."""
-    other_blanks = reduce(or_, (F.col(line).contains(blank) for blank in "\t\v\f\r"))
-    return F.when(other_blanks, F.split(line, r"\s")).otherwise(F.split(line, " "))
+    """The words of a line, and empty strings."""
+    return F.split(_spaced(line), " ")
 
 
-def _with_tokens(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """Add the ``tokens`` of each line's set, by looking its words up in an array of counters."""
+def _as_array(cells: DataFrame, length: int, shift: int = 0) -> Column:
+    """An array for all tasks: each cell's 32-bit ``value``, shifted left, at its ``id``, or 0."""
+    in_order = F.sort_array(F.collect_list(F.shiftleft("id", 32) + F.zeroifnull("value")))
+    return (
+        cells.sparkSession.range(length)
+        .join(cells, "id", "left")
+        .select(F.transform(in_order, lambda entry: F.shiftleft(entry % 2**32, shift)))
+        .scalar()
+    )
+
+
+def _may_be_in(rows: DataFrame, hashed: Column, cell_bits: int) -> Column:
+    """True for the hashes of these rows and a few others, by a bitmap of 16 bits to a cell."""
+    cell = F.shiftright(hashed, 4).bitwiseAND(2**cell_bits - 1)
+    bit = _power_of_two(hashed.bitwiseAND(15))
+    marked = rows.groupBy(cell.alias("id")).agg(F.bit_or(bit).alias("value"))
+    return _as_array(marked, 2**cell_bits)[cell].bitwiseAND(bit) != 0
+
+
+def _distinct_sets(lines: DataFrame) -> DataFrame:
+    """The first ``place`` of each distinct line, with the ``hashes`` of its set's words."""
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
+    placed = F.struct("place", hashes.alias("hashes"))
+    return (
+        lines.select(F.unhex(F.sha1("line")).alias("digest"), placed.alias("placed"))
+        .groupBy("digest")
+        .agg(F.min("placed").alias("first"))
+        .select("first.*")
+    )
+
+
+def _with_tokens(sets: DataFrame, counter_bits: int) -> DataFrame:
+    """The ``tokens`` of the set at each place, by looking its words up in an array of counters.
+
+    Counting and looking up read the same shuffle of the sets, so the texts are split only once.
+    """
     last_counter = 2**counter_bits - 1
     counted = (
-        lines.select(F.explode(_words("line")).alias("word"))
-        .groupBy(F.xxhash64("word").bitwiseAND(last_counter).alias("id"))
-        .agg(F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING).alias("level"))
-    )
-    in_order = F.sort_array(F.collect_list(F.col("id") * 256 + F.zeroifnull("level")))
-    levels = (
-        lines.sparkSession.range(last_counter + 1)
-        .join(counted, "id", "left")
-        .select(F.transform(in_order, lambda entry: F.shiftleft(entry % 256, _HASH_BITS)))
+        sets.select(F.explode("hashes").alias("hashed"))
+        .groupBy(F.col("hashed").bitwiseAND(last_counter).alias("id"))
+        .agg(F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING).alias("value"))
     )
+    levels = _as_array(counted, last_counter + 1, shift=_HASH_BITS)
 
     def token(hashed: Column) -> Column:
         # As long as the array is named only here, Spark does not copy it into every row.
         level = F.col("levels")[hashed.bitwiseAND(last_counter)]
+        # An array that cannot hold nulls is sorted as plain numbers, not as objects.
+        level = F.coalesce(level, F.lit(0))
         return level.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    hashes = F.array_remove(hashes, F.xxhash64(F.lit("")))
-    tokens = F.transform(hashes, token).alias("tokens")
-    return lines.withColumn("levels", levels.scalar()).select("place", "line", tokens)
+    tokens = F.transform("hashes", token).alias("tokens")
+    return sets.withColumn("levels", levels).select("place", tokens)
 
 
-def _summarise(lines: DataFrame, share: Fraction) -> DataFrame:
-    """The first place of each distinct line, with a ``serial``, its set's size, bitmap and prefix.
+def _summarise(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Each place with a ``serial``, and its set's size, bitmap and prefix.
 
     The bitmap holds the parities of 128 classes of tokens. ``bits`` is its halves folded into one
     word. ``upper_bits`` is the upper half, and null for a line short enough to do without.
@@ -165,22 +228,19 @@ def _summarise(lines: DataFrame, share: Fraction) -> DataFrame:
 
     size = F.size("tokens").cast("long")
     spare = F.floor(size * (share.denominator - share.numerator) / share.denominator)
-    summary = F.struct(
+    return sets.select(
+        F.monotonically_increasing_id().alias("serial"),
         "place",
         size.alias("size"),
         parity(0).alias("bits"),
         F.when(spare > _MOST_SPARE_FOR_ONE_WORD, parity(64)).alias("upper_bits"),
         F.slice(F.sort_array("tokens"), 1, spare.cast("int") + 1).alias("prefix"),
     )
-    return (
-        lines.select(F.unhex(F.sha1("line")).alias("digest"), summary.alias("summary"))
-        .groupBy("digest")
-        .agg(F.min("summary").alias("first"))
-        .select(F.monotonically_increasing_id().alias("serial"), "first.*")
-    )
 
 
-def _suspects(distinct: DataFrame, share: Fraction, slice_rows: int) -> DataFrame:
+def _suspects(
+    distinct: DataFrame, share: Fraction, counter_bits: int, slice_rows: int
+) -> DataFrame:
     """The lines that may match another, each with the ``entries`` of its prefix where they meet.
 
     An entry is a token, its ``position`` in the set, and the number of ``slices`` that the token's
@@ -195,9 +255,12 @@ def _suspects(distinct: DataFrame, share: Fraction, slice_rows: int) -> DataFram
         .agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
         .where(F.col("slices") > 1)
     )
-    sparse = entries.join(crowded.toDF("taken", "slices"), F.expr("token = taken"), "left_anti")
+    shortest_match = F.col("size") - F.size("prefix") + 1
+    bands = F.explode(F.sequence(_band(shortest_match), _band(F.col("size"))))
+    banded = distinct.withColumn("band", bands).select("serial", *_FILTERED_BY, "band", prefix)
+    sparse = banded.join(crowded.toDF("taken", "slices"), F.expr("token = taken"), "left_anti")
     met = (
-        _entries_that_meet(sparse, share)
+        _entries_that_meet(sparse, share, counter_bits)
         .withColumn("slices", F.lit(1))
         .unionByName(lookup(entries, crowded, "token"))
         .groupBy("serial")
@@ -206,22 +269,46 @@ def _suspects(distinct: DataFrame, share: Fraction, slice_rows: int) -> DataFram
     return distinct.join(met, "serial").select(*_SUMMARY, "entries")
 
 
-def _entries_that_meet(entries: DataFrame, share: Fraction) -> DataFrame:
+def _band(size: Column) -> Column:
+    """The band of a size: sizes from ``2 ** band`` up to the next power of two share one."""
+    return F.length(F.bin(size)) - 1
+
+
+def _power_of_two(exponent: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), exponent.cast("int"))
+
+
+def _entries_that_meet(entries: DataFrame, share: Fraction, counter_bits: int) -> DataFrame:
     """The entries that pass the filters with another line's entry of the same token.
 
     Of two lines that match, the shorter has their first common token so early that it could match
     a line of its own size there. Only those entries are indexed: about half, and the rarer half.
+    They are indexed under their own ``band`` of sizes, and an entry comes once for each band that
+    may hold a match no longer than its line. Lines of very different sizes are thus never compared.
     """
 
     def meeting(these: DataFrame, others: DataFrame) -> DataFrame:
         partner = _same("token") & _may_match(share) & ~_same("serial")
         return these.alias("this").join(others.alias("other"), partner, "left_semi")
 
-    size = F.col("size")
-    early = _reaches(size - F.col("position"), size * 2, share)
-    index = entries.where(early)
-    found = materialise(meeting(entries, index))
-    return found.union(meeting(index, materialise(found.where(~early))))
+    # Token and band are joined on as one number, which Spark sorts much faster than two.
+    with_band = F.shiftleft(F.col("band").cast("long"), _TOKEN_BITS) + F.col("token")
+    least = _power_of_two(F.shiftright("token", _TOKEN_BITS))
+    size, rest = F.col("size"), F.col("size") - F.col("position")
+    entries = entries.withColumn("token", with_band).drop("band")
+    entries = entries.where(_reaches(rest, size + least, share))
+    indexed = _reaches(rest, size * 2, share) & (size < least * 2)
+
+    # The join's sides read one shuffle, provided that no filter, even for nulls, sinks below it.
+    filled = {name: F.coalesce(name, F.lit(0)) for name in ("serial", "size", "bits", "token")}
+    dealt = entries.withColumns(filled).repartition("token")
+    dealt = dealt.withColumn("size", _pinned("size"))
+    found = materialise(meeting(dealt, dealt.where(indexed)))
+
+    unindexed = materialise(found.where(~indexed))
+    sought = entries.where(indexed & _may_be_in(unindexed, F.col("token"), counter_bits))
+    met = found.union(meeting(sought, unindexed))
+    return met.withColumn("token", F.col("token") % 2**_TOKEN_BITS)
 
 
 def _matches_on_lead_tokens(suspects: DataFrame, share: Fraction) -> DataFrame:
@@ -251,6 +338,7 @@ def _matches_on_all_tokens(unsettled: DataFrame, suspects: DataFrame, share: Fra
         .join(suspects.alias("other"), F.col("earlier") == F.col("other.place"))
         .where(_similar(share))
         .select("this.place")
+        .distinct()
     )
 
 
